@@ -69,3 +69,415 @@ FROM comment_captures c JOIN scores s USING (seq)
 CURRENT_COMMENTS_SQL = "WITH" + CURRENT_COMMENTS_CTE + """
 SELECT * FROM current_comments
 """
+
+# White space as Python's str.split() sees it.
+_WS = r"[\p{Z}\x09-\x0D\x1C-\x1F\x85]+"
+
+# Current comments with their score (units of 1e-6) and class.
+SCORED_CURRENT_CTE = CURRENT_COMMENTS_CTE + "," + SCORES_CTE + """,
+scored AS (
+  SELECT cc.*, s.score_units,
+         CAST(s.score_units AS DOUBLE) / 1000000 AS score,
+         CASE WHEN s.score_units > 200000 THEN 1 ELSE 0 END AS is_positive,
+         CASE WHEN s.score_units < -200000 THEN 1 ELSE 0 END AS is_negative,
+         CASE WHEN s.score_units > 200000 THEN 'positive'
+              WHEN s.score_units < -200000 THEN 'negative' ELSE 'neutral' END AS sentiment_class
+  FROM current_comments cc JOIN scores s USING (seq)
+)"""
+
+# Token-mode watch-list tags of every comment row.
+TAGS_CTE = rf"""
+watch AS (SELECT list(DISTINCT lower(term)) AS terms FROM watch_terms),
+tag_lists AS (
+  SELECT c.seq,
+         coalesce(list_transform(
+           list_filter(string_split_regex(lower(c.text), '{_WS}'),
+                       lambda t: t <> '' AND list_contains(w.terms, t)),
+           lambda t: '#' || t), []) AS tags
+  FROM comment_captures c, watch w
+),
+tags AS (
+  SELECT seq, tags, CASE WHEN len(tags) > 0 THEN array_to_string(tags, '|') ELSE 'N/A' END AS tag_key
+  FROM tag_lists
+)"""
+
+WATCHLIST_TAGS_SQL = "WITH" + TAGS_CTE + """
+SELECT seq, tags, tag_key FROM tags
+"""
+
+CLEAN_COMMENT_TEXT_SQL = rf"""
+SELECT seq,
+       array_to_string(list_filter(string_split_regex(
+         regexp_replace(text, '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x85]', '', 'g'), '{_WS}'),
+         lambda t: t <> '')[1:1000], ' ') AS clean_text
+FROM comment_captures
+"""
+
+VALIDATE_COMMENT_CAPTURES_SQL = """
+SELECT seq,
+       CASE WHEN author IS NULL THEN 'null_author'
+            WHEN published_at IS NULL THEN 'null_published_at'
+            WHEN published_at > captured_at THEN 'published_after_capture'
+            WHEN text IS NULL THEN 'null_text'
+            WHEN like_count < 0 THEN 'negative_likes' END AS reason
+FROM comment_captures
+WHERE author IS NULL OR published_at IS NULL OR published_at > captured_at OR text IS NULL OR like_count < 0
+"""
+
+STRONG_COMMENTS_SQL = "WITH" + SCORES_CTE + """
+SELECT c.seq, c.video_id, c.author, c.published_at, CAST(s.score_units AS DOUBLE) / 1000000 AS score
+FROM comment_captures c JOIN scores s USING (seq)
+WHERE abs(s.score_units) > 200000
+"""
+
+TAGGED_COMMENTS_SQL = "WITH" + TAGS_CTE + """
+SELECT c.seq, c.video_id, t.tag_key FROM comment_captures c JOIN tags t USING (seq) WHERE t.tag_key <> 'N/A'
+"""
+
+COMMENTS_WITH_TAGS_SQL = "WITH" + CURRENT_COMMENTS_CTE + "," + TAGS_CTE + """
+SELECT cc.seq, cc.video_id,
+       list_sort(list_distinct(list_filter(t.tags, lambda x: x IN ('#budget', '#transit')))) AS matched
+FROM current_comments cc JOIN tags t USING (seq)
+WHERE len(list_filter(t.tags, lambda x: x IN ('#budget', '#transit'))) > 0
+"""
+
+LATEST_COMMENT_CAPTURE_SQL = """
+SELECT c.* FROM comment_captures c
+JOIN (SELECT video_id, max(captured_at) AS m FROM comment_captures GROUP BY video_id) l
+  ON l.video_id = c.video_id AND c.captured_at = l.m
+"""
+
+VIDEO_SENTIMENT_WINDOWS_SQL = "WITH" + SCORED_CURRENT_CTE + """
+SELECT video_id, date_trunc('hour', published_at) AS window_start,
+       date_trunc('hour', published_at) + INTERVAL 1 HOUR AS window_end,
+       sum(is_positive) AS sum_positive, sum(is_negative) AS sum_negative, count(*) AS total
+FROM scored WHERE published_at IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+AUTHOR_WINDOWS_CTE = """
+author_windows AS (
+  SELECT author, video_id, date_trunc('hour', published_at) AS window_start,
+         date_trunc('hour', published_at) + INTERVAL 1 HOUR AS window_end,
+         count(*) AS num_comments,
+         CAST(sum(score_units) AS DOUBLE) / count(*) / 1000000 AS avg_sentiment
+  FROM scored WHERE published_at IS NOT NULL AND abs(score_units) > 200000
+  GROUP BY 1, 2, 3, 4
+)"""
+
+AUTHOR_SENTIMENT_WINDOWS_SQL = "WITH" + SCORED_CURRENT_CTE + "," + AUTHOR_WINDOWS_CTE + """
+SELECT * FROM author_windows
+"""
+
+WATCH_WINDOWS_CTE = """
+watch_windows AS (
+  SELECT t.tag_key, s.video_id, date_trunc('hour', s.published_at) AS window_start,
+         date_trunc('hour', s.published_at) + INTERVAL 1 HOUR AS window_end,
+         count(*) AS num_comments,
+         CAST(sum(s.score_units) AS DOUBLE) / count(*) / 1000000 AS avg_sentiment
+  FROM scored s JOIN tags t USING (seq)
+  WHERE s.published_at IS NOT NULL AND abs(s.score_units) > 200000 AND t.tag_key <> 'N/A'
+  GROUP BY 1, 2, 3, 4
+)"""
+
+WATCHLIST_WINDOWS_SQL = "WITH" + SCORED_CURRENT_CTE + "," + TAGS_CTE + "," + WATCH_WINDOWS_CTE + """
+SELECT * FROM watch_windows
+"""
+
+WATCHLIST_WINDOWS_PER_TAG_SQL = "WITH" + SCORED_CURRENT_CTE + "," + TAGS_CTE + """,
+per_tag AS (
+  SELECT DISTINCT s.seq, unnest(t.tags) AS tag FROM scored s JOIN tags t USING (seq)
+)
+SELECT p.tag, s.video_id, date_trunc('hour', s.published_at) AS window_start,
+       date_trunc('hour', s.published_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS num_comments, CAST(sum(s.score_units) AS DOUBLE) / count(*) / 1000000 AS avg_sentiment
+FROM scored s JOIN per_tag p USING (seq)
+WHERE s.published_at IS NOT NULL AND abs(s.score_units) > 200000
+GROUP BY 1, 2, 3, 4
+"""
+
+# Served video table: conformed captures merged by video id.
+CONFORMED_CTE = rf"""
+cleaned AS (
+  SELECT *,
+    array_to_string(list_filter(string_split_regex(
+      regexp_replace(title, '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x85]', '', 'g'), '{_WS}'),
+      lambda t: t <> '')[1:100], ' ') AS t_clean,
+    array_to_string(list_filter(string_split_regex(
+      regexp_replace(description, '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x85]', '', 'g'), '{_WS}'),
+      lambda t: t <> '')[1:100], ' ') AS d_clean
+  FROM video_captures
+),
+conformed AS (
+  SELECT seq, video_id, captured_at, published_at, channel_id, channel_title,
+    CASE WHEN t_clean IS NULL OR t_clean = '' OR regexp_matches(t_clean, '[^\x00-\x7F]') THEN 'N/A' ELSE t_clean END AS title,
+    CASE WHEN d_clean IS NULL OR d_clean = '' OR regexp_matches(d_clean, '[^\x00-\x7F]') THEN 'N/A' ELSE d_clean END AS description,
+    CASE WHEN regexp_full_match(trim(category_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(category_id) AS INTEGER) END AS category_id,
+    coalesce(CASE WHEN regexp_full_match(trim(view_count), '[+-]?[0-9]+') THEN TRY_CAST(trim(view_count) AS BIGINT) END, 0) AS view_count,
+    coalesce(CASE WHEN regexp_full_match(trim(like_count), '[+-]?[0-9]+') THEN TRY_CAST(trim(like_count) AS BIGINT) END, 0) AS like_count,
+    coalesce(CASE WHEN regexp_full_match(trim(favorite_count), '[+-]?[0-9]+') THEN TRY_CAST(trim(favorite_count) AS BIGINT) END, 0) AS favorite_count,
+    coalesce(CASE WHEN regexp_full_match(trim(comment_count), '[+-]?[0-9]+') THEN TRY_CAST(trim(comment_count) AS BIGINT) END, 0) AS comment_count
+  FROM cleaned
+),
+served_videos AS (
+  SELECT video_id,
+    arg_min({{'published_at': published_at, 'channel_id': channel_id, 'channel_title': channel_title,
+              'title': title, 'description': description, 'category_id': category_id}}, seq) AS f,
+    arg_max({{'view_count': view_count, 'like_count': like_count, 'favorite_count': favorite_count,
+              'comment_count': comment_count}}, seq) AS l,
+    min(seq) AS created_seq, max(seq) AS updated_seq
+  FROM conformed GROUP BY video_id
+),
+videos AS (
+  SELECT video_id, f.published_at, f.channel_id, f.channel_title, f.title, f.description, f.category_id,
+         l.view_count, l.like_count, l.favorite_count, l.comment_count, created_seq, updated_seq
+  FROM served_videos
+)"""
+
+CONFORM_VIDEOS_SQL = "WITH" + CONFORMED_CTE + """
+SELECT * FROM conformed
+"""
+
+UPSERT_VIDEOS_SQL = "WITH" + CONFORMED_CTE + """
+SELECT * FROM videos
+"""
+
+DAILY_CTE = """
+daily AS (
+  SELECT CAST(captured_at AS DATE) AS capture_day, arg_max(v, (captured_at, seq)) AS r
+  FROM video_captures v GROUP BY video_id, CAST(captured_at AS DATE)
+)"""
+
+LATEST_DAILY_VIDEO_CAPTURE_SQL = "WITH" + DAILY_CTE + """
+SELECT r.video_id, capture_day, r.seq, r.captured_at, r.published_at, r.channel_id, r.title, r.description,
+       r.channel_title, r.category_id, r.tags, r.view_count, r.like_count, r.favorite_count, r.comment_count
+FROM daily
+"""
+
+VIDEO_VIEW_GROWTH_SQL = "WITH" + DAILY_CTE + """,
+d AS (
+  SELECT r.video_id AS video_id, capture_day,
+         CASE WHEN regexp_full_match(trim(r.view_count), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.view_count) AS BIGINT) END AS view_count
+  FROM daily
+)
+SELECT video_id, capture_day, view_count,
+       lag(capture_day) OVER (PARTITION BY video_id ORDER BY capture_day) AS prev_day,
+       view_count - lag(view_count) OVER (PARTITION BY video_id ORDER BY capture_day) AS view_delta
+FROM d
+"""
+
+TRENDING_VIDEO_RANKING_SQL = "WITH" + DAILY_CTE + """,
+d AS (
+  SELECT capture_day, r.video_id AS video_id, r.title AS title,
+         coalesce(CASE WHEN regexp_full_match(trim(r.view_count), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.view_count) AS BIGINT) END, 0) AS view_count
+  FROM daily
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY capture_day ORDER BY view_count DESC, video_id) AS rank FROM d)
+SELECT capture_day, CAST(rank AS INTEGER) AS rank, video_id, view_count, title FROM r WHERE rank <= 10
+"""
+
+LATEST_TRANSCRIPT_CAPTURE_SQL = """
+SELECT video_id, lang,
+       arg_max(capture_id, (captured_at, capture_id)) AS capture_id,
+       max(captured_at) AS captured_at,
+       CAST(arg_max(len(segments), (captured_at, capture_id)) AS INTEGER) AS n_segments,
+       count(*) AS n_captures
+FROM transcript_captures GROUP BY video_id, lang
+"""
+
+SEGMENTS_CTE = """
+chosen AS (
+  SELECT video_id, arg_max(capture_id, (captured_at, CASE WHEN lang = 'en' THEN 1 ELSE 0 END, capture_id)) AS capture_id
+  FROM transcript_captures WHERE lang IN ('en', 'en-US') GROUP BY video_id
+),
+segs AS (
+  SELECT t.video_id, t.capture_id, t.lang, unnest(range(0, len(t.segments))) AS seg_index,
+         unnest(t.segments) AS seg
+  FROM transcript_captures t JOIN chosen c USING (video_id, capture_id)
+),
+segments AS (
+  SELECT video_id, capture_id, lang, CAST(seg_index AS INTEGER) AS seg_index,
+         seg.text AS text, seg.start AS start, seg.duration AS duration
+  FROM segs
+)"""
+
+EXTRACT_TRANSCRIPT_SEGMENTS_SQL = "WITH" + SEGMENTS_CTE + """
+SELECT * FROM segments
+"""
+
+TOKENS_CTE = SEGMENTS_CTE + r""",
+stops AS (SELECT list(lower(word)) AS words FROM stop_words),
+tokens AS (
+  SELECT s.video_id, s.seg_index,
+         coalesce(list_filter(regexp_extract_all(lower(s.text), '[\p{L}\p{N}_]{2,}'),
+                              lambda t: NOT list_contains(w.words, t)), []) AS tokens
+  FROM segments s, stops w
+),
+grams AS (
+  SELECT video_id, seg_index, n, CAST(pos AS INTEGER) AS pos, array_to_string(tokens[pos + 1: pos + n], ' ') AS ngram
+  FROM (SELECT video_id, seg_index, tokens, unnest([2, 3]) AS n FROM tokens)
+  CROSS JOIN LATERAL (SELECT unnest(range(0, greatest(len(tokens) - n + 1, 0))) AS pos)
+),
+counts AS (SELECT video_id, ngram, count(*) AS frequency FROM grams GROUP BY 1, 2),
+top_phrases AS (
+  SELECT * FROM (
+    SELECT video_id, CAST(row_number() OVER (PARTITION BY video_id ORDER BY frequency DESC, ngram DESC) AS INTEGER) AS rank,
+           ngram, frequency FROM counts)
+  WHERE rank <= 10
+)"""
+
+TRANSCRIPT_TOKENS_SQL = "WITH" + TOKENS_CTE + """
+SELECT video_id, seg_index, tokens FROM tokens
+"""
+
+SEGMENT_NGRAMS_SQL = "WITH" + TOKENS_CTE + """
+SELECT video_id, seg_index, n, pos, ngram FROM grams
+"""
+
+TRANSCRIPT_NGRAM_COUNTS_SQL = "WITH" + TOKENS_CTE + """
+SELECT * FROM counts
+"""
+
+TOP_TRANSCRIPT_PHRASES_SQL = "WITH" + TOKENS_CTE + """
+SELECT * FROM top_phrases
+"""
+
+TRANSCRIPT_TFIDF_TERMS_SQL = "WITH" + TOKENS_CTE + """,
+tf AS (SELECT video_id, term, count(*) AS tf FROM (SELECT video_id, unnest(tokens) AS term FROM tokens) GROUP BY 1, 2),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY 1),
+n AS (SELECT count(DISTINCT video_id) AS n FROM tf),
+s AS (SELECT tf.video_id, tf.term, tf.tf, df.df, tf.tf * (ln((1 + n.n) / (1 + df.df)) + 1) AS score
+      FROM tf JOIN df USING (term), n),
+r AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY score DESC, term) AS rank FROM s)
+SELECT video_id, CAST(rank AS INTEGER) AS rank, term, tf, df, score FROM r WHERE rank <= 10
+"""
+
+COMMENT_WORD_CLOUD_SQL = "WITH" + CURRENT_COMMENTS_CTE + r""",
+stops AS (SELECT list(lower(word)) AS words FROM stop_words),
+w AS (
+  SELECT video_id, unnest(list_filter(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}'),
+                                      lambda t: NOT list_contains(s.words, t))) AS words
+  FROM current_comments, stops s
+),
+c AS (SELECT video_id, words, count(*) AS frequency FROM w GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY frequency DESC, words) AS rank FROM c)
+SELECT video_id, CAST(rank AS INTEGER) AS rank, words, frequency FROM r WHERE rank <= 20
+"""
+
+HEADLINE_MEASURES_SQL = "WITH" + SCORED_CURRENT_CTE + """,
+classes AS (SELECT unnest(['positive', 'negative', 'neutral', 'all']) AS class),
+g AS (
+  SELECT coalesce(sentiment_class, 'all') AS class, count(*) AS comments,
+         sum(coalesce(like_count, 0)) AS likes, count(DISTINCT video_id) AS videos
+  FROM scored GROUP BY ROLLUP (sentiment_class)
+)
+SELECT c.class, coalesce(g.comments, 0) AS comments, coalesce(g.likes, 0) AS likes, coalesce(g.videos, 0) AS videos
+FROM classes c LEFT JOIN g USING (class)
+"""
+
+SENTIMENT_TREND_SQL = "WITH" + SCORED_CURRENT_CTE + """,
+rws AS (SELECT *, CAST(published_at AS DATE) AS day FROM scored WHERE published_at IS NOT NULL),
+by_class AS (SELECT day, sentiment_class AS class, count(*) AS comments, sum(coalesce(like_count, 0)) AS likes
+             FROM rws GROUP BY 1, 2),
+by_day AS (SELECT day, count(DISTINCT video_id) AS videos, count(*) AS day_comments FROM rws GROUP BY 1)
+SELECT day, class, comments, likes, videos, comments / videos AS comments_per_video, likes / day_comments AS likes_per_comment
+FROM by_class JOIN by_day USING (day)
+"""
+
+VIDEO_WINDOWS_CTE = """
+video_windows AS (
+  SELECT video_id, date_trunc('hour', published_at) AS window_start,
+         sum(is_positive) AS sum_positive, sum(is_negative) AS sum_negative, count(*) AS total
+  FROM scored WHERE published_at IS NOT NULL GROUP BY 1, 2
+)"""
+
+VIDEO_SENTIMENT_SUMMARY_SQL = "WITH" + SCORED_CURRENT_CTE + "," + VIDEO_WINDOWS_CTE + """
+SELECT video_id, sum(sum_positive) AS positive, sum(sum_negative) AS negative,
+       sum(total) - sum(sum_positive) - sum(sum_negative) AS neutral, sum(total) AS total,
+       (sum(sum_positive) - sum(sum_negative)) / sum(total) AS gauge
+FROM video_windows
+WHERE window_start >= TIMESTAMPTZ '2026-03-08 00:00:00+00' AND window_start < TIMESTAMPTZ '2026-03-15 00:00:00+00'
+GROUP BY video_id
+"""
+
+VIDEO_HOURLY_TREND_SQL = "WITH" + SCORED_CURRENT_CTE + """
+SELECT video_id, CAST(hour(published_at) AS INTEGER) AS hour,
+       count(*) FILTER (WHERE sentiment_class = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment_class = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment_class = 'neutral') AS neutral
+FROM scored WHERE published_at IS NOT NULL GROUP BY 1, 2
+"""
+
+VIDEO_DETAIL_SQL = "WITH" + SCORED_CURRENT_CTE + "," + CONFORMED_CTE + "," + TOKENS_CTE + """,
+pl AS (SELECT video_id, list(ngram ORDER BY rank) AS top_phrases FROM top_phrases GROUP BY 1)
+SELECT s.seq, s.video_id, s.author, s.published_at, s.text, s.score, s.sentiment_class,
+       v.title, v.channel_title, v.view_count, pl.top_phrases
+FROM scored s LEFT JOIN videos v USING (video_id) LEFT JOIN pl USING (video_id)
+"""
+
+TOP_COMMENTERS_SQL = "WITH" + SCORED_CURRENT_CTE + """,
+per AS (SELECT video_id, author, count(*) AS comments,
+               CAST(sum(score_units) AS DOUBLE) / count(*) / 1000000 AS avg_score
+        FROM scored WHERE author IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY comments DESC, author) AS rank FROM per)
+SELECT video_id, CAST(rank AS INTEGER) AS rank, author, comments, avg_score FROM r WHERE rank <= 10
+"""
+
+COMMENTER_HOURLY_TREND_SQL = "WITH" + SCORED_CURRENT_CTE + """
+SELECT author, date_trunc('hour', published_at) AS window_start, count(*) AS comments,
+       CAST(sum(score_units) AS DOUBLE) / count(*) / 1000000 AS avg_score
+FROM scored WHERE author IS NOT NULL AND published_at IS NOT NULL GROUP BY 1, 2
+"""
+
+COMMENTER_DETAIL_SQL = "WITH" + SCORED_CURRENT_CTE + "," + CONFORMED_CTE + """
+SELECT s.seq, s.author, s.video_id, s.published_at, s.text, s.sentiment_class, v.title, v.channel_id
+FROM scored s LEFT JOIN videos v USING (video_id) WHERE s.author IS NOT NULL
+"""
+
+AUTHOR_ACTIVITY_SQL = "WITH" + SCORED_CURRENT_CTE + "," + AUTHOR_WINDOWS_CTE + """,
+rws AS (SELECT * FROM author_windows WHERE author IS NOT NULL),
+tot AS (SELECT author, sum(num_comments) AS author_comments,
+               sum(avg_sentiment * num_comments) / sum(num_comments) AS author_mean
+        FROM rws GROUP BY 1)
+SELECT r.author, r.video_id, r.window_start, r.num_comments, r.avg_sentiment, t.author_comments, t.author_mean
+FROM rws r JOIN tot t USING (author)
+WHERE t.author_comments >= 5 OR abs(t.author_mean) >= 0.5
+"""
+
+TAG_TIMELINE_SQL = "WITH" + SCORED_CURRENT_CTE + "," + TAGS_CTE + "," + WATCH_WINDOWS_CTE + """,
+e AS (SELECT DISTINCT unnest(string_split(tag_key, '|')) AS tag, tag_key, video_id, window_start, num_comments, avg_sentiment
+      FROM watch_windows)
+SELECT tag, window_start, sum(num_comments) AS num_comments,
+       sum(avg_sentiment * num_comments) / sum(num_comments) AS avg_sentiment, count(DISTINCT video_id) AS videos
+FROM e GROUP BY 1, 2
+"""
+
+TAG_VIDEO_PHRASES_SQL = "WITH" + SCORED_CURRENT_CTE + "," + TAGS_CTE + "," + WATCH_WINDOWS_CTE + "," + TOKENS_CTE + """,
+pairs AS (SELECT DISTINCT unnest(string_split(tag_key, '|')) AS tag, video_id FROM watch_windows)
+SELECT p.tag, p.video_id, t.rank, t.ngram, t.frequency FROM pairs p JOIN top_phrases t USING (video_id)
+"""
+
+CHANNEL_SENTIMENT_SUMMARY_SQL = "WITH" + SCORED_CURRENT_CTE + "," + CONFORMED_CTE + """
+SELECT v.channel_id, count(DISTINCT s.video_id) AS videos, count(*) AS comments,
+       count(*) FILTER (WHERE s.sentiment_class = 'positive') AS positive,
+       count(*) FILTER (WHERE s.sentiment_class = 'negative') AS negative,
+       count(*) FILTER (WHERE s.sentiment_class = 'neutral') AS neutral,
+       count(*) FILTER (WHERE s.sentiment_class = 'positive') / count(*) AS share_positive
+FROM scored s JOIN videos v USING (video_id) GROUP BY 1
+"""
+
+COMMENT_COVERAGE_SQL = "WITH" + CURRENT_COMMENTS_CTE + "," + CONFORMED_CTE + """,
+cap AS (SELECT video_id, count(*) AS captured FROM current_comments GROUP BY 1)
+SELECT v.video_id, v.comment_count AS reported, coalesce(c.captured, 0) AS captured,
+       CASE WHEN v.comment_count <> 0 THEN coalesce(c.captured, 0) / v.comment_count END AS coverage
+FROM videos v LEFT JOIN cap c USING (video_id)
+"""
+
+RATING_AGREEMENT_SQL = "WITH" + SCORES_CTE + """,
+rated AS (
+  SELECT r.label, CASE WHEN s.score_units > 200000 THEN 'positive'
+                       WHEN s.score_units < -200000 THEN 'negative' ELSE 'neutral' END AS sentiment_class
+  FROM comment_ratings r JOIN scores s USING (seq)
+),
+c AS (SELECT label, sentiment_class, count(*) AS n FROM rated GROUP BY 1, 2)
+SELECT label, sentiment_class, n, n / sum(n) OVER (PARTITION BY label) AS share FROM c
+"""
