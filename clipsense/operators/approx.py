@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
 # HyperLogLog register count exponent: 2^14 registers, about 0.8% relative
 # standard error. Small sets stay in the sketch's exact coupon-list mode.
@@ -14,6 +17,9 @@ HLL_LG_K = 14
 # Rank accuracy of percentile sketches: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10000
 
+# Task code of this module is shipped with each job, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def distinct_commenters(comments: DataFrame) -> DataFrame:
     """Estimated distinct authors per video and UTC day of publishing."""

@@ -73,9 +73,10 @@ def merge_comments(enriched: DataFrame, current: DataFrame | None = None) -> Dat
 def merge_segments(arrivals: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Served transcript segments keyed by (video, start): first duration, last text.
 
-    ``arrivals`` has ``arrival`` (order) and ``capture_id``.
+    Arrival order is (captured_at, capture_id, seg_index) of each segment.
     """
-    a = arrivals.withColumn("created_capture", F.col("capture_id")).withColumn("updated_capture", F.col("capture_id"))
+    a = (arrivals.withColumn("arrival", F.struct("captured_at", "capture_id", "seg_index"))
+         .withColumn("created_capture", F.col("capture_id")).withColumn("updated_capture", F.col("capture_id")))
     return keyed_merge(a, ["video_id", "start"], ["duration", "created_capture"],
                        ["text", "updated_capture"], "arrival", current)
 

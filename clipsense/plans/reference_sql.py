@@ -481,3 +481,72 @@ rated AS (
 c AS (SELECT label, sentiment_class, count(*) AS n FROM rated GROUP BY 1, 2)
 SELECT label, sentiment_class, n, n / sum(n) OVER (PARTITION BY label) AS share FROM c
 """
+
+# Stream outputs whose final state is fixed.
+
+ENRICH_COMMENT_STREAM_SQL = "WITH" + SCORES_CTE + "," + TAGS_CTE + """
+SELECT c.seq, c.captured_at, c.video_id, c.author, c.text, c.published_at, c.like_count,
+       CAST(s.score_units AS DOUBLE) / 1000000 AS score,
+       CASE WHEN s.score_units > 200000 THEN 1 ELSE 0 END AS is_positive,
+       CASE WHEN s.score_units < -200000 THEN 1 ELSE 0 END AS is_negative,
+       c.published_at AS event_time, t.tag_key
+FROM comment_captures c JOIN scores s USING (seq) JOIN tags t USING (seq)
+"""
+
+STREAM_COMMENT_DEDUP_SQL = """
+SELECT r.seq, r.captured_at, r.video_id, r.author, r.text, r.published_at, r.like_count
+FROM (SELECT arg_min(c, c.seq) AS r FROM comment_captures c GROUP BY video_id, author, published_at, text)
+"""
+
+NEGATIVE_COMMENT_ALERTS_SQL = "WITH" + CURRENT_COMMENTS_CTE + "," + SCORES_CTE + """,
+neg AS (
+  SELECT cc.video_id, cc.published_at, cc.first_seq
+  FROM current_comments cc JOIN scores s USING (seq)
+  WHERE s.score_units < -200000 AND cc.published_at IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY published_at, first_seq) AS rn,
+         count(*) OVER (PARTITION BY video_id) AS n
+  FROM neg
+)
+SELECT video_id, published_at AS alert_time, n AS negative_comments FROM r WHERE rn = 11
+"""
+
+UPSERT_ENRICHED_COMMENTS_SQL = "WITH" + SCORES_CTE + "," + TAGS_CTE + rf""",
+arrivals AS (
+  SELECT c.seq, c.author, c.video_id, c.published_at, c.like_count, s.score_units, t.tag_key,
+         array_to_string(list_filter(string_split_regex(
+           regexp_replace(c.text, '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x85]', '', 'g'), '{_WS}'),
+           lambda x: x <> '')[1:1000], ' ') AS clean
+  FROM comment_captures c JOIN scores s USING (seq) JOIN tags t USING (seq)
+  WHERE c.author IS NOT NULL AND c.video_id IS NOT NULL AND c.published_at IS NOT NULL
+),
+m AS (
+  SELECT author, video_id, published_at,
+         arg_min({{'text': clean}}, seq).text AS text,
+         arg_max({{'like_count': like_count, 'score_units': score_units, 'tag_key': tag_key}}, seq) AS l,
+         min(seq) AS created_seq, max(seq) AS updated_seq
+  FROM arrivals GROUP BY 1, 2, 3
+)
+SELECT author, video_id, published_at, text, l.like_count AS like_count,
+       CAST(l.score_units AS DOUBLE) / 1000000 AS score,
+       CASE WHEN l.score_units > 200000 THEN 1 ELSE 0 END AS is_positive,
+       CASE WHEN l.score_units < -200000 THEN 1 ELSE 0 END AS is_negative,
+       l.tag_key AS tag_key, created_seq, updated_seq
+FROM m
+"""
+
+UPSERT_TRANSCRIPT_SEGMENTS_SQL = """
+WITH segs AS (
+  SELECT video_id, capture_id, captured_at, unnest(range(0, len(segments))) AS pos, unnest(segments) AS seg
+  FROM transcript_captures WHERE lang IN ('en', 'en-US')
+),
+a AS (SELECT video_id, capture_id, captured_at, pos, seg.text AS text, seg.start AS start, seg.duration AS duration
+      FROM segs WHERE seg.start IS NOT NULL)
+SELECT video_id, start,
+       arg_min({'d': duration, 'c': capture_id}, (captured_at, capture_id, pos)).d AS duration,
+       arg_max({'t': text, 'c': capture_id}, (captured_at, capture_id, pos)).t AS text,
+       arg_min({'d': duration, 'c': capture_id}, (captured_at, capture_id, pos)).c AS created_capture,
+       arg_max({'t': text, 'c': capture_id}, (captured_at, capture_id, pos)).c AS updated_capture
+FROM a GROUP BY video_id, start
+"""
