@@ -17,6 +17,7 @@ NOT_WORD_OR_SPACE = r"[^\p{L}\p{N}_\p{Z}\x09-\x0D\x1C-\x1F\x85]"
 # Word tokens for phrases and word clouds: runs of two or more letters,
 # digits or underscores.
 WORD = r"[\p{L}\p{N}_]{2,}"
+WORD_SEPARATOR = r"[^\p{L}\p{N}_]+"
 # Anything outside 7-bit ASCII.
 NON_ASCII = r"[^\x00-\x7F]"
 
@@ -50,9 +51,13 @@ def word_tokens(text: Column, stop_words: list[str] | None = None) -> Column:
 
     Null or empty text gives an empty list.
     """
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    # Maximal runs are the pieces between separator runs; runs shorter than
+    # two characters (and empty pieces) are dropped.
+    pieces = F.split(F.lower(text), WORD_SEPARATOR)
     if stop_words:
-        tokens = F.filter(tokens, lambda t: ~t.isin(stop_words))
+        tokens = F.filter(pieces, lambda t: (F.length(t) >= 2) & ~t.isin(stop_words))
+    else:
+        tokens = F.filter(pieces, lambda t: F.length(t) >= 2)
     return F.coalesce(tokens, empty_strings())
 
 

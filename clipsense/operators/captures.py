@@ -25,12 +25,22 @@ def current_comments(captures: DataFrame) -> DataFrame:
     Keeps the latest capture's seq, captured_at and like_count (greatest
     captured_at, then greatest seq), the first seq and the number of distinct
     capture times. Null key parts compare equal, as in any Spark grouping.
+
+    Plan: one shuffle on the comment key, then two hash aggregations that need
+    no further exchange: per capture (re-sent copies collapse to their largest
+    seq), then per comment, where capture times are unique so ``max_by`` on the
+    capture time is exact. All buffers are fixed-width, so both run as hash
+    aggregations.
     """
-    latest = F.max_by(F.struct("seq", "captured_at", "like_count"), F.struct("captured_at", "seq"))
-    return (captures.groupBy(*COMMENT_KEY)
-            .agg(latest.alias("_l"), F.min("seq").alias("first_seq"),
-                 F.count_distinct("captured_at").alias("n_captures"))
-            .select(*COMMENT_KEY, "_l.seq", "_l.captured_at", "_l.like_count", "first_seq", "n_captures"))
+    per_capture = (captures.repartition(*COMMENT_KEY)
+                   .groupBy(*COMMENT_KEY, "captured_at")
+                   .agg(F.max("seq").alias("last_seq"), F.max_by("like_count", "seq").alias("likes"),
+                        F.min("seq").alias("min_seq")))
+    return (per_capture.groupBy(*COMMENT_KEY)
+            .agg(F.max_by("last_seq", "captured_at").alias("seq"), F.max("captured_at").alias("captured_at"),
+                 F.max_by("likes", "captured_at").alias("like_count"), F.min("min_seq").alias("first_seq"),
+                 F.count("*").alias("n_captures"))
+            .select(*COMMENT_KEY, "seq", "captured_at", "like_count", "first_seq", "n_captures"))
 
 
 def latest_comment_capture(captures: DataFrame) -> DataFrame:

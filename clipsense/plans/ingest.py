@@ -14,7 +14,7 @@ from clipsense.plans.inputs import Inputs
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "landing_files")
+    return Inputs(spark, root).table("landing_files")
 
 
 def land_comment_files(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def unnest_video_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_feed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Typed comment rows of the comment topic; undecodable messages are rejected."""
-    rows, _ = fd.decode_messages(read_table(spark, root, "feed_messages"), "comments")
+    rows, _ = fd.decode_messages(Inputs(spark, root).table("feed_messages"), "comments")
     return rows
 
 

@@ -106,3 +106,16 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
         return reader.parquet(path)
     # A single-file table: watch its folder for that file name only.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer partitions than that.
+
+    A small table stored as one row group scans as one task, and the per-row
+    text work after it would run on one core. Large inputs already scan as many
+    partitions and pass through unchanged, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
