@@ -207,3 +207,25 @@ def stream_merge(changes: DataFrame, table: str, checkpoint: str, merge, quarant
 def served_comment_changes(enriched: DataFrame, max_tokens: int = 1000) -> DataFrame:
     """Enriched comment arrivals in the served comment layout (cleaned text)."""
     return enriched.withColumn("text", clean_text(F.col("text"), max_tokens))
+
+
+def start_landing(spark, folder: str, kind: str, records: str, rejects: str, checkpoint: str,
+                  available_now: bool = True) -> list[StreamingQuery]:
+    """Pick up new JSON files directly in ``folder`` and publish their records.
+
+    ``kind`` is ``comments``, ``transcripts`` or ``videos``. Records go to the
+    Parquet feed at ``records`` with their file path; unreadable files go to
+    ``rejects`` with their path and content. Both are exactly-once file sinks;
+    the checkpoints remember every path read, so a restart (or a rewritten file)
+    adds nothing.
+    """
+    from clipsense.sources.landing import RECORDS, TYPED, parse_record_files, read_landing_stream
+
+    files = read_landing_stream(spark, folder)
+    rows, bad = parse_record_files(files, RECORDS[kind])
+    queries = []
+    for df, path, name in ((rows.select("path", *TYPED[kind]()), records, "records"), (bad, rejects, "rejects")):
+        w = (df.writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append"))
+        queries.append(_trigger(w, available_now).start())
+    return queries
