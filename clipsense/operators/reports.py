@@ -185,3 +185,13 @@ def rating_agreement(rated: DataFrame) -> DataFrame:
     """
     counts = rated.groupBy("label", "sentiment_class").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))
+
+
+def channel_daily_sentiment(scored: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per channel and UTC day of publishing: comments by class and positive share."""
+    rows = (scored.where(F.col("published_at").isNotNull())
+            .join(videos.select("video_id", "channel_id"), "video_id")
+            .withColumn("day", F.to_date("published_at")))
+    return (rows.groupBy("channel_id", "day")
+            .agg(F.count("*").alias("comments"), *_class_counts())
+            .withColumn("share_positive", F.col("positive") / F.col("comments")))

@@ -550,3 +550,14 @@ SELECT video_id, start,
        arg_max({'t': text, 'c': capture_id}, (captured_at, capture_id, pos)).c AS updated_capture
 FROM a GROUP BY video_id, start
 """
+
+CHANNEL_DAILY_SENTIMENT_SQL = "WITH" + SCORED_CURRENT_CTE + "," + CONFORMED_CTE + """
+SELECT v.channel_id, CAST(s.published_at AS DATE) AS day, count(*) AS comments,
+       count(*) FILTER (WHERE s.sentiment_class = 'positive') AS positive,
+       count(*) FILTER (WHERE s.sentiment_class = 'negative') AS negative,
+       count(*) FILTER (WHERE s.sentiment_class = 'neutral') AS neutral,
+       count(*) FILTER (WHERE s.sentiment_class = 'positive') / count(*) AS share_positive
+FROM scored s JOIN videos v USING (video_id)
+WHERE s.published_at IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -120,3 +120,9 @@ def rating_agreement(spark: SparkSession, root: str) -> DataFrame:
         inp.comments.select("seq", "text"), "seq")
     scored = add_sentiment(rated, inp.lexicon, key="seq")
     return rep.rating_agreement(scored).select("label", "sentiment_class", "n", "share")
+
+
+def channel_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Daily comments by sentiment class per channel."""
+    inp = Inputs(spark, root)
+    return rep.channel_daily_sentiment(inp.current_scored(), served_videos(inp))
