@@ -5,15 +5,22 @@ Both are Spark ML pipelines, trained and applied as distributed jobs.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, VectorAssembler
+from pyspark import cloudpickle
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipsense.functions.sentiment import TOKEN, add_sentiment
 
+# Task code of this module is shipped with each job, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Labels -1, 0, 1 are stored as class indices 0, 1, 2.
 LABEL_OFFSET = 1
 
@@ -26,14 +33,14 @@ def text_features(df: DataFrame, lexicon: DataFrame, text: str = "text", key: st
         "lex_pos", F.col("is_positive").cast("double")).withColumn("lex_neg", F.col("is_negative").cast("double"))
 
 
-def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.02) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 14, reg: float = 0.02, max_iter: int = 30) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=TOKEN, gaps=False, toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2),
         VectorAssembler(inputCols=["_tfidf", "lex_score", "lex_pos", "lex_neg"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label_index", regParam=reg,
-                           elasticNetParam=0.0, family="multinomial", maxIter=100),
+                           elasticNetParam=0.0, family="multinomial", maxIter=max_iter),
     ])
 
 
@@ -66,16 +73,39 @@ def predict_sentiment(model: PipelineModel, comments: DataFrame, lexicon: DataFr
     return out.select("seq", (F.col("prediction") - LABEL_OFFSET).cast("int").alias("predicted"))
 
 
-def topic_model(tokens_per_video: DataFrame, k: int = 5, seed: int = 11, max_iter: int = 30):
-    """Fit LDA topics on each video's transcript word counts.
+def term_count_vectors(tokens: DataFrame, vocab_size: int = 1 << 18, min_df: int = 2) -> tuple[list[str], DataFrame]:
+    """Per video, a sparse vector of term counts over a bounded vocabulary.
 
-    Returns (fitted pipeline, per-video topic weights).
+    Counts are aggregated per (video, term) across the cluster; the vocabulary
+    is the ``vocab_size`` terms found in the most videos (at least ``min_df``),
+    chosen with a global top-k. Each video row then holds at most one entry per
+    vocabulary term, however long its transcript.
     """
-    pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="counts", minDF=2.0),
-        LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
-            topicDistributionCol="topic_weights"),
-    ])
-    model = pipeline.fit(tokens_per_video)
-    weights = model.transform(tokens_per_video)
-    return model, weights.select("video_id", F.col("topic_weights"))
+    counts = (tokens.select("video_id", F.explode("tokens").alias("term"))
+              .groupBy("video_id", "term").agg(F.count("*").alias("n")))
+    df_ = counts.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") >= min_df)
+    vocab = df_.orderBy(F.desc("df"), F.asc("term")).limit(vocab_size)
+    indexer = StringIndexer(inputCol="term", outputCol="idx", stringOrderType="alphabetAsc").fit(vocab)
+    size = len(indexer.labels)
+    entries = (indexer.transform(counts.join(vocab.select("term"), "term"))
+               .groupBy("video_id").agg(F.collect_list(F.struct(F.col("idx").cast("int").alias("i"),
+                                                                 F.col("n").cast("double").alias("v"))).alias("e")))
+
+    @F.udf(VectorUDT())
+    def to_vector(e):
+        pairs = sorted((r["i"], r["v"]) for r in e)
+        return SparseVector(size, [i for i, _ in pairs], [v for _, v in pairs])
+
+    return indexer.labels, entries.select("video_id", to_vector("e").alias("counts"))
+
+
+def topic_model(tokens: DataFrame, k: int = 5, seed: int = 11, max_iter: int = 30):
+    """Fit LDA topics on each video's transcript term counts.
+
+    ``tokens`` has one row per segment (``video_id``, ``tokens``). Returns
+    (vocabulary, fitted LDA model, per-video topic weights).
+    """
+    vocab, docs = term_count_vectors(tokens)
+    model = LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
+                topicDistributionCol="topic_weights").fit(docs)
+    return vocab, model, model.transform(docs).select("video_id", "topic_weights")

@@ -104,9 +104,16 @@ def latest_revisions(feed: DataFrame, key: list[str]) -> DataFrame:
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((int(rows["seq"].min()),))
-    yield rows.loc[[rows["seq"].idxmin()]]
+    first = None
+    for chunk in batches:
+        if len(chunk) == 0:
+            continue
+        best = chunk.loc[[chunk["seq"].idxmin()]]
+        if first is None or int(best["seq"].iloc[0]) < int(first["seq"].iloc[0]):
+            first = best
+    if first is not None:
+        state.update((int(first["seq"].iloc[0]),))
+        yield first
 
 
 def stream_dedup(comments: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -131,13 +138,14 @@ def _alert_state(threshold: int):
     keep = threshold + 1
 
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
         count, times, seqs, alerted = (state.get if state.exists else (0, [], [], False))
-        times = list(pd.to_datetime(times)) if len(times) else []
-        earliest = pd.DataFrame({"published_at": pd.to_datetime(list(times) + list(rows["published_at"])),
-                                 "seq": list(seqs) + list(rows["seq"])})
-        earliest = earliest.sort_values(["published_at", "seq"]).head(keep)
-        count = int(count) + len(rows)
+        earliest = pd.DataFrame({"published_at": pd.to_datetime(list(times)), "seq": list(seqs)})
+        # Fold the group's rows chunk by chunk, holding at most `keep` rows between chunks.
+        for chunk in batches:
+            count = int(count) + len(chunk)
+            both = pd.concat([earliest, chunk[["published_at", "seq"]]], ignore_index=True)
+            both["published_at"] = pd.to_datetime(both["published_at"])
+            earliest = both.sort_values(["published_at", "seq"]).head(keep)
         crossed = count > threshold
         state.update((count, [t.to_pydatetime() for t in earliest["published_at"]],
                       [int(s) for s in earliest["seq"]], bool(alerted or crossed)))
