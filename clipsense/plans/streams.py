@@ -180,9 +180,9 @@ def upsert_top_phrases(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     phrases = top_ngrams(ngram_counts(segment_ngrams(tokenize_segments(
         extract_segments(inp.table("transcript_captures")), inp.stop_words()))))
-    table = KeyedTable(spark, scratch_path(spark, "served-phrases"))
+    table = KeyedTable(spark, scratch_path(spark, "served-phrases"), ["video_id"])
     for _ in range(2):
-        table.merge(0, lambda cur: phrases if cur is None else mg.replace_groups(cur, phrases, ["video_id"]))
+        table.merge(0, phrases, lambda ch, cur: ch if cur is None else mg.replace_groups(cur, ch, ["video_id"]))
     return table.read().select("video_id", "rank", "ngram", "frequency")
 
 

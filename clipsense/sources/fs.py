@@ -31,3 +31,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file's content."""
+    p, fs = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file; fails if it already exists."""
+    p, fs = _path(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()

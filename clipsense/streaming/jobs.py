@@ -83,12 +83,13 @@ def stream_windows(comments: DataFrame, lexicon: DataFrame, watch_terms: DataFra
     rows = rows.dropDuplicates(COMMENT_KEY)
     enriched = enrich_comments(rows, lexicon, watch_terms)
     windows = aggregate(enriched)
-    log, served = BatchLog(comments.sparkSession, feed), KeyedTable(comments.sparkSession, table)
+    log, served = BatchLog(comments.sparkSession, feed), KeyedTable(comments.sparkSession, table, key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        revised = batch.withColumn("revision", F.lit(batch_id).cast("long"))
+        revised = batch.withColumn("revision", F.lit(batch_id).cast("long")).persist()
         log.append(revised, batch_id)
-        served.merge(batch_id, lambda cur: mg.merge_windows(revised, key, values, "revision", cur))
+        served.merge(batch_id, revised, lambda ch, cur: mg.merge_windows(ch, key, values, "revision", cur))
+        revised.unpersist()
 
     w = windows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(w, available_now).start()
@@ -175,13 +176,16 @@ def stream_negative_alerts(comments: DataFrame, lexicon: DataFrame, alerts: str,
         "video_id string, alert_time timestamp, negative_comments long, first_alert boolean",
         "count long, times array<timestamp>, seqs array<long>, alerted boolean",
         "update", GroupStateTimeout.NoTimeout)
-    log, served = BatchLog(comments.sparkSession, alerts), KeyedTable(comments.sparkSession, table)
+    log = BatchLog(comments.sparkSession, alerts)
+    served = KeyedTable(comments.sparkSession, table, ["video_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         log.append(batch.where("first_alert").drop("first_alert"), batch_id)
         changes = batch.drop("first_alert").withColumn("revision", F.lit(batch_id).cast("long"))
-        served.merge(batch_id, lambda cur: mg.merge_windows(changes, ["video_id"],
-                                                            ["alert_time", "negative_comments"], "revision", cur))
+        served.merge(batch_id, changes, lambda ch, cur: mg.merge_windows(
+            ch, ["video_id"], ["alert_time", "negative_comments"], "revision", cur))
+        batch.unpersist()
 
     w = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(w, available_now).start()
@@ -191,22 +195,22 @@ def stream_merge(changes: DataFrame, table: str, checkpoint: str, merge, quarant
                  key: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep a keyed table current from a change stream: one merge per micro-batch.
 
-    ``merge(changes, current)`` returns the new table; the table is created by
-    the first batch. Rows with a null key part go to ``quarantine``.
+    ``merge(changes, current)`` returns the new rows of the touched key
+    buckets; the table is created by the first batch. Rows with a null key part
+    go to ``quarantine``.
     """
-    served = KeyedTable(changes.sparkSession, table)
+    served = KeyedTable(changes.sparkSession, table, key)
     rejects = BatchLog(changes.sparkSession, quarantine) if quarantine else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        good = batch
-        if key:
-            null_key = F.lit(False)
-            for k in key:
-                null_key = null_key | F.col(k).isNull()
-            good = batch.where(~null_key)
-            if rejects is not None:
-                rejects.append(batch.where(null_key), batch_id)
-        served.merge(batch_id, lambda cur: merge(good, cur))
+        batch = batch.persist()
+        null_key = F.lit(False)
+        for k in key:
+            null_key = null_key | F.col(k).isNull()
+        if rejects is not None:
+            rejects.append(batch.where(null_key), batch_id)
+        served.merge(batch_id, batch.where(~null_key), merge)
+        batch.unpersist()
 
     w = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(w, available_now).start()

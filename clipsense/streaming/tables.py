@@ -4,17 +4,20 @@ Spark's Parquet file sink is exactly-once but append-only. Keyed serving
 tables (upserts) and revision feeds of update-mode aggregates are written from
 ``foreachBatch`` instead, where a micro-batch may run again after a failure.
 Both outputs here write each batch into its own new folder named by batch id
-(plus a random suffix, so a crashed attempt is never overwritten) and treat a
-folder as committed once Spark's ``_SUCCESS`` marker exists. A batch id that is
-already committed is skipped, so a replay changes nothing. Nothing is deleted.
+(plus a random suffix, so a crashed attempt is never overwritten). A log batch
+is committed once Spark's ``_SUCCESS`` marker exists; a table version once its
+manifest exists. A batch id that is already committed is skipped, so a replay
+changes nothing. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipsense.sources import fs
@@ -64,22 +67,80 @@ class BatchLog(BatchFolders):
         return self.spark.read.parquet(*folders)
 
 
-class KeyedTable(BatchFolders):
-    """A keyed table kept as a sequence of full versions, one per merge.
+class KeyedTable:
+    """A keyed table stored as hash buckets, rewritten bucket by bucket.
 
-    ``merge(batch_id, fn)`` reads the latest committed version (or ``None`` on
-    first use), computes ``fn(current)`` and writes it as a new version. The
-    version being read is never overwritten.
+    Rows are spread over ``buckets`` buckets by a hash of the key. A merge
+    reads only the buckets its changes touch, writes their new contents into a
+    new folder (partitioned by bucket) and then commits a manifest that maps
+    every bucket to the folder holding its current rows. Untouched buckets are
+    not rewritten, so a micro-batch costs its own size, not the table's. The
+    manifest of batch ``n`` is created once; a replayed batch finds it and is
+    skipped. Versions being read are never overwritten.
     """
 
+    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self._folders = BatchFolders(spark, self.path)
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _manifest_dir(self) -> str:
+        return f"{self.path}/_manifests"
+
+    def versions(self) -> list[int]:
+        names = fs.list_names(self.spark, self._manifest_dir())
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
+
+    def has(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, f"{self._manifest_dir()}/{batch_id:012d}.json")
+
+    def _load(self, batch_id: int) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/{batch_id:012d}.json"))
+
+    def _latest(self) -> dict | None:
+        versions = self.versions()
+        return self._load(versions[-1]) if versions else None
+
+    def _scan(self, manifest: dict, buckets: list[int] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(manifest["schema"])
+        by_folder: dict[str, list[int]] = {}
+        for b, folder in manifest["buckets"].items():
+            if buckets is None or int(b) in buckets:
+                by_folder.setdefault(folder, []).append(int(b))
+        out = self.spark.createDataFrame([], schema)
+        for folder, bs in sorted(by_folder.items()):
+            part = (self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
+                    .where(F.col("_bucket").isin(bs)))
+            out = out.unionByName(part)
+        return out
+
     def current(self) -> DataFrame | None:
-        versions = self.committed()
-        return self.spark.read.parquet(versions[-1][1]) if versions else None
+        latest = self._latest()
+        return None if latest is None else self._scan(latest).drop("_bucket")
 
-    def merge(self, batch_id: int, fn: Callable[[DataFrame | None], DataFrame]) -> bool:
+    def merge(self, batch_id: int, changes: DataFrame,
+              fn: Callable[[DataFrame, DataFrame | None], DataFrame]) -> bool:
+        """Apply ``fn(changes, current rows of the touched buckets)`` as version ``batch_id``."""
         if self.has(batch_id):
             return False
-        fn(self.current()).write.parquet(self.new_folder(batch_id))
+        latest = self._latest()
+        touched = sorted(r[0] for r in changes.select(self._bucket().alias("b")).distinct().collect())
+        current = None
+        if latest is not None:
+            current = self._scan(latest, touched).drop("_bucket")
+        new = fn(changes, current).withColumn("_bucket", self._bucket())
+        folder = self._folders.new_folder(batch_id)
+        new.write.partitionBy("_bucket").parquet(folder)
+        buckets = dict(latest["buckets"]) if latest else {}
+        for b in touched:
+            buckets[str(b)] = folder
+        manifest = {"batch": batch_id, "schema": new.schema.jsonValue(), "buckets": buckets}
+        fs.write_text(self.spark, f"{self._manifest_dir()}/{batch_id:012d}.json", json.dumps(manifest))
         return True
 
     def read(self) -> DataFrame:

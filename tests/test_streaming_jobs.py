@@ -73,13 +73,21 @@ def test_watermark_drops_late_rows(spark):
     assert totals["1 hour"] == {10: 2, 20: 1}
 
 
-def test_keyed_table_replay_changes_nothing(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"))
-    df = spark.createDataFrame([("a", 1)], "k string, v long")
-    assert table.merge(0, lambda cur: df)
-    assert not table.merge(0, lambda cur: cur.union(df))
-    assert table.merge(1, lambda cur: cur.union(spark.createDataFrame([("b", 2)], df.schema)))
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2)]
+def test_keyed_table_rewrites_only_touched_buckets(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), ["k"], buckets=4)
+    first = spark.createDataFrame([(f"k{i}", 1, i) for i in range(20)], "k string, v long, seq long")
+
+    def upsert(ch, cur):
+        return ch if cur is None else cur.join(ch, "k", "left_anti").unionByName(ch)
+
+    assert table.merge(0, first, upsert)
+    change = spark.createDataFrame([("k3", 2, 100), ("new", 7, 101)], first.schema)
+    assert table.merge(1, change, upsert)
+    assert not table.merge(1, change.withColumn("v", F.lit(99).cast("long")), upsert)
+    want = {f"k{i}": 1 for i in range(20)} | {"k3": 2, "new": 7}
+    assert {r.k: r.v for r in table.read().collect()} == want
+    manifest = table._load(1)["buckets"]
+    assert len(set(manifest.values())) == 2
 
 
 def test_landing_stream_reads_new_files_once(spark):
