@@ -106,10 +106,13 @@ def stream_video_windows_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_comment_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each comment once, as its first-arriving row, across a stop and restart."""
-    sink, ckpt = scratch_path(spark, "dedup"), scratch_path(spark, "dedup-ckpt")
-    _run(lambda: jobs.stream_dedup(_comments(spark, root), sink, ckpt), 2)
-    return spark.read.parquet(sink).select("seq", "captured_at", "video_id", "author", "text",
-                                           "published_at", "like_count")
+    from clipsense.streaming.tables import BatchLog
+
+    sink, seen = scratch_path(spark, "dedup"), scratch_path(spark, "dedup-seen")
+    ckpt = scratch_path(spark, "dedup-ckpt")
+    _run(lambda: jobs.stream_dedup(_comments(spark, root), sink, seen, ckpt), 2)
+    return BatchLog(spark, sink).read().select("seq", "captured_at", "video_id", "author", "text",
+                                               "published_at", "like_count")
 
 
 def negative_comment_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -102,32 +102,44 @@ def latest_revisions(feed: DataFrame, key: list[str]) -> DataFrame:
             .select(*key, *[f"_r.{c}" for c in cols]))
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    first = None
-    for chunk in batches:
-        if len(chunk) == 0:
-            continue
-        best = chunk.loc[[chunk["seq"].idxmin()]]
-        if first is None or int(best["seq"].iloc[0]) < int(first["seq"].iloc[0]):
-            first = best
-    if first is not None:
-        state.update((int(first["seq"].iloc[0]),))
-        yield first
-
-
-def stream_dedup(comments: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def _null_safe_on(left: DataFrame, right: DataFrame, key: list[str]) -> F.Column:
+    cond = F.lit(True)
+    for k in key:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def stream_dedup(comments: DataFrame, sink: str, seen: str, checkpoint: str, key: list[str] | None = None,
+                 order: str = "seq", available_now: bool = True) -> StreamingQuery:
     """Pass each comment on once, as its row with the smallest seq at first arrival.
 
-    Seen comment keys are kept in the state store (checkpointed), so a restart
-    never re-emits a comment; there is no watermark, so nothing is dropped.
+    Per micro-batch: rows are reduced to the first row of each comment key (a
+    grouped ``min_by``), anti-joined (null-safe) with the keys already seen, the
+    new first arrivals are appended to ``sink`` and their keys merged into the
+    seen-key table at ``seen``. That table is bucketed by key hash, so a batch
+    only reads and rewrites the buckets it touches. The sink batch is written
+    before the seen keys, and both skip a batch id already committed, so a
+    restart never loses or re-emits a comment. There is no watermark: nothing is
+    dropped as late.
     """
-    out_schema = comments.schema
-    deduped = comments.groupBy(*COMMENT_KEY).applyInPandasWithState(
-        _first_arrival, out_schema, "first_seq long", "append", GroupStateTimeout.NoTimeout)
-    w = (deduped.writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+    key = key or COMMENT_KEY
+    spark = comments.sparkSession
+    log, seen_keys = BatchLog(spark, sink), KeyedTable(spark, seen, key)
+    cols = comments.columns
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        firsts = (batch.groupBy(*key).agg(F.min_by(F.struct(*cols), order).alias("_r"))
+                  .select(*[F.col(f"_r.{c}").alias(c) for c in cols]).persist())
+        if not log.has(batch_id):
+            known = seen_keys.rows_for(firsts)
+            fresh = firsts if known is None else firsts.join(known, _null_safe_on(firsts, known, key), "left_anti")
+            log.append(fresh, batch_id)
+        ids = firsts.select(*key, order)
+        seen_keys.merge(batch_id, ids, lambda ch, cur: ch if cur is None else
+                        cur.unionByName(ch.join(cur, _null_safe_on(ch, cur, key), "left_anti")))
+        firsts.unpersist()
+
+    w = comments.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(w, available_now).start()
 
 

@@ -123,6 +123,14 @@ class KeyedTable:
         latest = self._latest()
         return None if latest is None else self._scan(latest).drop("_bucket")
 
+    def rows_for(self, changes: DataFrame) -> DataFrame | None:
+        """Current rows of the buckets that ``changes`` touch (None before first use)."""
+        latest = self._latest()
+        if latest is None:
+            return None
+        touched = sorted(r[0] for r in changes.select(self._bucket().alias("b")).distinct().collect())
+        return self._scan(latest, touched).drop("_bucket")
+
     def merge(self, batch_id: int, changes: DataFrame,
               fn: Callable[[DataFrame, DataFrame | None], DataFrame]) -> bool:
         """Apply ``fn(changes, current rows of the touched buckets)`` as version ``batch_id``."""

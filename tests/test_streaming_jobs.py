@@ -130,8 +130,8 @@ def test_dedup_keeps_first_arrival(spark):
         spark.createDataFrame(rows, COMMENTS).coalesce(1).write.parquet(f"{base}/src/b{i}")
     for _ in range(2):
         stream = spark.readStream.schema(COMMENTS).option("maxFilesPerTrigger", 1).parquet(f"{base}/src/*")
-        jobs.stream_dedup(stream, f"{base}/out", f"{base}/ckpt").awaitTermination()
-    got = sorted(r.seq for r in spark.read.parquet(f"{base}/out").collect())
+        jobs.stream_dedup(stream, f"{base}/out", f"{base}/seen", f"{base}/ckpt").awaitTermination()
+    got = sorted(r.seq for r in BatchLog(spark, f"{base}/out").read().collect())
     assert got == [2, 7]
 
 
