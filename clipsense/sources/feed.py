@@ -30,6 +30,23 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
                       .option("subscribe", topic).option("startingOffsets", starting).load())
 
 
+def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str,
+                available_now: bool = False) -> StreamingQuery:
+    """Publish each row of a stream as one JSON message to a Kafka topic.
+
+    Requires the Kafka connector on the classpath. The checkpoint makes a
+    restarted query continue after the last published micro-batch.
+    """
+    w = (encode_records(df).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("topic", topic).option("checkpointLocation", checkpoint))
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def publish_to_feed(df: DataFrame, topic: str) -> DataFrame:
+    """Rows as feed messages ``(topic, value)`` ready for a message sink."""
+    return encode_records(df).select(F.lit(topic).alias("topic"), "value")
+
+
 def is_json_object(value: Column) -> Column:
     """True when the text is a JSON object (not null, an array, a scalar or broken)."""
     return F.json_object_keys(value).isNotNull()

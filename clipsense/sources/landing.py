@@ -187,6 +187,26 @@ def extract_page_comments(files: DataFrame, folder: str = "landing/api", prefix:
                         F.col(f"{s}.likeCount").alias("like_count"))
 
 
+TRANSCRIPT_PAGE = T.StructType([
+    T.StructField("video_id", S), T.StructField("captured_at", S), T.StructField("lang", S),
+    T.StructField("segments", T.ArrayType(T.StructType([
+        T.StructField("text", S), T.StructField("start", T.DoubleType()), T.StructField("duration", T.DoubleType()),
+    ]))),
+])
+
+
+def transcript_page_captures(files: DataFrame, folder: str = "landing/api", prefix: str = "transcript_") -> DataFrame:
+    """Stored caption-track captures as rows (video_id, captured_at, lang, segments).
+
+    The result has the layout of the transcript capture table, so the English
+    track choice and segment extraction apply to it unchanged.
+    """
+    pages = files_in(files, folder, prefix).select("path", F.from_json("content", TRANSCRIPT_PAGE).alias("p"))
+    return pages.where(F.col("p").isNotNull() & F.col("p.segments").isNotNull()).select(
+        F.xxhash64("path").alias("capture_id"), "p.video_id", iso_time(F.col("p.captured_at")).alias("captured_at"),
+        "p.lang", "p.segments")
+
+
 def read_landing_stream(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """New files directly in ``folder`` as a stream of (path, modified_at, content).
 

@@ -179,3 +179,43 @@ def test_archive_feed_topics(spark):
             ok, bad = (ok + 1, bad) if isinstance(r, dict) else (ok, bad + 1)
         want.append((topic, ok, bad))
     assert rows_of(ingest.archive_feed_topics(spark, root).collect()) == rows_of(want)
+
+
+def test_transcript_pages_feed_segment_extraction(spark):
+    from clipsense.operators.captures import extract_segments
+    from clipsense.sources.landing import transcript_page_captures
+
+    root = data_dir("sf0.1")
+    want = []
+    pages = []
+    for _, f in first_versions(root, "landing/api", "transcript_").iterrows():
+        try:
+            page = json.loads(f["content"])
+        except ValueError:
+            continue
+        if isinstance(page, dict) and isinstance(page.get("segments"), list):
+            pages.append((iso(page.get("captured_at")), f["path"], page))
+    chosen = {}
+    for cap, path, page in pages:
+        if page.get("lang") in ("en", "en-US"):
+            rank = (cap, page["lang"] == "en", path)
+            if page["video_id"] not in chosen or rank > chosen[page["video_id"]][0]:
+                chosen[page["video_id"]] = (rank, page)
+    for vid, (_, page) in chosen.items():
+        for i, s in enumerate(page["segments"]):
+            want.append((vid, page["lang"], i, s.get("text"), json_float(s.get("start")), json_float(s.get("duration"))))
+    caps = transcript_page_captures(ingest._files(spark, root))
+    got = extract_segments(caps).select("video_id", "lang", "seg_index", "text", "start", "duration")
+    assert len(want) > 0
+    assert rows_of(got.collect()) == rows_of(want)
+
+
+def test_preview_stream_memory_sink(spark):
+    from clipsense.sources.tables import read_table_stream
+    from clipsense.streaming.jobs import preview_stream
+
+    q = preview_stream(read_table_stream(spark, data_dir("sf0.001"), "watch_terms"), sink="memory",
+                       name="watch_preview")
+    q.processAllAvailable()
+    q.stop()
+    assert spark.table("watch_preview").count() == len(pd.read_parquet(f"{data_dir('sf0.001')}/watch_terms.parquet"))
