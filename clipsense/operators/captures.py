@@ -26,13 +26,13 @@ def current_comments(captures: DataFrame) -> DataFrame:
     captured_at, then greatest seq), the first seq and the number of distinct
     capture times. Null key parts compare equal, as in any Spark grouping.
 
-    Plan: one shuffle on the comment key, then two hash aggregations that need
-    no further exchange: per capture (re-sent copies collapse to their largest
-    seq), then per comment, where capture times are unique so ``max_by`` on the
-    capture time is exact. All buffers are fixed-width, so both run as hash
-    aggregations.
+    Plan: two hash aggregations with fixed-width buffers, each combining rows
+    map-side before its shuffle: per capture (re-sent copies collapse to their
+    largest seq, so even a huge group of copies leaves each task as one row),
+    then per comment, where capture times are unique so ``max_by`` on the
+    capture time is exact.
     """
-    per_capture = (captures.repartition(*COMMENT_KEY)
+    per_capture = (captures
                    .groupBy(*COMMENT_KEY, "captured_at")
                    .agg(F.max("seq").alias("last_seq"), F.max_by("like_count", "seq").alias("likes"),
                         F.min("seq").alias("min_seq")))
