@@ -226,14 +226,30 @@ def convert_to_parquet(spark: SparkSession, src: str, dst: str, fmt: str = "json
     """Convert the files directly in ``src`` to Parquet at ``dst``, inferring the schema.
 
     Multi-line JSON documents (an array or an object per file) are read;
-    unreadable files are skipped. ``dst`` is overwritten, so a rerun gives the
-    same rows once. Returns the written table read back.
+    unreadable files are skipped. The conversion replaces what ``dst`` holds:
+    each run writes a new version folder under ``dst`` and readers see only the
+    newest committed one, so a rerun gives the same rows once. Nothing already
+    under ``dst`` is deleted. Returns the new version read back.
     """
+    from clipsense.streaming.tables import BatchLog
+
     reader = spark.read.format(fmt)
     if fmt == "json":
         reader = reader.option("multiLine", True).option("mode", "DROPMALFORMED")
     df = reader.load(f"{src.rstrip('/')}/{pattern}")
     if "_corrupt_record" in df.columns:
         df = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-    df.write.mode("overwrite").parquet(dst)
-    return spark.read.parquet(dst)
+    versions = BatchLog(spark, dst)
+    committed = versions.committed()
+    versions.append(df, committed[-1][0] + 1 if committed else 0)
+    return read_converted(spark, dst)
+
+
+def read_converted(spark: SparkSession, dst: str) -> DataFrame:
+    """The newest committed version written by ``convert_to_parquet``."""
+    from clipsense.streaming.tables import BatchLog
+
+    committed = BatchLog(spark, dst).committed()
+    if not committed:
+        raise FileNotFoundError(f"no converted data under {dst}")
+    return spark.read.parquet(committed[-1][1])

@@ -11,10 +11,7 @@ import time
 import duckdb
 import pytest
 
-os.environ["TZ"] = "UTC"
-time.tzset()
-
-from clipsense.session import build_session  # noqa: E402
+from clipsense.session import build_session
 
 
 def data_dir(name: str) -> str:
@@ -24,6 +21,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Collected timestamps are rendered in the process time zone; keep it UTC.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     session = build_session("local[4]", shuffle_partitions=4)
     yield session
     session.stop()

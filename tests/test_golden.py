@@ -1,4 +1,7 @@
-"""Hand-worked cases for scoring, tagging, cleaning, windows, phrases and merges."""
+"""Hand-worked cases for scoring, tagging, cleaning, windows, phrases and merges.
+
+All comment texts, authors and videos below are made up for the tests.
+"""
 
 from __future__ import annotations
 

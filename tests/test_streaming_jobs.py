@@ -94,6 +94,7 @@ def test_landing_stream_reads_new_files_once(spark):
     base = tempfile.mkdtemp(prefix="landing-test-")
     folder = os.path.join(base, "comments")
     os.makedirs(os.path.join(folder, "nested"))
+    # Made-up files for the test, including a deliberately truncated one.
     files = {
         "a.json": '[\n {"textDisplay": "hi", "video_id": "v"},\n {"textDisplay": "yo", "likeCount": 2}\n]',
         "b.json": '{"textDisplay": "solo", "likeCount": "3"}',
@@ -124,6 +125,7 @@ def test_landing_stream_reads_new_files_once(spark):
 def test_dedup_keeps_first_arrival(spark):
     base = tempfile.mkdtemp(prefix="dedup-test-")
     t = dt.datetime(2026, 3, 1, 10)
+    # Made-up comment rows for the test: re-sent copies and a later re-capture.
     batches = [[(5, t, "v", "a", "x", t, 1), (2, t, "v", "a", "x", t, 1)], [(1, t, "v", "a", "x", t, 9)],
                [(7, t, "v", None, "x", t, 0)]]
     for i, rows in enumerate(batches):
@@ -144,3 +146,26 @@ def test_write_table_jdbc_batches(spark):
                 properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
     back = spark.read.jdbc(url, "top_phrases", properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_convert_to_parquet_replaces_target(spark):
+    from clipsense.sources.landing import convert_to_parquet
+
+    base = tempfile.mkdtemp(prefix="convert-test-")
+    src = os.path.join(base, "transcripts")
+    os.makedirs(src)
+    # Made-up files for the test, including a deliberately truncated one.
+    files = {"a.json": '[{"text": "one", "start": 0, "duration": 1.5, "video_id": "v"},\n'
+                       ' {"text": "two", "start": 1.5, "duration": 2.0, "video_id": "v"}]',
+             "b.json": '{"text": "three", "start": 3.5, "duration": null, "video_id": "w"}',
+             "c.json": '[{"text": "cut',
+             "d.txt": "ignored"}
+    for name, body in files.items():
+        with open(os.path.join(src, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    target = os.path.join(base, "out")
+    convert_to_parquet(spark, src, target)
+    out = convert_to_parquet(spark, src, target)
+    got = sorted((r.text, r.start, r.duration, r.video_id) for r in out.collect())
+    assert got == [("one", 0.0, 1.5, "v"), ("three", 3.5, None, "w"), ("two", 1.5, 2.0, "v")]
+    assert dict(out.dtypes)["start"] == "double"
