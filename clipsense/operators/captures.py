@@ -111,6 +111,15 @@ def split_valid_comments(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
             marked.where(F.col("reason").isNotNull()))
 
 
+def route_comments(captures: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Append valid rows to the clean table and rejected rows, with reason, to quarantine."""
+    from clipsense.sources.sinks import write_parquet
+
+    valid, rejected = split_valid_comments(captures)
+    write_parquet(valid, clean_path)
+    write_parquet(rejected, quarantine_path)
+
+
 def choose_english_track(transcripts: DataFrame, langs: list[str] | None = None) -> DataFrame:
     """Per video, the current English capture (newest; en before en-US; larger id)."""
     langs = langs or ENGLISH_TRACKS

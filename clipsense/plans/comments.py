@@ -51,9 +51,15 @@ def clean_comment_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_comment_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected comment rows and the first reason each fails."""
-    _, rejected = cap.split_valid_comments(Inputs(spark, root).comments)
-    return rejected.select("seq", "reason")
+    """Route comment rows to a clean table and a quarantine; return the quarantine.
+
+    Each rejected row carries the first reason it fails.
+    """
+    from clipsense.session import scratch_path
+
+    clean, quarantine = scratch_path(spark, "comments-clean"), scratch_path(spark, "comments-quarantine")
+    cap.route_comments(Inputs(spark, root).comments, clean, quarantine)
+    return spark.read.parquet(quarantine).select("seq", "reason")
 
 
 def strong_comments(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from clipsense.sources import feed as fd
 from clipsense.sources import landing as ld
 from clipsense.sources.tables import read_table, read_table_stream
 from clipsense.operators.enrich import enrich_comments
-from clipsense.plans.inputs import Inputs
+from clipsense.plans.inputs import Inputs, use_utc
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +70,7 @@ def archive_feed_topics(spark: SparkSession, root: str) -> DataFrame:
 
     The second run starts from the checkpoints of the first and adds nothing.
     """
+    use_utc(spark)
     archive = scratch_path(spark, "feed-archive")
     checkpoints = scratch_path(spark, "feed-archive-checkpoints")
     topics = ("comments", "transcripts", "videos")

@@ -13,12 +13,19 @@ from clipsense.sources.tables import balanced, read_table
 TEXT_TABLES = {"comment_captures", "transcript_captures", "feed_messages", "landing_files", "video_captures"}
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Days and hours of day are UTC in every query; pin the session time zone."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 class Inputs:
     """Lazily read tables and derived inputs of one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        use_utc(spark)
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.root, name)

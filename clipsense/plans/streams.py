@@ -15,7 +15,7 @@ from clipsense.operators import merge as mg
 from clipsense.operators.captures import COMMENT_KEY, ENGLISH_TRACKS, conform_videos
 from clipsense.operators.enrich import enrich_comments
 from clipsense.operators.phrases import ngram_counts, segment_ngrams, tokenize_segments, top_ngrams
-from clipsense.plans.inputs import Inputs
+from clipsense.plans.inputs import Inputs, use_utc
 from clipsense.session import scratch_path
 from clipsense.sources.tables import read_table_stream
 from clipsense.streaming import jobs
@@ -30,6 +30,7 @@ WINDOW_KEYS = {k: v[1] for k, v in jobs.WINDOW_JOBS.items()}
 
 
 def _comments(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
     return read_table_stream(spark, root, "comment_captures")
 
 
@@ -146,6 +147,7 @@ def upsert_enriched_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _serve_videos(spark: SparkSession, root: str) -> str:
+    use_utc(spark)
     table, ckpt = scratch_path(spark, "served-videos"), scratch_path(spark, "served-videos-ckpt")
     _run(lambda: jobs.stream_merge(conform_videos(read_table_stream(spark, root, "video_captures")),
                                    table, ckpt, mg.merge_videos, key=["video_id"]), 2)
@@ -161,6 +163,7 @@ def upsert_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_transcript_segments(spark: SparkSession, root: str) -> DataFrame:
     """Served transcript segments: latest text, first duration, per (video, start)."""
+    use_utc(spark)
     table, quarantine = scratch_path(spark, "served-segments"), scratch_path(spark, "served-segments-rejects")
     ckpt = scratch_path(spark, "served-segments-ckpt")
 
