@@ -195,3 +195,33 @@ def channel_daily_sentiment(scored: DataFrame, videos: DataFrame) -> DataFrame:
     return (rows.groupBy("channel_id", "day")
             .agg(F.count("*").alias("comments"), *_class_counts())
             .withColumn("share_positive", F.col("positive") / F.col("comments")))
+
+
+def commenter_sessions(scored: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Bursts of one author's commenting: a pause longer than ``gap`` starts a new session.
+
+    A session runs from its first comment to the last one plus the gap (Spark's
+    session windows), with its comment count and mean score.
+    """
+    return (scored.where(F.col("author").isNotNull() & F.col("published_at").isNotNull())
+            .groupBy("author", F.session_window("published_at", gap).alias("s"))
+            .agg(F.count("*").alias("comments"), mean_score().alias("avg_score"),
+                 F.count_distinct("video_id").alias("videos"))
+            .select("author", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                    "comments", "videos", "avg_score"))
+
+
+def video_sentiment_shift(scored: DataFrame) -> DataFrame:
+    """Per video and UTC day: positive share and its change since the video's previous day.
+
+    The window runs over one video's daily rows, a handful per video, so a hot
+    video adds days, not comments, to its partition.
+    """
+    daily = (scored.where(F.col("published_at").isNotNull())
+             .groupBy("video_id", F.to_date("published_at").alias("day"))
+             .agg(F.count("*").alias("comments"), F.count_if(F.col("is_positive") == 1).alias("positive"))
+             .withColumn("share_positive", F.col("positive") / F.col("comments")))
+    w = Window.partitionBy("video_id").orderBy("day")
+    return (daily.withColumn("prev_day", F.lag("day").over(w))
+            .withColumn("share_change", F.col("share_positive") - F.lag("share_positive").over(w))
+            .select("video_id", "day", "comments", "positive", "share_positive", "prev_day", "share_change"))

@@ -561,3 +561,32 @@ FROM scored s JOIN videos v USING (video_id)
 WHERE s.published_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+COMMENTER_SESSIONS_SQL = "WITH" + SCORED_CURRENT_CTE + """,
+ev AS (
+  SELECT author, published_at, video_id, score_units,
+         CASE WHEN lag(published_at) OVER (PARTITION BY author ORDER BY published_at) IS NULL
+                OR published_at - lag(published_at) OVER (PARTITION BY author ORDER BY published_at)
+                   > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM scored WHERE author IS NOT NULL AND published_at IS NOT NULL
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY author ORDER BY published_at
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM ev)
+SELECT author, min(published_at) AS session_start, max(published_at) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS comments, count(DISTINCT video_id) AS videos,
+       CAST(sum(score_units) AS DOUBLE) / count(*) / 1000000 AS avg_score
+FROM numbered GROUP BY author, session
+"""
+
+VIDEO_SENTIMENT_SHIFT_SQL = "WITH" + SCORED_CURRENT_CTE + """,
+daily AS (
+  SELECT video_id, CAST(published_at AS DATE) AS day, count(*) AS comments,
+         count(*) FILTER (WHERE is_positive = 1) AS positive,
+         count(*) FILTER (WHERE is_positive = 1) / count(*) AS share_positive
+  FROM scored WHERE published_at IS NOT NULL GROUP BY 1, 2
+)
+SELECT video_id, day, comments, positive, share_positive,
+       lag(day) OVER (PARTITION BY video_id ORDER BY day) AS prev_day,
+       share_positive - lag(share_positive) OVER (PARTITION BY video_id ORDER BY day) AS share_change
+FROM daily
+"""

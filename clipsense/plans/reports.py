@@ -126,3 +126,13 @@ def channel_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily comments by sentiment class per channel."""
     inp = Inputs(spark, root)
     return rep.channel_daily_sentiment(inp.current_scored(), served_videos(inp))
+
+
+def commenter_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each commenter's bursts of activity (pauses over 30 minutes split them), with count and mean score."""
+    return rep.commenter_sessions(Inputs(spark, root).current_scored())
+
+
+def video_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Daily positive share per video and its change since the previous day."""
+    return rep.video_sentiment_shift(Inputs(spark, root).current_scored())
