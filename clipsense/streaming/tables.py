@@ -77,6 +77,9 @@ class KeyedTable:
     not rewritten, so a micro-batch costs its own size, not the table's. The
     manifest of batch ``n`` is created once; a replayed batch finds it and is
     skipped. Versions being read are never overwritten.
+
+    Size ``buckets`` so that one bucket is a comfortable task (a few hundred
+    MB): each written bucket is one task and one file per micro-batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None, buckets: int = 64):
@@ -143,7 +146,8 @@ class KeyedTable:
             current = self._scan(latest, touched).drop("_bucket")
         new = fn(changes, current).withColumn("_bucket", self._bucket())
         folder = self._folders.new_folder(batch_id)
-        new.write.partitionBy("_bucket").parquet(folder)
+        # One task per bucket writes one file per bucket and batch.
+        new.repartition(self.buckets, "_bucket").write.partitionBy("_bucket").parquet(folder)
         buckets = dict(latest["buckets"]) if latest else {}
         for b in touched:
             buckets[str(b)] = folder
