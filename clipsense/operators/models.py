@@ -103,9 +103,14 @@ def topic_model(tokens: DataFrame, k: int = 5, seed: int = 11, max_iter: int = 3
     """Fit LDA topics on each video's transcript term counts.
 
     ``tokens`` has one row per segment (``video_id``, ``tokens``). Returns
-    (vocabulary, fitted LDA model, per-video topic weights).
+    (vocabulary, fitted LDA model, per-video topic weights). The EM optimizer
+    keeps document and term statistics distributed and checkpoints its
+    iterations into the shared checkpoint folder.
     """
+    from clipsense.session import shared_dir
+
+    shared_dir(tokens.sparkSession)
     vocab, docs = term_count_vectors(tokens)
-    model = LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
-                topicDistributionCol="topic_weights").fit(docs)
+    model = LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="em",
+                checkpointInterval=10, topicDistributionCol="topic_weights").fit(docs)
     return vocab, model, model.transform(docs).select("video_id", "topic_weights")
