@@ -77,8 +77,10 @@ def _class_counts() -> list[F.Column]:
     return [F.count_if(F.col("sentiment_class") == c).alias(c) for c in CLASSES]
 
 
-def video_hourly_trend(scored: DataFrame) -> DataFrame:
-    """Comments by class and UTC hour of day per video."""
+def video_hourly_trend(scored: DataFrame, video_ids: list[str] | None = None) -> DataFrame:
+    """Comments by class and UTC hour of day per video (optionally only chosen videos)."""
+    if video_ids is not None:
+        scored = scored.where(F.col("video_id").isin(video_ids))
     return (scored.where(F.col("published_at").isNotNull())
             .groupBy("video_id", F.hour("published_at").alias("hour"))
             .agg(*_class_counts()))
@@ -109,16 +111,23 @@ def top_commenters(scored: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("video_id", F.col("rank").cast("int"), "author", "comments", "avg_score")
 
 
-def commenter_hourly_trend(scored: DataFrame, size: str = HOUR) -> DataFrame:
-    """Per author and hourly window: comments and mean score, all videos together."""
+def commenter_hourly_trend(scored: DataFrame, size: str = HOUR, authors: list[str] | None = None) -> DataFrame:
+    """Per author and hourly window: comments and mean score, all videos together.
+
+    ``authors`` narrows the drill-through to chosen commenters.
+    """
+    if authors is not None:
+        scored = scored.where(F.col("author").isin(authors))
     return (scored.where(F.col("author").isNotNull() & F.col("published_at").isNotNull())
             .groupBy("author", F.window("published_at", size).alias("w"))
             .agg(F.count("*").alias("comments"), mean_score().alias("avg_score"))
             .select("author", F.col("w.start").alias("window_start"), "comments", "avg_score"))
 
 
-def commenter_detail(scored: DataFrame, videos: DataFrame) -> DataFrame:
-    """Each author's comments with the title and channel of the video."""
+def commenter_detail(scored: DataFrame, videos: DataFrame, authors: list[str] | None = None) -> DataFrame:
+    """Each author's comments with the title and channel of the video (optionally chosen authors)."""
+    if authors is not None:
+        scored = scored.where(F.col("author").isin(authors))
     return (scored.where(F.col("author").isNotNull())
             .select("seq", "author", "video_id", "published_at", "text", "sentiment_class")
             .join(videos.select("video_id", "title", "channel_id"), "video_id", "left")

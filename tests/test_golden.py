@@ -163,3 +163,17 @@ def test_replace_groups_drops_stale_ranks(spark):
     new = spark.createDataFrame([("v1", 1, "z", 9)], cur.schema)
     got = sorted(tuple(r) for r in mg.replace_groups(cur, new, ["video_id"]).collect())
     assert got == [("v1", 1, "z", 9), ("v2", 1, "c", 1)]
+
+
+def test_drill_through_filters(spark):
+    from clipsense.operators import reports as rep
+
+    t = dt.datetime(2026, 3, 1, 10)
+    scored = spark.createDataFrame(
+        [(1, "v1", "a", t, "x", 0.5, "positive"), (2, "v2", "b", t, "y", -0.5, "negative")],
+        "seq long, video_id string, author string, published_at timestamp, text string, score double, "
+        "sentiment_class string")
+    videos = spark.createDataFrame([("v1", "T", "c")], "video_id string, title string, channel_id string")
+    assert [r.video_id for r in rep.video_hourly_trend(scored, ["v2"]).collect()] == ["v2"]
+    assert [r.author for r in rep.commenter_hourly_trend(scored, authors=["a"]).collect()] == ["a"]
+    assert [(r.author, r.title) for r in rep.commenter_detail(scored, videos, ["a"]).collect()] == [("a", "T")]
