@@ -35,8 +35,15 @@ def _comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run(start, times: int = 1) -> None:
+    _run_all([start], times)
+
+
+def _run_all(starters, times: int = 1) -> None:
+    """Start every query together, wait for all, and repeat ``times`` times (restarts)."""
     for _ in range(times):
-        start().awaitTermination()
+        queries = [start() for start in starters]
+        for q in queries:
+            q.awaitTermination()
 
 
 def enrich_comment_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -49,12 +56,17 @@ def enrich_comment_stream(spark: SparkSession, root: str) -> DataFrame:
         "score", "is_positive", "is_negative", "event_time", "tag_key")
 
 
-def _windows(spark: SparkSession, root: str, kind: str, watermark: str | None = None) -> tuple[str, str]:
+def _windows_job(spark: SparkSession, root: str, kind: str, watermark: str | None = None):
     inp = Inputs(spark, root)
     feed, table = scratch_path(spark, f"{kind}-windows-feed"), scratch_path(spark, f"{kind}-windows")
     ckpt = scratch_path(spark, f"{kind}-windows-ckpt")
-    _run(lambda: jobs.stream_windows(_comments(spark, root), inp.lexicon, inp.watch_terms, kind,
-                                     feed, table, ckpt, watermark=watermark), 2)
+    return (lambda: jobs.stream_windows(_comments(spark, root), inp.lexicon, inp.watch_terms, kind,
+                                        feed, table, ckpt, watermark=watermark)), feed, table
+
+
+def _windows(spark: SparkSession, root: str, kind: str, watermark: str | None = None) -> tuple[str, str]:
+    start, feed, table = _windows_job(spark, root, kind, watermark)
+    _run(start, 2)
     return feed, table
 
 
@@ -129,7 +141,7 @@ SERVED_COMMENT_COLUMNS = ["author", "video_id", "published_at", "text", "like_co
                           "is_negative", "tag_key", "created_seq", "updated_seq"]
 
 
-def _serve_comments(spark: SparkSession, root: str) -> str:
+def _comments_job(spark: SparkSession, root: str):
     inp = Inputs(spark, root)
     table, quarantine = scratch_path(spark, "served-comments"), scratch_path(spark, "served-comments-rejects")
     ckpt = scratch_path(spark, "served-comments-ckpt")
@@ -137,6 +149,11 @@ def _serve_comments(spark: SparkSession, root: str) -> str:
     def start():
         changes = jobs.served_comment_changes(enrich_comments(_comments(spark, root), inp.lexicon, inp.watch_terms))
         return jobs.stream_merge(changes, table, ckpt, mg.merge_comments, quarantine, key=mg.COMMENT_KEY)
+    return start, table
+
+
+def _serve_comments(spark: SparkSession, root: str) -> str:
+    start, table = _comments_job(spark, root)
     _run(start, 2)
     return table
 
@@ -146,11 +163,16 @@ def upsert_enriched_comments(spark: SparkSession, root: str) -> DataFrame:
     return KeyedTable(spark, _serve_comments(spark, root)).read().select(*SERVED_COMMENT_COLUMNS)
 
 
-def _serve_videos(spark: SparkSession, root: str) -> str:
+def _videos_job(spark: SparkSession, root: str):
     use_utc(spark)
     table, ckpt = scratch_path(spark, "served-videos"), scratch_path(spark, "served-videos-ckpt")
-    _run(lambda: jobs.stream_merge(conform_videos(read_table_stream(spark, root, "video_captures")),
-                                   table, ckpt, mg.merge_videos, key=["video_id"]), 2)
+    return (lambda: jobs.stream_merge(conform_videos(read_table_stream(spark, root, "video_captures")),
+                                      table, ckpt, mg.merge_videos, key=["video_id"])), table
+
+
+def _serve_videos(spark: SparkSession, root: str) -> str:
+    start, table = _videos_job(spark, root)
+    _run(start, 2)
     return table
 
 
@@ -193,12 +215,18 @@ def upsert_top_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_upsert_serving_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the five serving tables current from their streams; report each table's size."""
-    sizes = []
-    for name, path in [("comments", _serve_comments(spark, root)), ("videos", _serve_videos(spark, root))] + \
-                      [(f"{k}_windows", _windows(spark, root, k)[1]) for k in ("video", "author", "watchlist")]:
-        sizes.append(KeyedTable(spark, path).read().agg(F.count("*").alias("rows"))
-                     .select(F.lit(name).alias("table"), "rows"))
+    """Keep the five serving tables current from their streams, all running together.
+
+    The five queries run concurrently in one session, are restarted once from
+    their checkpoints, and each table's size is reported.
+    """
+    jobs_ = [("comments", *_comments_job(spark, root)), ("videos", *_videos_job(spark, root))]
+    for kind in ("video", "author", "watchlist"):
+        start, _, table = _windows_job(spark, root, kind)
+        jobs_.append((f"{kind}_windows", start, table))
+    _run_all([start for _, start, _ in jobs_], 2)
+    sizes = [KeyedTable(spark, table).read().agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows")
+             for name, _, table in jobs_]
     out = sizes[0]
     for s in sizes[1:]:
         out = out.unionByName(s)
