@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipsense.operators import merge as mg
-from clipsense.operators.captures import COMMENT_KEY, ENGLISH_TRACKS, conform_videos
+from clipsense.operators.captures import ENGLISH_TRACKS, conform_videos
 from clipsense.operators.enrich import enrich_comments
 from clipsense.operators.phrases import ngram_counts, segment_ngrams, tokenize_segments, top_ngrams
 from clipsense.plans.inputs import Inputs, use_utc
