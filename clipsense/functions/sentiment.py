@@ -50,12 +50,18 @@ def sentiment_tokens(text: Column) -> Column:
 
 
 def lexicon_map(rows) -> Column:
-    """Literal map term -> struct(kind, weight) from lexicon rows."""
+    """Literal map term -> struct(kind, weight) from lexicon rows.
+
+    Terms are matched lower-cased; if two terms differ only in case, the one
+    that sorts last wins, so the map is the same on every run.
+    """
+    entries = {}
+    for r in sorted(rows, key=lambda r: (r["term"], r["kind"], r["weight"])):
+        entries[r["term"].lower()] = (r["kind"], float(r["weight"]))
     pairs = []
-    for r in rows:
-        pairs += [F.lit(r["term"].lower()),
-                  F.struct(F.lit(r["kind"]).alias("kind"),
-                           F.lit(repr(float(r["weight"]))).cast(WEIGHT).alias("weight"))]
+    for term, (kind, weight) in sorted(entries.items()):
+        pairs += [F.lit(term),
+                  F.struct(F.lit(kind).alias("kind"), F.lit(repr(weight)).cast(WEIGHT).alias("weight"))]
     if not pairs:
         return F.create_map().cast("map<string,struct<kind:string,weight:decimal(12,6)>>")
     return F.create_map(*pairs)
@@ -116,8 +122,8 @@ def flag_columns(score_dec: Column, threshold: float = DEFAULT_THRESHOLD) -> dic
 def _score_by_join(df: DataFrame, lexicon: DataFrame, text: str, key: str) -> DataFrame:
     """Scoring plan for lexicons too large to inline; ``key`` must be unique."""
     toks = df.select(key, F.posexplode(sentiment_tokens(F.col(text))).alias("_pos", "_tok"))
-    lex = lexicon.select(F.lower("term").alias("_tok"),
-                         F.struct(F.col("kind"), F.col("weight").cast(WEIGHT).alias("weight")).alias("_entry"))
+    entry = F.struct(F.col("kind"), F.col("weight").cast(WEIGHT).alias("weight"))
+    lex = lexicon.groupBy(F.lower("term").alias("_tok")).agg(F.max_by(entry, "term").alias("_entry"))
     hits = (toks.join(lex, "_tok")
             .groupBy(key)
             .agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_entry"))).alias("_hits")))

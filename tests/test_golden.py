@@ -177,3 +177,9 @@ def test_drill_through_filters(spark):
     assert [r.video_id for r in rep.video_hourly_trend(scored, ["v2"]).collect()] == ["v2"]
     assert [r.author for r in rep.commenter_hourly_trend(scored, authors=["a"]).collect()] == ["a"]
     assert [(r.author, r.title) for r in rep.commenter_detail(scored, videos, ["a"]).collect()] == [("a", "T")]
+
+
+def test_lexicon_terms_differing_in_case(spark):
+    lex = spark.createDataFrame([("Good", "polarity", 0.6), ("good", "polarity", 0.6)], LEX_SCHEMA)
+    row = add_sentiment(spark.createDataFrame([(1, "GOOD stuff")], "seq long, text string"), lex).first()
+    assert row.score == 0.6
