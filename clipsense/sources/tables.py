@@ -115,7 +115,10 @@ def balanced(df: DataFrame) -> DataFrame:
     text work after it would run on one core. Large inputs already scan as many
     partitions and pass through unchanged, with no extra shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(slots) if partitions < slots else df
