@@ -183,3 +183,26 @@ def test_lexicon_terms_differing_in_case(spark):
     lex = spark.createDataFrame([("Good", "polarity", 0.6), ("good", "polarity", 0.6)], LEX_SCHEMA)
     row = add_sentiment(spark.createDataFrame([(1, "GOOD stuff")], "seq long, text string"), lex).first()
     assert row.score == 0.6
+
+
+def test_flatten_one_level_drops_deeper_objects(spark):
+    from clipsense.sources.landing import flatten_one_level
+
+    # A made-up API item for the test.
+    df = spark.createDataFrame(
+        [("p", ("v1", ("2024-01-01", ["a", "b"], (120,)), ("3000000000",)))],
+        "path string, item struct<id:string, snippet:struct<publishedAt:string, tags:array<string>, "
+        "thumbnails:struct<width:int>>, statistics:struct<viewCount:string>>")
+    flat = flatten_one_level(df, "item")
+    assert flat.columns == ["path", "id", "snippet_publishedAt", "snippet_tags", "statistics_viewCount"]
+    assert tuple(flat.first()) == ("p", "v1", "2024-01-01", ["a", "b"], "3000000000")
+
+
+def test_frequent_author_threshold(spark):
+    rows = [(1, "u1", "v1", _at(10), 0.8, 1, 0), (2, "u1", "v1", _at(10, 5), 0.6, 1, 0),
+            (3, "u2", "v1", _at(10, 7), 0.9, 1, 0)]
+    df = stamp_event_time(spark.createDataFrame(
+        rows, "seq long, author string, video_id string, published_at timestamp, score double, "
+              "is_positive int, is_negative int"))
+    assert [r.author for r in win.author_windows(df, more_than=1).collect()] == ["u1"]
+    assert sorted(r.author for r in win.author_windows(df).collect()) == ["u1", "u2"]
