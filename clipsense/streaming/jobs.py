@@ -65,7 +65,7 @@ WINDOW_JOBS = {
 
 def stream_windows(comments: DataFrame, lexicon: DataFrame, watch_terms: DataFrame, kind: str,
                    feed: str, table: str, checkpoint: str, watermark: str | None = None,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, output_mode: str = "update") -> StreamingQuery:
     """Maintain hourly window aggregates from a comment stream.
 
     Each comment (equal video, author, publish time and text) counts once, at
@@ -74,7 +74,9 @@ def stream_windows(comments: DataFrame, lexicon: DataFrame, watch_terms: DataFra
     and merges them into the keyed table at ``table``, where a later revision
     replaces the earlier one. Without a watermark no row is ever late and state
     is kept for every window; with one, older windows are finalised and their
-    state dropped, and comments arriving after it are ignored.
+    state dropped, and comments arriving after it are ignored. ``output_mode``
+    ``complete`` re-emits every window each micro-batch (and ignores the
+    watermark); the served table ends the same.
     """
     aggregate, key, values = WINDOW_JOBS[kind]
     rows = comments
@@ -91,7 +93,7 @@ def stream_windows(comments: DataFrame, lexicon: DataFrame, watch_terms: DataFra
         served.merge(batch_id, revised, lambda ch, cur: mg.merge_windows(ch, key, values, "revision", cur))
         revised.unpersist()
 
-    w = windows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    w = windows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(w, available_now).start()
 
 

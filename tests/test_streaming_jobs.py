@@ -169,3 +169,17 @@ def test_convert_to_parquet_replaces_target(spark):
     got = sorted((r.text, r.start, r.duration, r.video_id) for r in out.collect())
     assert got == [("one", 0.0, 1.5, "v"), ("three", 3.5, None, "w"), ("two", 1.5, 2.0, "v")]
     assert dict(out.dtypes)["start"] == "double"
+
+
+def test_complete_mode_gives_the_same_table(spark):
+    base = tempfile.mkdtemp(prefix="complete-test-")
+    comments = spark.read.parquet(f"{data_dir('odd')}/comment_captures.parquet")
+    parts = comments.withColumn("part", F.col("seq") % 2)
+    for p in range(2):
+        parts.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{base}/src/p{p}")
+    stream = spark.readStream.schema(COMMENTS).option("maxFilesPerTrigger", 1).parquet(f"{base}/src/*")
+    jobs.stream_windows(stream, _lexicon(spark), _watch(spark), "author", f"{base}/feed", f"{base}/table",
+                        f"{base}/ckpt", output_mode="complete").awaitTermination()
+    expected = win.author_windows(comment_sentiment(current_comments(comments), _lexicon(spark)))
+    got = KeyedTable(spark, f"{base}/table").read().select(*expected.columns)
+    assert rows_of(got.collect()) == rows_of(expected.collect())
