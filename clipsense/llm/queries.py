@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipsense.llm import credentials, labelled, mixing, packing, quality, simhash
+from clipsense.llm import (credentials, fertility, labelled, licenses, mixing, near_vectors, packing, quality, simhash,
+                           token_counts, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +53,33 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
               for kind in credentials.STRONG]
     return found.select("doc_id", *counts, F.sha2(credentials.spans_text(strong), 256).alias("base_sha256"),
                         credentials.spans_text(F.col("spans")).alias("spans"))
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return near_vectors.near_duplicate_vectors(table(spark, root, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Word and token counts of every document."""
+    return token_counts.count_tokens(table(spark, root, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document, with their family."""
+    docs = table(spark, root, "documents")
+    return licenses.find_licenses(docs, licenses.fit_licenses(docs))
+
+
+def fertility_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Base counts and the verdict of the quality rules for every document."""
+    return fertility.quality_rules(table(spark, root, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    docs = table(spark, root, "documents")
+    model = toxicity.fit_toxicity(docs, table(spark, root, "labels"))
+    scored = docs.select("doc_id", labelled.held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
