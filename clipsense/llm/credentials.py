@@ -129,7 +129,8 @@ def mask_secrets(docs: DataFrame, scope: int = 300, mask: str = "[secret]") -> D
     masked = F.aggregate(F.col("found_secrets.spans"), start, step,
                          lambda x: F.concat(x["text"], F.col("text").substr(x["at"] + 1, F.length("text"))))
     match = (F.xxhash64("doc_id", "text") == F.col("found_digest")) & (F.length("text") == F.col("found_length"))
-    new = F.when(F.col("found_secrets").isNotNull(), masked).otherwise(F.col("text"))
-    columns = {"text": new} | ({"n_chars": F.when(F.col("found_secrets").isNotNull(), F.length(new).cast("long"))
-                                .otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {})
-    return docs.join(found, match, "left").select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
+    joined = docs.join(found, match, "left").withColumn("found_secrets", F.when(F.col("found_secrets").isNotNull(), masked))
+    columns = {"text": F.coalesce("found_secrets", "text")}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.coalesce(F.length("found_secrets").cast("long"), "n_chars")
+    return joined.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])

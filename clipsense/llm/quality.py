@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,22 +15,21 @@ from pyspark.sql import functions as F
 from clipsense.llm.labelled import labelled_sample, sigmoid
 from clipsense.llm.texts import WordTable, each_text
 
-RUN = re.compile(r"(.)\1+", re.S)
 #: Stands for a word that equals the one before it.
 AGAIN = "<again>"
-LETTERS = str.maketrans({**{chr(c): "x" for c in range(97, 123)}, **{chr(c): "X" for c in range(65, 91)},
-                         **{chr(c): "0" for c in range(48, 58)}})
+MARKS = ".,;:!?\"'()[]{}<>|*#$%&/\\+=_~^-"
 
 
 def word_forms(word: str) -> tuple[str, str]:
-    """A word in lower case without outer punctuation, and its shape.
+    """A word in lower case without outer marks, and its shape.
 
-    The shape maps letters to x or X and digits to 0 and shortens repeats, so
-    unseen words still have a form that the model knows: ``Best!!`` is ``Xx!``.
+    The shape is the case of the letters and the marks behind them, so unseen
+    words still have a form that the model knows: ``Best!!`` is ``Xx!!``.
     """
-    shape = word.translate(LETTERS) if word.isascii() else "".join(
-        "X" if c.isupper() else "x" if c.isalpha() else "0" if c.isdigit() else c for c in word)
-    return word.strip(".,;:!?\"'()[]").lower(), "/" + RUN.sub(r"\1", shape)[:12]
+    head = word.rstrip(MARKS)
+    core = head.lstrip(MARKS)
+    case = "x" if core.islower() else "X" if core.isupper() and len(core) > 1 else "Xx" if core.isalpha() else "0"
+    return core.lower(), "/" + case * bool(core) + word[len(head):][:3]
 
 
 @dataclass
@@ -73,7 +71,7 @@ def with_one(rows: np.ndarray) -> np.ndarray:
 
 
 def word_vectors(texts: list[str], size: int, least: int, words: int, seed: int) -> tuple[dict[str, int], np.ndarray]:
-    """Random indexing: each form's vector sums the sparse random vectors of the forms beside it.
+    """Random indexing: each form's vector sums the sparse random vectors of the shapes beside it.
 
     Forms seen in fewer than ``least`` texts share number 0. A form's own random
     vector counts as much as its neighbours do together, so that forms with like
@@ -87,16 +85,15 @@ def word_vectors(texts: list[str], size: int, least: int, words: int, seed: int)
     signs = np.zeros((len(forms), size))
     for row in signs:
         row[rng.choice(size, 8, replace=False)] = rng.choice([-1, 1], 8)
-    sums = np.zeros_like(signs)
+    beside = Counter()
     for doc in split:
-        if not doc:
-            continue
-        ids = np.array([[forms.get(a, 0), forms.get(b, 0)] for a, b in doc])
-        for own in ids.T:
-            np.add.at(sums, own[1:], signs[ids[:-1, 1]])
-            np.add.at(sums, own[:-1], signs[ids[1:, 1]])
-        same = [forms[AGAIN]] * sum(a == b for a, b in zip(doc, doc[1:]))
-        np.add.at(sums, same, signs[forms[AGAIN]])
+        ids = [(forms.get(a, 0), forms.get(b, 0)) for a, b in doc]
+        beside.update((own, shape) for (one, two), (_, shape) in zip(ids[1:], ids) for own in (one, two))
+        beside.update((own, shape) for (one, two), (_, shape) in zip(ids, ids[1:]) for own in (one, two))
+    sums = np.zeros_like(signs)
+    if beside:
+        pairs, times = np.array(list(beside)), np.array(list(beside.values()))
+        np.add.at(sums, pairs[:, 0], signs[pairs[:, 1]] * times[:, None])
     return forms, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9) + signs / 8 ** 0.5
 
 

@@ -26,23 +26,23 @@ class WordTable:
     dropped. Words still in use move to the newer generation when met again.
     """
 
-    def __init__(self, make: Callable[[list[bytes]], list], size: int = 150_000):
+    def __init__(self, make: Callable[[list[bytes]], list], size: int = 250_000):
         self.make, self.size = make, size
         self.new: dict[bytes, object] = {}
         self.old: dict[bytes, object] = {}
 
     def __call__(self, words: list[bytes]) -> list:
-        new = self.new
-        found = list(map(new.get, words))
-        if None in found:
-            missing = list({w for w, v in zip(words, found) if v is None})
+        distinct = set(words)
+        missing = distinct.difference(self.new)
+        if missing:
             old = self.old
             unknown = [w for w in missing if w not in old]
             fresh = dict(zip(unknown, self.make(unknown)))
-            fresh.update((w, old[w]) for w in missing if w in old)
-            found = [fresh[w] if v is None else v for w, v in zip(words, found)]
-            if len(new) + len(fresh) > self.size:
-                self.old, self.new = new, fresh
+            if len(fresh) < len(missing):
+                fresh.update((w, old[w]) for w in missing if w in old)
+            if len(self.new) + len(fresh) > self.size:
+                fresh.update((w, self.new[w]) for w in distinct - missing)
+                self.old, self.new = self.new, fresh
             else:
-                new.update(fresh)
-        return found
+                self.new.update(fresh)
+        return list(map(self.new.get, words))
