@@ -1,35 +1,17 @@
-"""Bounded lookup tables (lexicon, watch list, stop words).
+"""Word lists (lexicon, watch list, stop words) as values for expressions.
 
-Small word lists are inlined into expressions as literals, which keeps scoring
-a narrow, shuffle-free projection. They are read with a hard row bound: a list
-larger than the bound is never pulled to the driver; callers then switch to a
-join-based plan instead.
+These lists are written by people and fit in memory, so they are inlined as
+literals, which keeps scoring and tagging narrow projections without a shuffle.
+Nothing depends on how many words a list has.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Largest word list inlined as a literal expression.
-MAX_INLINE_TERMS = 5000
 
-
-class TooLarge(Exception):
-    """The lookup table has more rows than may be inlined."""
-
-
-def bounded_rows(df: DataFrame, limit: int = MAX_INLINE_TERMS) -> list:
-    """Rows of a small table, or ``TooLarge`` when it exceeds ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TooLarge(f"lookup table has more than {limit} rows")
-    return rows
-
-
-def word_list(df: DataFrame, column: str, lower: bool = True,
-              limit: int = MAX_INLINE_TERMS) -> list[str]:
+def word_list(df: DataFrame, column: str, lower: bool = True) -> list[str]:
     """Distinct non-null values of one column, optionally lower-cased, sorted."""
-    values = {r[0] for r in bounded_rows(df.select(column).where(df[column].isNotNull()), limit)}
-    if lower:
-        values = {v.lower() for v in values}
-    return sorted(values)
+    value = F.lower(column) if lower else F.col(column)
+    return sorted(r[0] for r in df.select(value).where(value.isNotNull()).distinct().collect())

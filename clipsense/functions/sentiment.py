@@ -14,10 +14,10 @@ Rule, per comment:
 Arithmetic is decimal, so a mean of 0.1, 0.2 and 0.3 is exactly 0.2 and a score
 of exactly the threshold is neutral.
 
-Small lexicons are inlined as a literal map and scoring is a single narrow
-projection. A lexicon above the inline bound is joined instead: tokens are
-exploded with their positions, joined to the lexicon (Spark decides at run
-time whether that side is small enough to broadcast) and regrouped per row.
+By default the lexicon is inlined as a literal map and scoring is a single
+narrow projection. Callers with a very large lexicon ask for a join instead:
+the tokens of distinct texts are exploded with their positions, joined to the
+lexicon and regrouped per text. Both give the same scores.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipsense.functions.lookup import TooLarge, bounded_rows
-
 TOKEN = r"[\p{L}\p{N}']+"
 # Separators between tokens: maximal runs of the complement class. Splitting on
 # them and dropping empty pieces gives exactly the maximal token runs, and is
@@ -119,29 +117,32 @@ def flag_columns(score_dec: Column, threshold: float = DEFAULT_THRESHOLD) -> dic
     }
 
 
-def _score_by_join(df: DataFrame, lexicon: DataFrame, text: str, key: str) -> DataFrame:
-    """Scoring plan for lexicons too large to inline; ``key`` must be unique."""
-    toks = df.select(key, F.posexplode(sentiment_tokens(F.col(text))).alias("_pos", "_tok"))
+def _score_by_join(df: DataFrame, lexicon: DataFrame, text: str) -> DataFrame:
+    """Scores through a join with the lexicon, for each distinct text once."""
+    texts = df.select(F.col(text).alias("_text")).where(F.col(text).isNotNull()).distinct()
+    toks = texts.select("_text", F.posexplode(sentiment_tokens(F.col("_text"))).alias("_pos", "_tok"))
     entry = F.struct(F.col("kind"), F.col("weight").cast(WEIGHT).alias("weight"))
-    lex = lexicon.groupBy(F.lower("term").alias("_tok")).agg(F.max_by(entry, "term").alias("_entry"))
-    hits = (toks.join(lex, "_tok")
-            .groupBy(key)
+    lex = lexicon.groupBy(F.lower("term").alias("_tok")).agg(
+        F.max_by(entry, F.struct("term", "kind", "weight")).alias("_entry"))
+    hits = (toks.join(lex, "_tok").groupBy("_text")
             .agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_entry"))).alias("_hits")))
-    joined = df.join(hits, key, "left")
-    n = F.size(sentiment_tokens(F.col(text)))
-    lexed = F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                        lambda i: F.when(F.col("_hits").isNotNull(), F.try_element_at(F.col("_hits"), i)))
-    return joined.withColumn("_score", F.when(n > 0, score_lexed(lexed)).otherwise(F.lit(0).cast(SCORE))) \
-                 .drop("_hits")
-
-
-def add_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text", key: str = "seq",
-                  threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Append score, is_positive, is_negative and sentiment_class columns."""
-    try:
-        lexmap = lexicon_map(bounded_rows(lexicon.select("term", "kind", "weight")))
+    positions = F.sequence(F.lit(0), F.size(sentiment_tokens(F.col("_text"))) - 1)
+    scores = hits.select("_text", score_lexed(F.transform(positions, lambda i: F.try_element_at("_hits", i))).alias("_score"))
+    return (df.join(scores, F.col(text) == F.col("_text"), "left").drop("_text")
+            .withColumn("_score", F.coalesce("_score", F.lit(0).cast(SCORE))))
+
+
+def add_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text",
+                  threshold: float = DEFAULT_THRESHOLD, inline: bool = True) -> DataFrame:
+    """Append score, is_positive, is_negative and sentiment_class columns.
+
+    ``inline`` chooses the plan, not the result: true for lexicons written by
+    people, false for one too large to carry in every task.
+    """
+    if inline:
+        lexmap = lexicon_map(lexicon.select("term", "kind", "weight").collect())
         scored = df.withColumn("_score", score_text(F.col(text), lexmap))
-    except TooLarge:
-        scored = _score_by_join(df, lexicon, text, key)
+    else:
+        scored = _score_by_join(df, lexicon, text)
     flags = flag_columns(F.col("_score"), threshold)
     return scored.select("*", *[c.alias(n) for n, c in flags.items()]).drop("_score")

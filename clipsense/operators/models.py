@@ -25,10 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LABEL_OFFSET = 1
 
 
-def text_features(df: DataFrame, lexicon: DataFrame, text: str = "text", key: str = "seq") -> DataFrame:
+def text_features(df: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """Features computed from the text alone: lexicon score and flags, plus word counts."""
-    scored = add_sentiment(df.withColumn("_text", F.coalesce(F.col(text), F.lit(""))), lexicon, text="_text",
-                           key=key)
+    scored = add_sentiment(df.withColumn("_text", F.coalesce(F.col(text), F.lit(""))), lexicon, text="_text")
     return scored.withColumn("lex_score", F.col("score")).withColumn(
         "lex_pos", F.col("is_positive").cast("double")).withColumn("lex_neg", F.col("is_negative").cast("double"))
 

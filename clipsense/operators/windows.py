@@ -25,6 +25,17 @@ def mean_score(col: str = "score") -> Column:
     return (F.sum(F.col(col).cast(SCORE)) / F.count("*")).cast("double")
 
 
+def _strong_aggregates(threshold: float) -> list[Column]:
+    """Count and mean score of the strong comments of a group.
+
+    The test of the score is part of the aggregate. As a filter it would be
+    moved below the de-duplication of comments, which would score every copy.
+    """
+    strong = F.when(F.abs("score") > F.lit(threshold), F.col("score").cast(SCORE))
+    mean = F.sum(strong) / F.nullif(F.count(strong), F.lit(0))
+    return [F.count(strong).alias("num_comments"), mean.cast("double").alias("avg_sentiment")]
+
+
 def _with_bounds(df: DataFrame, *keys: str) -> list[Column]:
     return [*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
 
@@ -42,11 +53,9 @@ def video_windows(enriched: DataFrame, size: str = HOUR) -> DataFrame:
 def author_windows(enriched: DataFrame, size: str = HOUR, threshold: float = DEFAULT_THRESHOLD,
                    more_than: int = 0) -> DataFrame:
     """Count and mean score of strong comments per author, video and window."""
-    strong = enriched.where(F.col("event_time").isNotNull() & (F.abs("score") > F.lit(threshold)))
-    return (strong.groupBy("author", "video_id", _window(size))
-            .agg(F.count("*").alias("num_comments"), mean_score().alias("avg_sentiment"))
-            .where(F.col("num_comments") > more_than)
-            .select(*_with_bounds(strong, "author", "video_id"), "num_comments", "avg_sentiment"))
+    return (enriched.where(F.col("event_time").isNotNull()).groupBy("author", "video_id", _window(size))
+            .agg(*_strong_aggregates(threshold)).where(F.col("num_comments") > more_than)
+            .select(*_with_bounds(enriched, "author", "video_id"), "num_comments", "avg_sentiment"))
 
 
 def watchlist_windows(enriched: DataFrame, size: str = HOUR, threshold: float = DEFAULT_THRESHOLD,
@@ -57,11 +66,11 @@ def watchlist_windows(enriched: DataFrame, size: str = HOUR, threshold: float =
     counts once for each distinct tag it carries.
     """
     rows = enriched.where(F.col("event_time").isNotNull() & F.col("tag_key").isNotNull()
-                          & (F.col("tag_key") != NO_TAGS) & (F.abs("score") > F.lit(threshold)))
+                          & (F.col("tag_key") != NO_TAGS))
     key = "tag_key"
     if per_tag:
         rows = rows.withColumn("tag", F.explode(F.array_distinct("tags")))
         key = "tag"
     return (rows.groupBy(key, "video_id", _window(size))
-            .agg(F.count("*").alias("num_comments"), mean_score().alias("avg_sentiment"))
+            .agg(*_strong_aggregates(threshold)).where("num_comments > 0")
             .select(*_with_bounds(rows, key, "video_id"), "num_comments", "avg_sentiment"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipsense.functions.lookup import word_list
 from clipsense.operators.captures import current_comments
 from clipsense.operators.enrich import comment_sentiment, enrich_comments
-from clipsense.sources.tables import balanced, read_table
+from clipsense.sources.tables import read_table, spread
 
 # Tables whose rows carry text processed row by row.
 TEXT_TABLES = {"comment_captures", "transcript_captures", "feed_messages", "landing_files", "video_captures"}
@@ -29,7 +29,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.root, name)
-        return balanced(df) if name in TEXT_TABLES else df
+        return spread(df) if name in TEXT_TABLES else df
 
     @property
     def comments(self) -> DataFrame:

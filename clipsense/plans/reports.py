@@ -117,7 +117,7 @@ def rating_agreement(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     rated = inp.table("comment_ratings").select("seq", "label").join(
         inp.comments.select("seq", "text"), "seq")
-    scored = add_sentiment(rated, inp.lexicon, key="seq")
+    scored = add_sentiment(rated, inp.lexicon)
     return rep.rating_agreement(scored).select("label", "sentiment_class", "n", "share")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipsense.sources.landing import RECORDS, TYPED
+from clipsense.sources.landing import RECORDS, TYPED, is_json
 
 # Timestamps in messages: ISO-8601 with microseconds and the zone offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -49,7 +49,7 @@ def publish_to_feed(df: DataFrame, topic: str) -> DataFrame:
 
 def is_json_object(value: Column) -> Column:
     """True when the text is a JSON object (not null, an array, a scalar or broken)."""
-    return F.json_object_keys(value).isNotNull()
+    return F.json_object_keys(value).isNotNull() & is_json(value)
 
 
 def decode_messages(feed: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:

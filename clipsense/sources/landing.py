@@ -35,6 +35,18 @@ VIDEO_RECORD = T.StructType([
 RECORDS = {"comments": COMMENT_RECORD, "transcripts": SEGMENT_RECORD, "videos": VIDEO_RECORD}
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value other than null.
+
+    Spark's parser stops at the end of the first value. Inside a larger object
+    a value followed by anything else breaks that object, so its last field is
+    missing. Single quotes and raw control characters aren't JSON either.
+    """
+    whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "v string, end int",
+                        {"allowSingleQuotes": "false"})
+    return F.coalesce((whole["end"] == 1) & whole["v"].isNotNull(), F.lit(False))
+
+
 def iso_time(c: Column) -> Column:
     """ISO-8601 text (e.g. ``2026-03-01T10:00:00Z``) to a timestamp; null if unparsable."""
     return c.try_cast("timestamp")
@@ -87,11 +99,14 @@ def files_in(files: DataFrame, folder: str, prefix: str = "", suffix: str = ".js
 def parse_record_files(files: DataFrame, record: T.StructType) -> tuple[DataFrame, DataFrame]:
     """(one row per record with ``path`` and struct ``r``, rejected files).
 
-    An array gives a row per element, an object one row, ``[]`` no row.
+    An array gives a row per object in it, an object one row, ``[]`` no row.
     Fields that do not fit their type (a quoted number for an integer) are
     null; missing fields are null; undeclared fields are dropped.
     """
-    parsed = files.withColumn("_recs", F.from_json("content", T.ArrayType(record)))
+    one_by_one = F.transform(F.filter(F.from_json("content", T.ArrayType(S)),
+                                      lambda e: F.json_object_keys(e).isNotNull()), lambda e: F.from_json(e, record))
+    parsed = files.withColumn("_recs", F.when(is_json(F.col("content")), F.coalesce(
+        F.from_json("content", T.ArrayType(record)), one_by_one)))
     rows = parsed.where(F.col("_recs").isNotNull()).select("path", F.explode("_recs").alias("r"))
     rejects = parsed.where(F.col("_recs").isNull()).select(
         "path", "modified_at", "content", F.lit("unreadable JSON").alias("reason"))
@@ -125,6 +140,11 @@ def flatten_one_level(df: DataFrame, column: str) -> DataFrame:
     return df.select(*[c for c in df.columns if c != column], *cols)
 
 
+def parsed_page(schema: T.StructType) -> Column:
+    """A stored page's content, or null where it isn't valid JSON."""
+    return F.when(is_json(F.col("content")), F.from_json("content", schema))
+
+
 VIDEO_PAGE = T.StructType([
     T.StructField("nextPageToken", S),
     T.StructField("items", T.ArrayType(T.StructType([
@@ -146,7 +166,7 @@ VIDEO_PAGE = T.StructType([
 
 def unnest_video_pages(files: DataFrame, folder: str = "landing/api", prefix: str = "videos_page_") -> DataFrame:
     """Items of every stored video page, flattened one level (all pages kept)."""
-    pages = files_in(files, folder, prefix).select("path", F.from_json("content", VIDEO_PAGE).alias("page"))
+    pages = files_in(files, folder, prefix).select("path", parsed_page(VIDEO_PAGE).alias("page"))
     items = pages.where(F.col("page").isNotNull()).select("path", F.explode("page.items").alias("item"))
     flat = flatten_one_level(items, "item")
     return flat.select(
@@ -176,7 +196,7 @@ COMMENT_PAGE = T.StructType([
 
 def extract_page_comments(files: DataFrame, folder: str = "landing/api", prefix: str = "comments_") -> DataFrame:
     """One row per top-level comment of every stored comment-thread page."""
-    pages = files_in(files, folder, prefix).select("path", F.from_json("content", COMMENT_PAGE).alias("page"))
+    pages = files_in(files, folder, prefix).select("path", parsed_page(COMMENT_PAGE).alias("page"))
     items = pages.where(F.col("page").isNotNull()).select(
         "path", "page.video_id", iso_time(F.col("page.captured_at")).alias("captured_at"),
         F.explode("page.items").alias("item"))
@@ -201,7 +221,7 @@ def transcript_page_captures(files: DataFrame, folder: str = "landing/api", pref
     The result has the layout of the transcript capture table, so the English
     track choice and segment extraction apply to it unchanged.
     """
-    pages = files_in(files, folder, prefix).select("path", F.from_json("content", TRANSCRIPT_PAGE).alias("p"))
+    pages = files_in(files, folder, prefix).select("path", parsed_page(TRANSCRIPT_PAGE).alias("p"))
     return pages.where(F.col("p").isNotNull() & F.col("p.segments").isNotNull()).select(
         F.xxhash64("path").alias("capture_id"), "p.video_id", iso_time(F.col("p.captured_at")).alias("captured_at"),
         "p.lang", "p.segments")

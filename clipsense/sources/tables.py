@@ -108,17 +108,16 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer partitions than that.
+SPREAD_SCANS = "clipsense.spreadScans"
 
-    A small table stored as one row group scans as one task, and the per-row
-    text work after it would run on one core. Large inputs already scan as many
-    partitions and pass through unchanged, with no extra shuffle.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows out over all task slots, if the session asks for it.
+
+    A table stored as one row group scans as one task, and the per-row text work
+    after it would run on one core. Sessions over such small files set
+    ``clipsense.spreadScans`` to true. Tables of many files need no extra shuffle.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+    if df.sparkSession.conf.get(SPREAD_SCANS, "false") != "true":
         return df
-    return df.repartition(slots) if partitions < slots else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

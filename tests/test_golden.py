@@ -45,16 +45,15 @@ def test_sentiment_golden(spark, lexicon):
         assert got[i] == (pytest.approx(score), cls), SCORES[i]
 
 
-def test_sentiment_join_plan_matches_inline(spark, lexicon, monkeypatch):
-    import clipsense.functions.lookup as lookup
-
-    df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(SCORES)], "seq long, text string")
-    inline = {r.seq: r.score for r in add_sentiment(df, lexicon).collect()}
-    monkeypatch.setattr(lookup, "MAX_INLINE_TERMS", 3)
-    monkeypatch.setattr("clipsense.functions.sentiment.bounded_rows",
-                        lambda d: lookup.bounded_rows(d, 3))
-    joined = {r.seq: r.score for r in add_sentiment(df, lexicon).collect()}
-    assert joined == inline
+def test_sentiment_join_plan_matches_inline(spark, lexicon):
+    # A lexicon of thousands of terms, and comments that occur twice.
+    more = spark.range(5001).selectExpr("concat('term', id) AS term", "'polarity' AS kind", "0.5D AS weight")
+    rows = [(i % len(SCORES), t) for i, (t, _, _) in enumerate(SCORES * 2)] + [(99, "term7 term5000"), (99, "term7 term5000")]
+    df = spark.createDataFrame(rows, "seq long, text string")
+    inline = sorted((r.seq, r.score) for r in add_sentiment(df, lexicon).where("seq < 99").collect())
+    large = lexicon.unionByName(more)
+    joined = sorted((r.seq, r.score) for r in add_sentiment(df, large, inline=False).collect())
+    assert joined == inline + [(99, 0.5)] * 2
 
 
 def test_mean_is_exact_decimal(spark):

@@ -219,3 +219,26 @@ def test_preview_stream_memory_sink(spark):
     q.processAllAvailable()
     q.stop()
     assert spark.table("watch_preview").count() == len(pd.read_parquet(f"{data_dir('sf0.001')}/watch_terms.parquet"))
+
+
+# Deliberately broken text, made up for this test.
+NOT_JSON = ['{"textDisplay":"x"} trailing', '{"textDisplay":"x"}}', '{"textDisplay":"x"}{"textDisplay":"y"}', "{'textDisplay':'x'}",
+            '{"textDisplay":"a\tb"}', '{"textDisplay":"x"', "", None, "null", '[{"textDisplay":"x"}] junk']
+
+
+def test_only_whole_json_is_read(spark):
+    from clipsense.sources.feed import decode_messages
+    from clipsense.sources.landing import land_records
+
+    good = ['{"textDisplay":"x"}', ' {"textDisplay":"it\'s {}", "more":[1,{"a":null}]}\n', '{}']
+    rows = [("comments", 0, i, v) for i, v in enumerate(good + NOT_JSON + ["[1]", "5"])]
+    feed = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset long, value string")
+    typed, rejects = decode_messages(feed, "comments")
+    assert sorted(r.msg_offset for r in typed.collect()) == [0, 1, 2]
+    assert rejects.count() == len(NOT_JSON) + 2
+    contents = good + ['[{"textDisplay":"a"},1,{"textDisplay":"b"}]', "[]"] + [v for v in NOT_JSON if v is not None]
+    files = spark.createDataFrame([(f"landing/comments/{i}.json", v) for i, v in enumerate(contents)], "path string, content string")
+    records, bad = land_records(files.selectExpr("path", "timestamp'2026-03-01' AS modified_at", "content"), "comments")
+    assert sorted((r.path[17:-5], r.text) for r in records.collect() if r.text) == [
+        ("0", "x"), ("1", "it's {}"), ("3", "a"), ("3", "b")]
+    assert bad.count() == len(NOT_JSON) - 1
