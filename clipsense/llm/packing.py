@@ -17,6 +17,8 @@ from clipsense.llm.lineage import saved
 from clipsense.llm.texts import WordTable, each_text
 
 PIECES = "array<struct<length:int,ids_crc32:bigint>>"
+#: Ends the last token of a word in vocabularies that mark it.
+WORD_END = "</w>"
 #: A word of letters with punctuation behind it, which the tokenizer treats apart.
 LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([.,:;!?#$%&*|]+)")
 
@@ -32,11 +34,29 @@ def word_encoder(tokenizer_path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_file(tokenizer_path).encode_batch
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def one_by_one(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def ids(words: list[bytes]) -> list[bytes]:
         texts = [w.decode("utf-8", "replace") for w in words]
-        return [np.array(e.ids, "<u4").tobytes() for e in encode(texts, add_special_tokens=False)]
+        # Words of letters alone are encoded many at a time and cut where a token ends a word.
+        plain = [t for t in texts if t.isalpha()]
+        known = {t: None for t in texts}
+        for at in range(0, len(plain), 500):
+            some = plain[at:at + 500]
+            found = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            cuts = (4 * np.flatnonzero(ends_word[found]) + 4).tolist()
+            if len(cuts) == len(some):
+                raw = found.tobytes()
+                known.update(zip(some, (raw[a:b] for a, b in zip([0, *cuts], cuts))))
+        rest = [t for t, found in known.items() if found is None]
+        known.update(zip(rest, one_by_one(rest)))
+        return [known[t] for t in texts]
 
     parts = WordTable(ids)
 
