@@ -49,8 +49,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts by format, a digest of those spans, and all spans."""
     found = credentials.find_secrets(table(spark, root, "documents"))
     strong = F.filter("spans", lambda s: s["place"] < len(credentials.STRONG))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in credentials.STRONG]
+    counts = [F.size(F.array_remove(F.col("spans.kind"), kind)) for kind in credentials.STRONG]
+    counts = [(F.size("spans") - left).cast("long").alias(f"n_{kind}") for kind, left in zip(credentials.STRONG, counts)]
     return found.select("doc_id", *counts, F.sha2(credentials.spans_text(strong), 256).alias("base_sha256"),
                         credentials.spans_text(F.col("spans")).alias("spans"))
 
