@@ -22,21 +22,27 @@ def keyed_merge(changes: DataFrame, key: list[str], first: list[str], last: list
     """Merge ``changes`` (one row per arrival, ordered by ``seq``) into ``current``.
 
     ``current`` has the output layout: key, first, last, created_seq, updated_seq.
+    If ``changes`` tell when they are merged (``merged_at``), rows also record
+    when they were created and last updated (``created_at``, ``updated_at``).
     """
-    def state(df: DataFrame, created: str, updated: str) -> DataFrame:
+    timed = "merged_at" in changes.columns
+
+    def state(df: DataFrame, created: str, updated: str, made: str, changed: str) -> DataFrame:
+        times = [F.col(made).alias("created_at"), F.col(changed).alias("updated_at")] if timed else []
         return df.select(*key, F.struct(*first).alias("_first"), F.struct(*last).alias("_last"),
-                         F.col(created).alias("created_seq"), F.col(updated).alias("updated_seq"))
+                         F.col(created).alias("created_seq"), F.col(updated).alias("updated_seq"), *times)
 
-    rows = state(changes, seq, seq)
+    rows = state(changes, seq, seq, "merged_at", "merged_at")
     if current is not None:
-        rows = state(current, "created_seq", "updated_seq").unionByName(rows)
+        rows = state(current, "created_seq", "updated_seq", "created_at", "updated_at").unionByName(rows)
+    times = [F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at")] if timed else []
     merged = rows.groupBy(*key).agg(
         F.min_by("_first", "created_seq").alias("_first"),
         F.max_by("_last", "updated_seq").alias("_last"),
         F.min("created_seq").alias("created_seq"),
-        F.max("updated_seq").alias("updated_seq"))
+        F.max("updated_seq").alias("updated_seq"), *times)
     return merged.select(*key, *[f"_first.{c}" for c in first], *[f"_last.{c}" for c in last],
-                         "created_seq", "updated_seq")
+                         "created_seq", "updated_seq", *(["created_at", "updated_at"] if timed else []))
 
 
 def replace_groups(current: DataFrame, changes: DataFrame, group: list[str]) -> DataFrame:
@@ -84,5 +90,5 @@ def merge_segments(arrivals: DataFrame, current: DataFrame | None = None) -> Dat
 def merge_windows(changes: DataFrame, key: list[str], values: list[str], order: str,
                   current: DataFrame | None = None) -> DataFrame:
     """Window tables: a later revision of a key replaces its values."""
-    rest = [c for c in changes.columns if c not in key and c not in values and c != order]
+    rest = [c for c in changes.columns if c not in [*key, *values, order, "merged_at"]]
     return keyed_merge(changes, key, rest, values, order, current)

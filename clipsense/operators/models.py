@@ -5,21 +5,15 @@ Both are Spark ML pipelines, trained and applied as distributed jobs.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark import cloudpickle
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipsense.functions.sentiment import TOKEN, add_sentiment
-
-# Task code of this module is shipped with each job, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from clipsense.session import shared_dir
 
 # Labels -1, 0, 1 are stored as class indices 0, 1, 2.
 LABEL_OFFSET = 1
@@ -57,7 +51,7 @@ def train_sentiment_model(comments: DataFrame, ratings: DataFrame, lexicon: Data
     """
     rated = ratings.select("seq", (F.col("label") + LABEL_OFFSET).cast("double").alias("label_index")) \
                    .join(comments.select("seq", "text"), "seq")
-    feats = text_features(rated, lexicon)
+    feats = text_features(rated, lexicon).persist()
     held = holdout_mask(F.col("seq"), holdout)
     model = sentiment_pipeline().fit(feats.where(~held))
     scored = model.transform(feats.where(held))
@@ -72,44 +66,20 @@ def predict_sentiment(model: PipelineModel, comments: DataFrame, lexicon: DataFr
     return out.select("seq", (F.col("prediction") - LABEL_OFFSET).cast("int").alias("predicted"))
 
 
-def term_count_vectors(tokens: DataFrame, vocab_size: int = 1 << 18, min_df: int = 2) -> tuple[list[str], DataFrame]:
-    """Per video, a sparse vector of term counts over a bounded vocabulary.
+def topic_model(tokens: DataFrame, k: int = 5, seed: int = 11, max_iter: int = 30,
+                features: int = 1 << 16) -> tuple[LDAModel, DataFrame]:
+    """Fit LDA topics on each video's transcript and give every video its topic weights.
 
-    Counts are aggregated per (video, term) across the cluster; the vocabulary
-    is the ``vocab_size`` terms found in the most videos (at least ``min_df``),
-    chosen with a global top-k. Each video row then holds at most one entry per
-    vocabulary term, however long its transcript.
-    """
-    counts = (tokens.select("video_id", F.explode("tokens").alias("term"))
-              .groupBy("video_id", "term").agg(F.count("*").alias("n")))
-    df_ = counts.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") >= min_df)
-    vocab = df_.orderBy(F.desc("df"), F.asc("term")).limit(vocab_size)
-    indexer = StringIndexer(inputCol="term", outputCol="idx", stringOrderType="alphabetAsc").fit(vocab)
-    size = len(indexer.labels)
-    entries = (indexer.transform(counts.join(vocab.select("term"), "term"))
-               .groupBy("video_id").agg(F.collect_list(F.struct(F.col("idx").cast("int").alias("i"),
-                                                                 F.col("n").cast("double").alias("v"))).alias("e")))
-
-    @F.udf(VectorUDT())
-    def to_vector(e):
-        pairs = sorted((r["i"], r["v"]) for r in e)
-        return SparseVector(size, [i for i, _ in pairs], [v for _, v in pairs])
-
-    return indexer.labels, entries.select("video_id", to_vector("e").alias("counts"))
-
-
-def topic_model(tokens: DataFrame, k: int = 5, seed: int = 11, max_iter: int = 30):
-    """Fit LDA topics on each video's transcript term counts.
-
-    ``tokens`` has one row per segment (``video_id``, ``tokens``). Returns
-    (vocabulary, fitted LDA model, per-video topic weights). The EM optimizer
-    keeps document and term statistics distributed and checkpoints its
+    ``tokens`` has one row per segment (``video_id``, ``tokens``). Words are hashed
+    to ``features`` numbers, so no vocabulary is gathered and rare words count
+    too. A video's words are as many as its stored transcript row has. The EM
+    optimizer keeps document and term statistics distributed and checkpoints its
     iterations into the shared checkpoint folder.
     """
-    from clipsense.session import shared_dir
-
     shared_dir(tokens.sparkSession)
-    vocab, docs = term_count_vectors(tokens)
+    words = (tokens.groupBy("video_id").agg(F.flatten(F.collect_list("tokens")).alias("words"))
+             .where(F.size("words") > 0))
+    docs = HashingTF(inputCol="words", outputCol="counts", numFeatures=features).transform(words)
     model = LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="em",
                 checkpointInterval=10, topicDistributionCol="topic_weights").fit(docs)
-    return vocab, model, model.transform(docs).select("video_id", "topic_weights")
+    return model, model.transform(docs).select("video_id", "topic_weights")

@@ -4,7 +4,7 @@ Inputs are scored current comments (each comment once, with ``score``,
 flags and ``sentiment_class``), window tables, the served video table and top
 phrases. Dimension-sized sides (videos, phrases, author totals) are joined by
 key; adaptive execution broadcasts them when they turn out small and splits
-skewed partitions of the comment side otherwise.
+skewed partitions of the comment side otherwise (see ``apart``).
 """
 
 from __future__ import annotations
@@ -25,6 +25,16 @@ def _likes() -> F.Column:
     return F.sum(F.coalesce(F.col("like_count").cast("long"), F.lit(0))).alias("likes")
 
 
+def apart(side: DataFrame) -> DataFrame:
+    """The small side of a join, dealt out anew so that a hot key of the other side can be split.
+
+    Adaptive execution splits a skewed partition only if both sides are shuffled
+    for the join. An aggregate on the join key is already in place and would
+    keep all rows of a hot video in one task. Only the small side pays for this.
+    """
+    return side.repartition(int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def headline_measures(scored: DataFrame) -> DataFrame:
     """Comments, likes and distinct videos per class plus an ``all`` row.
 
@@ -40,15 +50,23 @@ def headline_measures(scored: DataFrame) -> DataFrame:
 
 def sentiment_trend(scored: DataFrame) -> DataFrame:
     """Per UTC day and class: comments per active video and likes per comment."""
-    rows = scored.where(F.col("published_at").isNotNull()).withColumn("day", F.to_date("published_at"))
-    by_class = rows.groupBy("day", F.col("sentiment_class").alias("class")).agg(
-        F.count("*").alias("comments"), _likes())
-    by_day = rows.groupBy("day").agg(F.count_distinct("video_id").alias("videos"),
-                                     F.count("*").alias("day_comments"))
-    return by_class.join(by_day, "day").select(
-        "day", "class", "comments", "likes", "videos",
-        (F.col("comments") / F.col("videos")).alias("comments_per_video"),
-        (F.col("likes") / F.col("day_comments")).alias("likes_per_comment"))
+    likes = F.coalesce(F.col("like_count").cast("long"), F.lit(0))
+    of_class = {c: F.col("sentiment_class") == c for c in CLASSES}
+    per_video = (scored.where(F.col("published_at").isNotNull())
+                 .groupBy(F.to_date("published_at").alias("day"), "video_id")
+                 .agg(*[F.count_if(is_c).alias(f"{c}_comments") for c, is_c in of_class.items()],
+                      *[F.sum(F.when(is_c, likes).otherwise(0)).alias(f"{c}_likes") for c, is_c in of_class.items()]))
+    per_day = per_video.groupBy("day").agg(
+        F.count("video_id").alias("videos"),
+        *[F.sum(f"{c}_{what}").alias(f"{c}_{what}") for c in CLASSES for what in ("comments", "likes")])
+    classes = F.array(*[F.struct(F.lit(c).alias("class"), F.col(f"{c}_comments").alias("comments"),
+                                 F.col(f"{c}_likes").alias("likes")) for c in CLASSES])
+    day_comments = sum((F.col(f"{c}_comments") for c in CLASSES), F.lit(0))
+    return (per_day.select("day", "videos", day_comments.alias("day_comments"), F.explode(classes).alias("c"))
+            .select("day", "c.*", "videos", "day_comments").where("comments > 0")
+            .select("day", "class", "comments", "likes", "videos",
+                    (F.col("comments") / F.col("videos")).alias("comments_per_video"),
+                    (F.col("likes") / F.col("day_comments")).alias("likes_per_comment")))
 
 
 def hour_range_filter(start: datetime, end: datetime) -> F.Column:
@@ -97,8 +115,7 @@ def video_detail(scored: DataFrame, videos: DataFrame, top_phrases: DataFrame) -
     """Each comment with its video's served metadata and top phrases."""
     meta = videos.select("video_id", "title", "channel_title", "view_count")
     return (scored.select("seq", "video_id", "author", "published_at", "text", "score", "sentiment_class")
-            .join(meta, "video_id", "left")
-            .join(phrase_lists(top_phrases), "video_id", "left")
+            .join(apart(meta.join(phrase_lists(top_phrases), "video_id", "full")), "video_id", "left")
             .select("seq", "video_id", "author", "published_at", "text", "score", "sentiment_class",
                     "title", "channel_title", "view_count", "top_phrases"))
 
@@ -130,7 +147,7 @@ def commenter_detail(scored: DataFrame, videos: DataFrame, authors: list[str] |
         scored = scored.where(F.col("author").isin(authors))
     return (scored.where(F.col("author").isNotNull())
             .select("seq", "author", "video_id", "published_at", "text", "sentiment_class")
-            .join(videos.select("video_id", "title", "channel_id"), "video_id", "left")
+            .join(apart(videos.select("video_id", "title", "channel_id")), "video_id", "left")
             .select("seq", "author", "video_id", "published_at", "text", "sentiment_class", "title", "channel_id"))
 
 
@@ -146,7 +163,7 @@ def author_activity(author_windows: DataFrame, min_count: int = 5, min_strength:
                    F.sum(F.col("avg_sentiment") * F.col("num_comments")).alias("_weighted"))
               .withColumn("author_mean", F.col("_weighted") / F.col("author_comments"))
               .where((F.col("author_comments") >= min_count) | (F.abs("author_mean") >= min_strength)))
-    return rows.join(totals, "author").select(
+    return rows.join(apart(totals), "author").select(
         "author", "video_id", "window_start", "num_comments", "avg_sentiment", "author_comments", "author_mean")
 
 
@@ -168,10 +185,13 @@ def tag_video_phrases(watch_windows: DataFrame, top_phrases: DataFrame) -> DataF
 
 
 def channel_sentiment_summary(scored: DataFrame, videos: DataFrame) -> DataFrame:
-    """Comment sentiment per channel over videos with served metadata."""
-    rows = scored.join(videos.select("video_id", "channel_id"), "video_id")
-    return (rows.groupBy("channel_id")
-            .agg(F.count_distinct("video_id").alias("videos"), F.count("*").alias("comments"), *_class_counts())
+    """Comment sentiment per channel over videos with served metadata.
+
+    Comments are counted per video first, so only one row of each video is joined.
+    """
+    counts = scored.groupBy("video_id").agg(F.count("*").alias("comments"), *_class_counts())
+    return (counts.join(videos.select("video_id", "channel_id"), "video_id").groupBy("channel_id")
+            .agg(F.count("*").alias("videos"), *[F.sum(c).alias(c) for c in ["comments", *CLASSES]])
             .withColumn("share_positive", F.col("positive") / F.col("comments"))
             .select("channel_id", "videos", "comments", "positive", "negative", "neutral", "share_positive"))
 
@@ -197,12 +217,15 @@ def rating_agreement(rated: DataFrame) -> DataFrame:
 
 
 def channel_daily_sentiment(scored: DataFrame, videos: DataFrame) -> DataFrame:
-    """Per channel and UTC day of publishing: comments by class and positive share."""
-    rows = (scored.where(F.col("published_at").isNotNull())
-            .join(videos.select("video_id", "channel_id"), "video_id")
-            .withColumn("day", F.to_date("published_at")))
-    return (rows.groupBy("channel_id", "day")
-            .agg(F.count("*").alias("comments"), *_class_counts())
+    """Per channel and UTC day of publishing: comments by class and positive share.
+
+    Comments are counted per video and day before the join.
+    """
+    counts = (scored.where(F.col("published_at").isNotNull())
+              .groupBy("video_id", F.to_date("published_at").alias("day"))
+              .agg(F.count("*").alias("comments"), *_class_counts()))
+    return (counts.join(videos.select("video_id", "channel_id"), "video_id").groupBy("channel_id", "day")
+            .agg(*[F.sum(c).alias(c) for c in ["comments", *CLASSES]])
             .withColumn("share_positive", F.col("positive") / F.col("comments")))
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from clipsense.session import scratch_path
 from clipsense.sources import feed as fd
 from clipsense.sources import landing as ld
+from clipsense.sources.sinks import write_parquet
 from clipsense.sources.tables import read_table_stream
+from clipsense.streaming import jobs
+from clipsense.streaming.tables import BatchLog
 from clipsense.operators.enrich import enrich_comments
 from clipsense.plans.inputs import Inputs, use_utc
 
@@ -17,22 +20,27 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).table("landing_files")
 
 
+def _landed(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Run the landing job over the landed files; messages and rejects stay beside the records."""
+    out, checkpoint = scratch_path(spark, f"landed-{kind}"), scratch_path(spark, f"landed-{kind}-ckpt")
+    empty, _ = ld.land_records(_files(spark, root), kind)
+    jobs.stream_landed_files(read_table_stream(spark, root, "landing_files"), kind, out, checkpoint).awaitTermination()
+    return BatchLog(spark, f"{out}/records").read(empty.schema)
+
+
 def land_comment_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed comment records of the comment landing folder, with their file."""
-    rows, _ = ld.land_records(_files(spark, root), "comments")
-    return rows
+    return _landed(spark, root, "comments")
 
 
 def land_transcript_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed segment records of the transcript landing folder, with their file."""
-    rows, _ = ld.land_records(_files(spark, root), "transcripts")
-    return rows
+    return _landed(spark, root, "transcripts")
 
 
 def land_video_files(spark: SparkSession, root: str) -> DataFrame:
     """Flat typed video records of the daily trending-video files, with their file."""
-    rows, _ = ld.land_records(_files(spark, root), "videos")
-    return rows
+    return _landed(spark, root, "videos")
 
 
 def extract_page_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -46,8 +54,9 @@ def unnest_video_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_feed_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Typed comment rows of the comment topic; undecodable messages are rejected."""
-    rows, _ = fd.decode_messages(Inputs(spark, root).table("feed_messages"), "comments")
+    """Typed comment rows of the comment topic; undecodable messages are written to a folder of rejects."""
+    rows, rejects = fd.decode_messages(Inputs(spark, root).table("feed_messages"), "comments")
+    write_parquet(rejects, scratch_path(spark, "feed-rejects"))
     return rows
 
 

@@ -41,7 +41,7 @@ def transcript_topic_model(spark: SparkSession, root: str, k: int = 5) -> DataFr
     """
     inp = Inputs(spark, root)
     tokens = tokenize_segments(extract_segments(inp.table("transcript_captures")), inp.stop_words())
-    _, _, weights = md.topic_model(tokens, k=k)
+    _, weights = md.topic_model(tokens, k=k)
     arr = weights.select("video_id", vector_to_array("topic_weights").alias("topic_weights"))
     top = F.array_position("topic_weights", F.array_max("topic_weights")) - 1
     return arr.withColumn("top_topic", top.cast("int"))

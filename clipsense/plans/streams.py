@@ -134,7 +134,8 @@ def negative_comment_alerts(spark: SparkSession, root: str) -> DataFrame:
     alerts, table = scratch_path(spark, "alerts"), scratch_path(spark, "alerts-table")
     ckpt = scratch_path(spark, "alerts-ckpt")
     _run(lambda: jobs.stream_negative_alerts(_comments(spark, root), inp.lexicon, alerts, table, ckpt), 2)
-    return KeyedTable(spark, table).read().select("video_id", "alert_time", "negative_comments")
+    served = KeyedTable(spark, table).read().where(F.col("alert_time").isNotNull())
+    return served.select("video_id", "alert_time", "negative_comments")
 
 
 SERVED_COMMENT_COLUMNS = ["author", "video_id", "published_at", "text", "like_count", "score", "is_positive",

@@ -8,6 +8,8 @@ from clipsense.operators import captures as cap
 from clipsense.operators import phrases as ph
 from clipsense.operators.approx import frequent_items
 from clipsense.plans.inputs import Inputs
+from clipsense.session import scratch_path
+from clipsense.sources.sinks import write_parquet
 
 
 def latest_transcript_capture(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +46,17 @@ def top_phrases(inp: Inputs, k: int = 10) -> DataFrame:
 
 
 def top_transcript_phrases(spark: SparkSession, root: str) -> DataFrame:
-    """Each video's ten most frequent transcript phrases."""
-    return top_phrases(Inputs(spark, root))
+    """Each video's ten most frequent transcript phrases.
+
+    Segments are archived first and read back from the archive; the phrases are
+    appended to a phrase table, which is what the result reads.
+    """
+    inp = Inputs(spark, root)
+    archive, phrases = scratch_path(spark, "segment-archive"), scratch_path(spark, "top-phrases")
+    write_parquet(cap.extract_segments(inp.table("transcript_captures")), archive)
+    tokens = ph.tokenize_segments(spark.read.parquet(archive), inp.stop_words())
+    write_parquet(ph.top_ngrams(ph.ngram_counts(ph.segment_ngrams(tokens))), phrases)
+    return spark.read.parquet(phrases)
 
 
 def transcript_tfidf_terms(spark: SparkSession, root: str) -> DataFrame:

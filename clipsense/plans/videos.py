@@ -38,7 +38,8 @@ def upsert_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def video_view_growth(spark: SparkSession, root: str) -> DataFrame:
     """Daily views per video and the change since its previous captured day."""
-    daily = cap.latest_daily_video_capture(Inputs(spark, root).table("video_captures"))
+    daily = cap.latest_daily_video_capture(Inputs(spark, root).table("video_captures").select(
+        "seq", "captured_at", "video_id", "view_count"))
     w = Window.partitionBy("video_id").orderBy("capture_day")
     views = F.col("view_count").try_cast("long")
     return (daily.select("video_id", "capture_day", views.alias("view_count"))
@@ -49,7 +50,8 @@ def video_view_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def trending_video_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each day's top videos by views (ties: video id ascending)."""
-    daily = cap.latest_daily_video_capture(Inputs(spark, root).table("video_captures"))
+    daily = cap.latest_daily_video_capture(Inputs(spark, root).table("video_captures").select(
+        "seq", "captured_at", "video_id", "view_count", "title"))
     ranked = top_k(daily.withColumn("views", cap.to_long_or_zero(F.col("view_count"))),
                    ["capture_day"], [F.desc("views"), F.asc("video_id")], k)
     return ranked.select("capture_day", F.col("rank").cast("int"), "video_id",

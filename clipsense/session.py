@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if ctx_dir.isDefined():
         return ctx_dir.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="clipsense-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")

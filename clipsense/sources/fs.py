@@ -6,6 +6,8 @@ which Python's ``os`` module does not.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def names_holding(spark: SparkSession, path: str, pattern: str, file: str) -> list[str]:
+    """Names of the folders inside ``path`` that match ``pattern`` and hold ``file``."""
+    plain = re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+    p, fs = _path(spark, f"{plain}/{pattern}/{file}")
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(p) or [])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small UTF-8 file's content."""
     p, fs = _path(spark, path)

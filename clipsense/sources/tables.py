@@ -89,10 +89,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int = 1 << 36) -> DataFrame:
     """The same table as a streaming file source.
 
+    A micro-batch takes about ``max_bytes_per_trigger`` bytes of files, or
+    ``max_files_per_trigger`` files if that is given, so a long backlog is worked
+    off in steps that a restart needn't repeat.
+
     New Parquet files of the table are picked up once each; the query's
     checkpoint remembers which files were read, so a restart never re-reads them.
     """
@@ -101,6 +105,8 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(root, name)
     if fs.is_dir(spark, path):
         return reader.parquet(path)

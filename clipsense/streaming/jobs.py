@@ -8,16 +8,11 @@ the same checkpoint resumes where the last committed micro-batch ended.
 
 from __future__ import annotations
 
-import sys
+from datetime import datetime, timezone
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark import cloudpickle
 
 from clipsense.functions.sentiment import add_sentiment
 from clipsense.functions.text import clean_text
@@ -25,16 +20,33 @@ from clipsense.operators import merge as mg
 from clipsense.operators import windows as win
 from clipsense.operators.captures import COMMENT_KEY
 from clipsense.operators.enrich import enrich_comments
+from clipsense.operators.ranking import top_k
+from clipsense.sources import feed as fd
+from clipsense.sources.landing import RECORDS, TYPED, files_in, parse_record_files, read_landing_stream
 from clipsense.streaming.tables import BatchLog, KeyedTable
 
-# Task code of this module is shipped with each job, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
+def key_digest(key: list[str]) -> Column:
+    """256 bits that stand for the key columns, nulls included."""
+    return F.sha2(F.to_json(F.struct(*[F.col(k).cast("string").alias(k) for k in key])), 256)
+
+
+def once_per_comment(comments: DataFrame) -> DataFrame:
+    """Each comment of a stream once. State holds a digest and the publish time, not the text."""
+    rest = [k for k in COMMENT_KEY if k != "published_at"]
+    return (comments.withColumn("key_digest", key_digest(rest)).dropDuplicates(["published_at", "key_digest"])
+            .drop("key_digest"))
+
+
+def stamped(batch: DataFrame) -> DataFrame:
+    """A micro-batch with the time of its merge."""
+    return batch.withColumn("merged_at", F.lit(datetime.now(timezone.utc)))
+
+
 def preview_stream(df: DataFrame, mode: str = "append", sink: str = "console", name: str | None = None) -> StreamingQuery:
     """Show each micro-batch (``console``) or keep it queryable in memory (``memory``)."""
     w = df.writeStream.format(sink).outputMode(mode)
@@ -82,15 +94,14 @@ def stream_windows(comments: DataFrame, lexicon: DataFrame, watch_terms: DataFra
     rows = comments
     if watermark:
         rows = rows.withWatermark("published_at", watermark)
-    rows = rows.dropDuplicates(COMMENT_KEY)
-    enriched = enrich_comments(rows, lexicon, watch_terms)
+    enriched = enrich_comments(once_per_comment(rows), lexicon, watch_terms)
     windows = aggregate(enriched)
     log, served = BatchLog(comments.sparkSession, feed), KeyedTable(comments.sparkSession, table, key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         revised = batch.withColumn("revision", F.lit(batch_id).cast("long")).persist()
         log.append(revised, batch_id)
-        served.merge(batch_id, revised, lambda ch, cur: mg.merge_windows(ch, key, values, "revision", cur))
+        served.merge(batch_id, stamped(revised), lambda ch, cur: mg.merge_windows(ch, key, values, "revision", cur))
         revised.unpersist()
 
     w = windows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
@@ -104,42 +115,30 @@ def latest_revisions(feed: DataFrame, key: list[str]) -> DataFrame:
             .select(*key, *[f"_r.{c}" for c in cols]))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: list[str]) -> F.Column:
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def stream_dedup(comments: DataFrame, sink: str, seen: str, checkpoint: str, key: list[str] | None = None,
                  order: str = "seq", available_now: bool = True) -> StreamingQuery:
     """Pass each comment on once, as its row with the smallest seq at first arrival.
 
     Per micro-batch: rows are reduced to the first row of each comment key (a
-    grouped ``min_by``), anti-joined (null-safe) with the keys already seen, the
-    new first arrivals are appended to ``sink`` and their keys merged into the
-    seen-key table at ``seen``. That table is bucketed by key hash, so a batch
-    only reads and rewrites the buckets it touches. The sink batch is written
-    before the seen keys, and both skip a batch id already committed, so a
-    restart never loses or re-emits a comment. There is no watermark: nothing is
-    dropped as late.
+    grouped ``min_by``) and anti-joined with the digests of keys already seen.
+    The new first arrivals are appended to ``sink``, and then their digests to
+    ``seen``; neither is ever rewritten. Both skip a batch id already committed,
+    so a restart never loses or re-emits a comment. There is no watermark:
+    nothing is dropped as late.
     """
     key = key or COMMENT_KEY
-    spark = comments.sparkSession
-    log, seen_keys = BatchLog(spark, sink), KeyedTable(spark, seen, key)
+    log, seen_keys = BatchLog(comments.sparkSession, sink), BatchLog(comments.sparkSession, seen)
     cols = comments.columns
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if seen_keys.has(batch_id):
+            return
         firsts = (batch.groupBy(*key).agg(F.min_by(F.struct(*cols), order).alias("_r"))
-                  .select(*[F.col(f"_r.{c}").alias(c) for c in cols]).persist())
-        if not log.has(batch_id):
-            known = seen_keys.rows_for(firsts)
-            fresh = firsts if known is None else firsts.join(known, _null_safe_on(firsts, known, key), "left_anti")
-            log.append(fresh, batch_id)
-        ids = firsts.select(*key, order)
-        seen_keys.merge(batch_id, ids, lambda ch, cur: ch if cur is None else
-                        cur.unionByName(ch.join(cur, _null_safe_on(ch, cur, key), "left_anti")))
-        firsts.unpersist()
+                  .select(*[F.col(f"_r.{c}").alias(c) for c in cols]).withColumn("key_digest", key_digest(key)))
+        fresh = firsts.join(seen_keys.read("key_digest string"), "key_digest", "left_anti").persist()
+        log.append(fresh.select(*cols), batch_id)
+        seen_keys.append(fresh.select("key_digest"), batch_id)
+        fresh.unpersist()
 
     w = comments.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(w, available_now).start()
@@ -148,28 +147,20 @@ def stream_dedup(comments: DataFrame, sink: str, seen: str, checkpoint: str, key
 ALERT_AFTER = 10
 
 
-def _alert_state(threshold: int):
-    """Per video: negative count and the ``threshold + 1`` earliest (published_at, seq)."""
-    keep = threshold + 1
-
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, times, seqs, alerted = (state.get if state.exists else (0, [], [], False))
-        earliest = pd.DataFrame({"published_at": pd.to_datetime(list(times)), "seq": list(seqs)})
-        # Fold the group's rows chunk by chunk, holding at most `keep` rows between chunks.
-        for chunk in batches:
-            count = int(count) + len(chunk)
-            both = pd.concat([earliest, chunk[["published_at", "seq"]]], ignore_index=True)
-            both["published_at"] = pd.to_datetime(both["published_at"])
-            earliest = both.sort_values(["published_at", "seq"]).head(keep)
-        crossed = count > threshold
-        state.update((count, [t.to_pydatetime() for t in earliest["published_at"]],
-                      [int(s) for s in earliest["seq"]], bool(alerted or crossed)))
-        if crossed:
-            yield pd.DataFrame({"video_id": [key[0]],
-                                "alert_time": [earliest["published_at"].iloc[threshold]],
-                                "negative_comments": [count],
-                                "first_alert": [not alerted]})
-    return run
+def merge_alerts(changes: DataFrame, current: DataFrame | None, batch_id: int, threshold: int) -> DataFrame:
+    """Add up negative comments per video and keep the ``threshold + 1`` earliest ones.
+
+    The last of those gives the alert time. ``alert_batch`` is the micro-batch in
+    which the video first passed the threshold.
+    """
+    rows = changes if current is None else current.select(*changes.columns).unionByName(changes)
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, threshold + 1)
+    crossed = F.col("negative_comments") > threshold
+    return (rows.groupBy("video_id")
+            .agg(F.sum("negative_comments").alias("negative_comments"), earliest.alias("earliest"),
+                 F.min("alert_batch").alias("alert_batch"))
+            .withColumn("alert_batch", F.coalesce("alert_batch", F.when(crossed, F.lit(batch_id).cast("long"))))
+            .withColumn("alert_time", F.get("earliest", F.lit(threshold))["published_at"]))
 
 
 def stream_negative_alerts(comments: DataFrame, lexicon: DataFrame, alerts: str, table: str,
@@ -177,31 +168,32 @@ def stream_negative_alerts(comments: DataFrame, lexicon: DataFrame, alerts: str,
                            available_now: bool = True) -> StreamingQuery:
     """Alert once per video when its negative comments exceed ``threshold``.
 
-    Comments count once each. State per video is bounded: a counter and the
-    ``threshold + 1`` earliest negative comments. The first crossing is appended
-    to ``alerts`` once; the keyed table at ``table`` holds each alerted video's
-    current alert time (the (threshold+1)-th negative comment by publish time)
-    and negative count.
+    Comments count once each. Every micro-batch is counted per video and reduced
+    to its earliest negative comments before they meet the keyed table at
+    ``table``, so a hot video costs a few rows. That table holds each video's
+    negative count and, past the threshold, its current alert time (the
+    (threshold+1)-th negative comment by publish time). The first crossing is
+    appended to ``alerts`` once.
     """
-    rows = comments.where(F.col("published_at").isNotNull()).dropDuplicates(COMMENT_KEY)
+    rows = once_per_comment(comments.where(F.col("published_at").isNotNull()))
     neg = add_sentiment(rows, lexicon).where(F.col("is_negative") == 1).select("video_id", "published_at", "seq")
-    state = neg.groupBy("video_id").applyInPandasWithState(
-        _alert_state(threshold),
-        "video_id string, alert_time timestamp, negative_comments long, first_alert boolean",
-        "count long, times array<timestamp>, seqs array<long>, alerted boolean",
-        "update", GroupStateTimeout.NoTimeout)
     log = BatchLog(comments.sparkSession, alerts)
     served = KeyedTable(comments.sparkSession, table, ["video_id"])
+    none_yet = F.array().cast("array<struct<published_at:timestamp,seq:bigint>>")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        log.append(batch.where("first_alert").drop("first_alert"), batch_id)
-        changes = batch.drop("first_alert").withColumn("revision", F.lit(batch_id).cast("long"))
-        served.merge(batch_id, changes, lambda ch, cur: mg.merge_windows(
-            ch, ["video_id"], ["alert_time", "negative_comments"], "revision", cur))
+        counts = batch.groupBy("video_id").agg(F.count("*").alias("negative_comments")).withColumn("earliest", none_yet)
+        first = top_k(batch, ["video_id"], [F.asc("published_at"), F.asc("seq")], threshold + 1).select(
+            "video_id", F.lit(0).cast("long").alias("negative_comments"),
+            F.array(F.struct("published_at", "seq")).alias("earliest"))
+        changes = counts.unionByName(first).withColumn("alert_batch", F.lit(None).cast("long"))
+        served.merge(batch_id, changes, lambda ch, cur: merge_alerts(ch, cur, batch_id, threshold))
+        crossed = served.rows_for(changes).where(F.col("alert_batch") == batch_id)
+        log.append(crossed.select("video_id", "alert_time", "negative_comments"), batch_id)
         batch.unpersist()
 
-    w = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    w = neg.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(w, available_now).start()
 
 
@@ -223,7 +215,7 @@ def stream_merge(changes: DataFrame, table: str, checkpoint: str, merge, quarant
             null_key = null_key | F.col(k).isNull()
         if rejects is not None:
             rejects.append(batch.where(null_key), batch_id)
-        served.merge(batch_id, batch.where(~null_key), merge)
+        served.merge(batch_id, stamped(batch.where(~null_key)), merge)
         batch.unpersist()
 
     w = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
@@ -245,8 +237,6 @@ def start_landing(spark, folder: str, kind: str, records: str, rejects: str, che
     the checkpoints remember every path read, so a restart (or a rewritten file)
     adds nothing.
     """
-    from clipsense.sources.landing import RECORDS, TYPED, parse_record_files, read_landing_stream
-
     files = read_landing_stream(spark, folder)
     rows, bad = parse_record_files(files, RECORDS[kind])
     queries = []
@@ -255,3 +245,32 @@ def start_landing(spark, folder: str, kind: str, records: str, rejects: str, che
              .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append"))
         queries.append(_trigger(w, available_now).start())
     return queries
+
+
+def stream_landed_files(files: DataFrame, kind: str, out: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Publish the records of landed files that arrive as rows (path, modified_at, content).
+
+    Every micro-batch writes, under ``out``: typed ``records`` with their path,
+    the same records as feed ``messages``, unreadable files with their content to
+    ``rejects``, and the paths read to ``seen``. A path seen before is ignored,
+    in later batches and after a restart too.
+    """
+    records, messages, rejects, seen = (BatchLog(files.sparkSession, f"{out}/{name}")
+                                        for name in ("records", "messages", "rejects", "seen"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if seen.has(batch_id):
+            return
+        fresh = (files_in(batch, f"landing/{kind}")
+                 .join(seen.read("path string"), "path", "left_anti").persist())
+        rows, bad = parse_record_files(fresh, RECORDS[kind])
+        rows = rows.select("path", *TYPED[kind]())
+        records.append(rows, batch_id)
+        messages.append(fd.publish_to_feed(rows.drop("path"), kind), batch_id)
+        rejects.append(bad, batch_id)
+        seen.append(fresh.select("path"), batch_id)
+        fresh.unpersist()
+
+    w = files.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    return _trigger(w, available_now).start()

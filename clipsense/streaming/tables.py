@@ -36,14 +36,12 @@ class BatchFolders:
 
     def committed(self) -> list[tuple[int, str]]:
         out = {}
-        for name in fs.list_names(self.spark, self.path):
-            if name.startswith("b") and "-" in name and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                bid = int(name[1:name.index("-")])
-                out.setdefault(bid, f"{self.path}/{name}")
+        for name in fs.names_holding(self.spark, self.path, "b*-*", "_SUCCESS"):
+            out.setdefault(int(name[1:name.index("-")]), f"{self.path}/{name}")
         return sorted(out.items())
 
     def has(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self.committed())
+        return bool(fs.names_holding(self.spark, self.path, f"{_prefix(batch_id)}*", "_SUCCESS"))
 
     def new_folder(self, batch_id: int) -> str:
         return f"{self.path}/{_prefix(batch_id)}{uuid.uuid4().hex[:8]}"
@@ -58,7 +56,7 @@ class BatchLog(BatchFolders):
         df.write.parquet(self.new_folder(batch_id))
         return True
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, schema: T.StructType | str | None = None) -> DataFrame:
         folders = [p for _, p in self.committed()]
         if not folders:
             if schema is None:
@@ -79,18 +77,29 @@ class KeyedTable:
     skipped. Versions being read are never overwritten.
 
     Size ``buckets`` so that one bucket is a comfortable task (a few hundred
-    MB): each written bucket is one task and one file per micro-batch.
+    MB): each written bucket is one task and one file per micro-batch. The
+    manifest keeps the number the table was created with; by default that is the
+    session's number of shuffle partitions, which is chosen for the data's size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.buckets = buckets
         self._folders = BatchFolders(spark, self.path)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+    def _bucket_count(self, latest: dict | None) -> int:
+        if latest is not None:
+            return latest["bucket_count"]
+        return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self, count: int) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(count)).cast("int")
+
+    def _touched(self, changes: DataFrame, count: int) -> list[int]:
+        return sorted(r[0] for r in changes.select(self._bucket(count).alias("b")).distinct().collect())
 
     def _manifest_dir(self) -> str:
         return f"{self.path}/_manifests"
@@ -131,8 +140,7 @@ class KeyedTable:
         latest = self._latest()
         if latest is None:
             return None
-        touched = sorted(r[0] for r in changes.select(self._bucket().alias("b")).distinct().collect())
-        return self._scan(latest, touched).drop("_bucket")
+        return self._scan(latest, self._touched(changes, self._bucket_count(latest))).drop("_bucket")
 
     def merge(self, batch_id: int, changes: DataFrame,
               fn: Callable[[DataFrame, DataFrame | None], DataFrame]) -> bool:
@@ -140,18 +148,19 @@ class KeyedTable:
         if self.has(batch_id):
             return False
         latest = self._latest()
-        touched = sorted(r[0] for r in changes.select(self._bucket().alias("b")).distinct().collect())
+        count = self._bucket_count(latest)
+        touched = self._touched(changes, count)
         current = None
         if latest is not None:
             current = self._scan(latest, touched).drop("_bucket")
-        new = fn(changes, current).withColumn("_bucket", self._bucket())
+        new = fn(changes, current).withColumn("_bucket", self._bucket(count))
         folder = self._folders.new_folder(batch_id)
         # One task per bucket writes one file per bucket and batch.
-        new.repartition(self.buckets, "_bucket").write.partitionBy("_bucket").parquet(folder)
+        new.repartition(count, "_bucket").write.partitionBy("_bucket").parquet(folder)
         buckets = dict(latest["buckets"]) if latest else {}
         for b in touched:
             buckets[str(b)] = folder
-        manifest = {"batch": batch_id, "schema": new.schema.jsonValue(), "buckets": buckets}
+        manifest = {"batch": batch_id, "schema": new.schema.jsonValue(), "bucket_count": count, "buckets": buckets}
         fs.write_text(self.spark, f"{self._manifest_dir()}/{batch_id:012d}.json", json.dumps(manifest))
         return True
 

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from clipsense.operators import merge as mg
 from clipsense.operators import windows as win
 from clipsense.operators.captures import current_comments
 from clipsense.operators.enrich import comment_sentiment
@@ -183,3 +184,34 @@ def test_complete_mode_gives_the_same_table(spark):
     expected = win.author_windows(comment_sentiment(current_comments(comments), _lexicon(spark)))
     got = KeyedTable(spark, f"{base}/table").read().select(*expected.columns)
     assert rows_of(got.collect()) == rows_of(expected.collect())
+
+
+def test_merge_times_and_landed_rows_survive_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="restart-test-")
+    t = dt.datetime(2026, 3, 1, 10)
+    # Made-up landed files for the test: the second batch rewrites a path and adds a broken file.
+    batches = [[("landing/comments/a.json", t, 9, '[{"textDisplay": "hi"}]')],
+               [("landing/comments/a.json", t + dt.timedelta(hours=1), 9, '{"textDisplay": "again"}'),
+                ("landing/comments/b.json", t, 9, '{"textDisplay": "cut')]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["landing_files"]).coalesce(1).write.parquet(f"{base}/src/b{i}")
+        for _ in range(2):
+            stream = spark.readStream.schema(SCHEMAS["landing_files"]).parquet(f"{base}/src/*")
+            jobs.stream_landed_files(stream, "comments", f"{base}/out", f"{base}/ckpt").awaitTermination()
+    out = {n: BatchLog(spark, f"{base}/out/{n}").read().collect() for n in ("records", "messages", "rejects", "seen")}
+    assert [r.text for r in out["records"]] == ["hi"] and [r.value for r in out["messages"]] == ['{"text":"hi"}']
+    assert [r.path for r in out["rejects"]] == ["landing/comments/b.json"] and len(out["seen"]) == 2
+
+    table = KeyedTable(spark, f"{base}/table", ["k"])
+    first = spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], "k string, v long, seq long")
+
+    def upsert(ch, cur):
+        return mg.keyed_merge(ch, ["k"], [], ["v"], "seq", cur)
+
+    table.merge(0, jobs.stamped(first), upsert)
+    made = {r.k: r.created_at for r in table.read().collect()}
+    table.merge(1, jobs.stamped(first.where("k = 'b'").withColumn("seq", F.lit(3).cast("long"))), upsert)
+    times = {r.k: (r.created_at, r.updated_at) for r in table.read().collect()}
+    assert times["a"] == (made["a"], made["a"]) and times["b"][0] == made["b"] < times["b"][1]
+    table.merge(1, jobs.stamped(first), upsert)
+    assert {r.k: (r.created_at, r.updated_at) for r in table.read().collect()} == times
