@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clipsense.llm.lineage import saved
 from clipsense.llm.texts import WordTable, each_text
+from clipsense.llm.token_counts import WORD_START
 
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\x0c"
@@ -54,6 +55,29 @@ def block_entropy(tokens: np.ndarray) -> float:
     return float(np.average(np.where(sizes > 1, entropy / np.log2(np.maximum(sizes, 2)), 1.0), weights=sizes))
 
 
+def encoded(words: list[bytes], pieces, starts: np.ndarray) -> list[bytes]:
+    """The token numbers of each word, four bytes each.
+
+    Printable ASCII words are encoded together, which costs far less than one
+    call each, and parted where a piece starts a word. Other characters may
+    become or lose spaces when a vocabulary normalises them, so words with any
+    are encoded alone.
+    """
+    texts = [w.decode("utf-8", "replace") for w in words]
+    plain = [i for i, t in enumerate(texts) if t.isascii() and t.isprintable()]
+    found: dict[int, bytes] = {}
+    for at in range(0, len(plain), 4096):
+        block = plain[at:at + 4096]
+        ids = np.array(pieces.encode(" ".join([texts[i] for i in block])), "<u4")
+        raw, cuts = ids.tobytes(), [*(4 * np.flatnonzero(starts[ids])).tolist(), 4 * len(ids)]
+        if len(cuts) == len(block) + 1:
+            found.update((i, raw[a:b]) for i, a, b in zip(block, cuts, cuts[1:]))
+    alone = [i for i in range(len(words)) if i not in found]
+    found.update((i, np.array(ids, "<u4").tobytes()) for i, ids in zip(
+        alone, pieces.encode([texts[i] for i in alone], num_threads=1) if alone else []))
+    return [found[i] for i in range(len(words))]
+
+
 def text_measures(text: Column, vocabulary: str) -> Column:
     """Base counts and tokenizer fertility of whole texts; null counts as empty.
 
@@ -67,8 +91,8 @@ def text_measures(text: Column, vocabulary: str) -> Column:
 
         pieces = SentencePieceProcessor(model_file=vocabulary)
         is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
-        table = WordTable(lambda words: [np.array(ids, "<u4").tobytes() for ids in pieces.encode(
-            [w.decode("utf-8", "replace") for w in words], num_threads=1)])
+        starts = np.array([pieces.id_to_piece(i).startswith(WORD_START) for i in range(pieces.get_piece_size())])
+        table = WordTable(lambda words: encoded(words, pieces, starts))
         for texts in batches:
             rows = []
             for text in each_text(texts):
