@@ -18,7 +18,7 @@ STRONG = {
 #: Parts that prove nothing alone: an account name, a random-looking string with digits, an address of a service.
 WEAK = {
     "login": r"""(?i)\b(?:user(?:name)?|login|account|client_id|access_key(?:_id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
-    "key": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]{0,40}[0-9])(?=[0-9+/=_-]{0,40}[A-Za-z])[A-Za-z0-9+/=_-]{20,}",
+    "key": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])(?=[0-9+/=_-]*+[A-Za-z])[A-Za-z0-9+/=_-]{20,}",
     "endpoint": r"""(?i)\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""",
 }
 #: What each kind contributes to a credential.
