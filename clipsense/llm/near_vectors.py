@@ -78,9 +78,8 @@ def close_pairs(rows: np.ndarray, projected: np.ndarray, left: np.ndarray, right
                 cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of row numbers with enough window collisions whose cosine reaches the threshold.
 
-    ``left`` and ``right`` are sorted by the first projection, so every left row's
-    window is one stretch of the right rows on it. The windows of the others are
-    centred on the left row in the same way and counted for whole blocks.
+    In each projection, a window is centred on the left row. Collisions are
+    counted for every pair of a left and a right row, in blocks of left rows.
     """
     for at in range(0, len(left), 256):
         block = left[at:at + 256]
