@@ -141,17 +141,26 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most: in
             .fillna({"cutoff": -1, "part": 0.0}))
 
 
+def sources_of(docs: DataFrame) -> Column:
+    """A document's sources, each once and in one order; a null stands for none."""
+    if not isinstance(docs.schema["source"].dataType, T.ArrayType):
+        return F.array("source")
+    return F.when(F.size("source") > 0, F.array_sort(F.array_distinct("source"))).otherwise(F.array(F.lit(None)))
+
+
 def sized_documents(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
+    return docs.select("doc_id", sources_of(docs).alias("sources"), word_count(F.col("text")).alias("size"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 11) -> DataFrame:
     """Take documents so that each source supplies its target number of words.
 
-    Reads ``doc_id``, ``text`` and ``source``. Returns one row for each input row:
-    ``doc_id``, ``size`` in words, ``source_size``, ``target`` and ``taken``, the
-    words the mix takes, repeats counted. One document at most per source is
-    taken in part, where its target is reached. Documents without a source form
+    Reads ``doc_id``, ``text`` and ``source``, a name or an array of the names of
+    all sources a document belongs to. Returns one row for each input row:
+    ``doc_id``, ``size`` in words, ``source_size`` and ``target`` of its first
+    source by name, and ``taken``, the words the mix takes, repeats counted. One
+    document at most per combination of sources is taken in part, where the
+    words wanted of it are reached. Documents without a source form
     a source of their own. Null and empty texts have size zero and give nothing.
     Rows that share a ``doc_id`` share their place in the seeded order. Reruns
     give the same result.
@@ -168,8 +177,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
 def repeat_to_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 11) -> DataFrame:
     """The mixed corpus: whole documents with all their columns, repeated as the plan says.
 
-    The document at which a source reaches its target is taken if at least half
-    of it is wanted. Texts are not shuffled: the plan is small and each row
+    ``source`` is a name or an array of names, as for ``mix_sources``. The
+    document at which a source reaches its target is taken if at least half of it
+    is wanted. Texts are not shuffled: the plan is small and each row
     follows it where it is read.
     """
     plan = mixing_plan(saved(sized_documents(docs)), weights, most, seed)
@@ -178,6 +188,6 @@ def repeat_to_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: i
     once_more = (place < F.col("mixing_plan.cutoff")) | ((place == F.col("mixing_plan.cutoff"))
                                                          & (F.col("mixing_plan.part") >= 0.5))
     copies = (F.col("mixing_plan.copies") + once_more.cast("long")).cast("int")
-    return (docs.join(F.broadcast(plan), F.array("source") == F.col("plan_sources"))
+    return (docs.join(F.broadcast(plan), sources_of(docs) == F.col("plan_sources"))
             .where((copies > 0) & F.col("text").rlike(WORD))
             .withColumn("mixing_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(docs.columns))

@@ -104,3 +104,18 @@ def test_documents_of_several_sources_are_planned_together(spark):
     rows = [(i, ["a"] if i % 3 == 0 else ["b"] if i % 3 == 1 else ["a", "b"], 10) for i in range(300)]
     plan = mixing_plan(spark.createDataFrame(rows, "doc_id long, sources array<string>, size long"), (1, 1)).collect()
     assert {tuple(r.sources): r.copies for r in plan} == {("a",): 1, ("b",): 1, ("a", "b"): 1}
+
+
+def test_documents_of_several_sources_are_selected_for_any_of_them(spark):
+    kinds = [["a"], ["b"], ["a", "b"], ["a"], ["b"], ["b", "a", "b"]]
+    docs = spark.createDataFrame([(i, "w " * 10, kinds[i % 6]) for i in range(300)], "doc_id long, text string, source array<string>")
+    source = {i: kinds[i % 6] for i in range(300)}
+    taken = {r.doc_id: r.taken for r in mix_sources(docs, (3, 1)).collect()}
+    assert len(taken) == 300
+    # Of 3000 words, three quarters are for a, which has 2000, and one quarter for b.
+    assert sum(n for i, n in taken.items() if "a" in source[i]) == 2250
+    assert sum(n for i, n in taken.items() if "a" not in source[i]) == 750
+    copies = [r.source for r in repeat_to_mix(docs, (3, 1)).collect()]
+    assert abs(sum("a" in s for s in copies) - 225) <= 2 and abs(sum("a" not in s for s in copies) - 75) <= 1
+    loose = spark.createDataFrame([(1, "w w", None), (2, "w w", []), (3, "w w", [None])], docs.schema)
+    assert [r.taken for r in mix_sources(loose).collect()] == [2, 2, 2] and repeat_to_mix(loose).count() == 3
