@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipsense.llm import (credentials, fertility, labelled, licenses, mixing, near_vectors, packing, quality, simhash,
-                           token_counts, toxicity)
+from clipsense.llm import (credentials, exact_duplicates, fertility, labelled, licenses, mixing, near_vectors, packing, quality,
+                           simhash, token_counts, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,3 +83,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", labelled.held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Equal texts among all documents: the later half by id is checked against a snapshot of the earlier one."""
+    docs = table(spark, root, "documents")
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    earlier = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
+    return exact_duplicates.deduplicate(docs.where(earlier), docs.where(~earlier))
