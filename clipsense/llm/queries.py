@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipsense.llm import (credentials, exact_duplicates, fertility, labelled, licenses, mixing, near_vectors, packing, quality,
-                           simhash, token_counts, toxicity)
+from clipsense.llm import (centroids, credentials, exact_duplicates, fertility, labelled, licenses, mixing, near_vectors, packing,
+                           quality, simhash, token_counts, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -91,3 +92,16 @@ def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
     middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
     earlier = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
     return exact_duplicates.deduplicate(docs.where(earlier), docs.where(~earlier))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with the summed distances and a digest of its final centroid."""
+    found = centroids.cluster_vectors(table(spark, root, "embeddings"))
+    digests = [(i, sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.centroids.tolist())]
+    sums = found.vectors.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("cluster_inertia"))
+    every = F.sum("cluster_inertia").over(Window.partitionBy())
+    # One row for each centroid.
+    about = (spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(F.broadcast(sums), "cluster")
+             .select("cluster", F.col("cluster_inertia").try_cast("long").alias("cluster_inertia"),
+                     every.try_cast("long").alias("inertia"), "centroid_sha256"))
+    return found.vectors.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", *about.columns[1:])
