@@ -8,8 +8,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipsense.llm import (centroids, credentials, exact_duplicates, fertility, labelled, licenses, mixing, near_vectors, packing,
-                           quality, simhash, token_counts, toxicity)
+from clipsense.llm import (centroids, conversations, credentials, exact_duplicates, fertility, labelled, licenses,
+                           mixing, near_vectors, packing, quality, simhash, token_counts, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,3 +105,12 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
              .select("cluster", F.col("cluster_inertia").try_cast("long").alias("cluster_inertia"),
                      every.try_cast("long").alias("inertia"), "centroid_sha256"))
     return found.vectors.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", *about.columns[1:])
+
+
+def repaired_conversations(rows: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired messages."""
+    repair = conversations.repair_conversations(rows)
+    digests = conversations.conversation_digests(repair.messages).withColumnRenamed("conv_id", "id")
+    nothing_left = F.sha2(F.lit(""), 256)
+    return (repair.summary.join(digests, F.col("conv_id").eqNullSafe(F.col("id")), "left").drop("id")
+            .withColumn("repaired_sha256", F.coalesce("repaired_sha256", nothing_left)))
