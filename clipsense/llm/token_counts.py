@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from math import log
 
 import numpy as np
@@ -16,19 +17,26 @@ from clipsense.llm.texts import WordTable, each_text
 WORD_START = "▁"
 
 
-def unigram_scores(vocabulary: str) -> dict[str, float]:
-    """Log probabilities of the pieces of a SentencePiece model.
+def log_probabilities(scores: dict[str, float]) -> dict[str, float]:
+    """Scores of a vocabulary's pieces as log probabilities.
 
-    Models without probabilities rank their pieces; a piece's probability then
-    falls with its rank, as word frequencies do.
+    Whole numbers are ranks, as merge-based vocabularies have them: a piece's
+    probability then falls with its rank, as word frequencies do. Other scores
+    are log probabilities already.
     """
+    if not all(float(score).is_integer() for score in scores.values()):
+        return scores
+    total = log(sum(1 / (10 - score) for score in scores.values()) or 1)
+    return {piece: -log(10 - score) - total for piece, score in scores.items()}
+
+
+def unigram_scores(vocabulary: str) -> dict[str, float]:
+    """Log probabilities of the pieces of a SentencePiece model."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=vocabulary)
-    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    total = log(sum(1 / (10 - score) for _, score in pieces))
-    return {piece: -log(10 - score) - total for piece, score in pieces}
+    return log_probabilities({model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())
+                              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))})
 
 
 def terminal_counts(words: list[str], scores: dict[str, float]) -> list[int]:
@@ -65,6 +73,24 @@ def terminal_counts(words: list[str], scores: dict[str, float]) -> list[int]:
     return found
 
 
+def together(texts: Iterator[list[bytes]], words: int = 300_000) -> Iterator[list[list[bytes]]]:
+    """Texts in groups of about so many words, so that their new words go into one trie."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= words:
+            yield group
+            group, size = [], 0
+    yield group
+
+
+def counted(texts: list[list[bytes]], table: WordTable) -> list[tuple[int, int]]:
+    """Words and tokens of each text."""
+    tokens = iter(table([word for text in texts for word in text]))
+    return [(len(text), sum(islice(tokens, len(text)))) for text in texts]
+
+
 def token_count(text: Column, vocabulary: str) -> Column:
     """Words and tokens of whole texts; null counts as empty."""
     @F.arrow_udf("n_words long, n_tokens long")
@@ -79,7 +105,7 @@ def token_count(text: Column, vocabulary: str) -> Column:
 
         table = WordTable(tokens)
         for texts in batches:
-            rows = [(len(words), sum(table(words))) for words in map(bytes.split, each_text(texts))]
+            rows = [row for words in together(map(bytes.split, each_text(texts))) for row in counted(words, table)]
             yield pa.StructArray.from_arrays([pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 2).T],
                                              ["n_words", "n_tokens"])
 
