@@ -590,3 +590,105 @@ SELECT video_id, day, comments, positive, share_positive,
        share_positive - lag(share_positive) OVER (PARTITION BY video_id ORDER BY day) AS share_change
 FROM daily
 """
+
+# Replies followed upwards one link at a time; circles never reach a comment.
+COMMENT_THREADS_SQL = "WITH RECURSIVE" + SCORED_CURRENT_CTE + r""",
+below AS (
+  SELECT reply_id, parent_seq AS top_seq, 1 AS depth FROM comment_replies WHERE parent_reply_id IS NULL AND parent_seq IS NOT NULL
+  UNION ALL
+  SELECT r.reply_id, b.top_seq, b.depth + 1 FROM comment_replies r JOIN below b ON r.parent_reply_id = b.reply_id
+),
+top AS (
+  SELECT c.seq, cc.first_seq, cc.video_id, cc.score
+  FROM comment_captures c JOIN scored cc ON cc.video_id = c.video_id AND cc.author IS NOT DISTINCT FROM c.author
+    AND cc.published_at IS NOT DISTINCT FROM c.published_at AND cc.text IS NOT DISTINCT FROM c.text
+)
+SELECT t.first_seq, any_value(t.video_id) AS video_id, count(*) AS replies, max(b.depth) AS depth,
+       count(DISTINCT r.author) AS repliers, any_value(t.score) AS comment_score
+FROM below b JOIN comment_replies r USING (reply_id) JOIN top t ON t.seq = b.top_seq
+GROUP BY t.first_seq
+"""
+
+CAPTURE_ENGAGEMENT_SQL = r"""
+WITH one AS (
+  SELECT video_id, captured_at, author, published_at, text, arg_max({'likes': like_count}, seq).likes AS likes
+  FROM comment_captures GROUP BY ALL
+),
+cap AS (
+  SELECT video_id, captured_at, count(*) AS comments, CAST(sum(coalesce(likes, 0)) AS BIGINT) AS likes FROM one GROUP BY ALL
+),
+then_ AS (
+  SELECT c.*, (SELECT arg_max({'v': v.view_count}, (v.captured_at, v.seq)).v FROM video_captures v
+               WHERE v.video_id = c.video_id AND v.captured_at <= c.captured_at) AS views
+  FROM cap c
+)
+SELECT video_id, captured_at, comments, likes, TRY_CAST(views AS BIGINT) AS view_count,
+       1000 * comments / nullif(TRY_CAST(views AS BIGINT), 0) AS comments_per_1000_views
+FROM then_
+"""
+
+CHANNEL_AUDIENCE_OVERLAP_SQL = "WITH" + CONFORMED_CTE + """,
+m AS (
+  SELECT DISTINCT v.channel_id, c.author FROM comment_captures c
+  JOIN (SELECT video_id, arg_min(channel_id, seq) AS channel_id FROM conformed GROUP BY video_id) v USING (video_id)
+  WHERE c.author IS NOT NULL
+),
+n AS (SELECT channel_id, count(*) AS n FROM m GROUP BY 1),
+p AS (
+  SELECT a.channel_id, b.channel_id AS other_channel_id, count(*) AS shared
+  FROM m a JOIN m b ON a.author = b.author AND a.channel_id <> b.channel_id GROUP BY 1, 2
+),
+o AS (
+  SELECT p.*, shared / (a.n + b.n - shared) AS overlap
+  FROM p JOIN n a ON a.channel_id = p.channel_id JOIN n b ON b.channel_id = p.other_channel_id
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY overlap DESC, other_channel_id) AS rank FROM o)
+SELECT channel_id, CAST(rank AS INTEGER) AS rank, other_channel_id, shared, overlap FROM r WHERE rank <= 10
+"""
+
+VIDEO_VERSIONS_SQL = """
+WITH row_of AS (
+  SELECT *, {'a': title, 'b': description, 'c': channel_title, 'd': category_id, 'e': tags} AS described FROM video_captures
+),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND described IS NOT DISTINCT FROM lag(described) OVER w THEN 0 ELSE 1 END AS changed
+  FROM row_of WINDOW w AS (PARTITION BY video_id ORDER BY captured_at, seq)
+),
+numbered AS (SELECT *, sum(changed) OVER (PARTITION BY video_id ORDER BY captured_at, seq) AS version FROM marked),
+v AS (
+  SELECT video_id, version, min(captured_at) AS valid_from, arg_min(described, (captured_at, seq)) AS d, count(*) AS captures
+  FROM numbered GROUP BY 1, 2
+)
+SELECT video_id, CAST(version AS INTEGER) AS version, valid_from, lead(valid_from) OVER (PARTITION BY video_id ORDER BY version) AS valid_to,
+       d.a AS title, d.b AS description, d.c AS channel_title, d.d AS category_id, d.e AS tags, captures
+FROM v
+"""
+
+TAG_COOCCURRENCE_SQL = "WITH" + CURRENT_COMMENTS_CTE + "," + TAGS_CTE + """,
+t AS (
+  SELECT DISTINCT c.seq, CAST(c.published_at AS DATE) AS day, unnest(g.tags) AS tag
+  FROM current_comments c JOIN tags g USING (seq) WHERE c.published_at IS NOT NULL
+)
+SELECT a.day, a.tag AS tag_a, b.tag AS tag_b, count(*) AS comments
+FROM t a JOIN t b ON a.seq = b.seq AND a.tag < b.tag GROUP BY 1, 2, 3
+"""
+
+EMERGING_COMMENT_WORDS_SQL = "WITH" + CURRENT_COMMENTS_CTE + r""",
+known AS (SELECT list(w) AS words FROM (SELECT lower(word) AS w FROM stop_words UNION SELECT lower(term) FROM watch_terms)),
+c AS (SELECT seq, text, CAST(date_trunc('week', published_at) AS DATE) AS week FROM current_comments WHERE published_at IS NOT NULL),
+every AS (SELECT week, count(*) AS n FROM c GROUP BY 1),
+w AS (
+  SELECT DISTINCT seq, week, unnest(list_filter(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}'),
+                                                lambda t: NOT list_contains(k.words, t))) AS word
+  FROM c, known k
+),
+n AS (SELECT week, word, count(*) AS comments FROM w GROUP BY 1, 2),
+s AS (
+  SELECT n.week, n.word, n.comments, n.comments / e.n AS share, coalesce(o.comments, 0) / p.n AS prev_share
+  FROM n JOIN every e ON e.week = n.week JOIN every p ON p.week = n.week - 7
+  LEFT JOIN n o ON o.week = n.week - 7 AND o.word = n.word
+),
+r AS (SELECT *, round(share - prev_share, 9) AS rise FROM s),
+k AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY rise DESC, word) AS rank FROM r WHERE rise > 0)
+SELECT week, CAST(rank AS INTEGER) AS rank, word, comments, share, prev_share, rise FROM k WHERE rank <= 20
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all date and window arithmetic, and
 # adaptive execution so joins become broadcasts only when a side is measured
@@ -62,3 +62,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(frame: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder.
+
+    Repeated passes cut their plan here; a lost executor costs a re-read, not the
+    passes before.
+    """
+    shared_dir(frame.sparkSession)
+    return frame.checkpoint()

@@ -31,6 +31,15 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("label", T.IntegerType()),
         T.StructField("rated_at", T.TimestampType()),
     ]),
+    "comment_replies": T.StructType([
+        T.StructField("reply_id", T.LongType()),
+        T.StructField("parent_seq", T.LongType()),
+        T.StructField("parent_reply_id", T.LongType()),
+        T.StructField("author", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField("like_count", T.IntegerType()),
+    ]),
     "video_captures": T.StructType([
         T.StructField("seq", T.LongType()),
         T.StructField("captured_at", T.TimestampType()),

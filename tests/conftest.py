@@ -29,8 +29,8 @@ def spark():
     session.stop()
 
 
-TABLES = ["comment_captures", "comment_ratings", "video_captures", "transcript_captures", "feed_messages",
-          "landing_files", "lexicon_terms", "watch_terms", "stop_words"]
+TABLES = ["comment_captures", "comment_ratings", "comment_replies", "video_captures", "transcript_captures",
+          "feed_messages", "landing_files", "lexicon_terms", "watch_terms", "stop_words"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
