@@ -52,8 +52,9 @@ def word_tokens(text: Column, stop_words: list[str] | None = None) -> Column:
     Null or empty text gives an empty list.
     """
     # Maximal runs are the pieces between separator runs; runs shorter than
-    # two characters (and empty pieces) are dropped.
-    pieces = F.split(F.lower(text), WORD_SEPARATOR)
+    # two characters (and empty pieces) are dropped. Lower-casing would turn a
+    # dotted capital I into a letter and a mark, which cuts the word.
+    pieces = F.split(F.lower(F.translate(text, "İ", "i")), WORD_SEPARATOR)
     if stop_words:
         tokens = F.filter(pieces, lambda t: (F.length(t) >= 2) & ~t.isin(stop_words))
     else:

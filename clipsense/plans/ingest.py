@@ -11,7 +11,6 @@ from clipsense.sources import landing as ld
 from clipsense.sources.sinks import write_parquet
 from clipsense.sources.tables import read_table_stream
 from clipsense.streaming import jobs
-from clipsense.streaming.tables import BatchLog
 from clipsense.operators.enrich import enrich_comments
 from clipsense.plans.inputs import Inputs, use_utc
 
@@ -23,9 +22,8 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 def _landed(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Run the landing job over the landed files; messages and rejects stay beside the records."""
     out, checkpoint = scratch_path(spark, f"landed-{kind}"), scratch_path(spark, f"landed-{kind}-ckpt")
-    empty, _ = ld.land_records(_files(spark, root), kind)
     jobs.stream_landed_files(read_table_stream(spark, root, "landing_files"), kind, out, checkpoint).awaitTermination()
-    return BatchLog(spark, f"{out}/records").read(empty.schema)
+    return jobs.landed_records(spark, out)
 
 
 def land_comment_files(spark: SparkSession, root: str) -> DataFrame:
@@ -77,17 +75,15 @@ def encode_feed_messages(spark: SparkSession, root: str) -> DataFrame:
 def archive_feed_topics(spark: SparkSession, root: str) -> DataFrame:
     """Archive every feed topic to Parquet twice in a row; count archived and rejected rows.
 
-    The second run starts from the checkpoints of the first and adds nothing.
+    The second run starts from the checkpoint of the first and adds nothing.
     """
     use_utc(spark)
     archive = scratch_path(spark, "feed-archive")
-    checkpoints = scratch_path(spark, "feed-archive-checkpoints")
-    topics = ("comments", "transcripts", "videos")
+    checkpoint = scratch_path(spark, "feed-archive-checkpoint")
     for _ in range(2):
-        for q in fd.start_archive(read_table_stream(spark, root, "feed_messages"), archive, checkpoints, topics):
-            q.awaitTermination()
+        fd.start_archive(read_table_stream(spark, root, "feed_messages"), archive, checkpoint).awaitTermination()
     parts = []
-    for topic in topics:
+    for topic in fd.TOPICS:
         parts.append(fd.read_archive(spark, archive, topic)
                      .select(F.lit(topic).alias("topic"), F.lit(1).alias("a"), F.lit(0).alias("r")))
         parts.append(fd.read_archive(spark, archive, f"_rejects/{topic}")

@@ -215,19 +215,24 @@ def upsert_top_phrases(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select("video_id", "rank", "ngram", "frequency")
 
 
-def stream_upsert_serving_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the five serving tables current from their streams, all running together.
+def serve_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Keep the five serving tables current from their streams, all running together; the path of each.
 
-    The five queries run concurrently in one session, are restarted once from
-    their checkpoints, and each table's size is reported.
+    The five queries run concurrently in one session and are restarted once from
+    their checkpoints.
     """
-    jobs_ = [("comments", *_comments_job(spark, root)), ("videos", *_videos_job(spark, root))]
+    jobs_ = {"comments": _comments_job(spark, root), "videos": _videos_job(spark, root)}
     for kind in ("video", "author", "watchlist"):
         start, _, table = _windows_job(spark, root, kind)
-        jobs_.append((f"{kind}_windows", start, table))
-    _run_all([start for _, start, _ in jobs_], 2)
+        jobs_[f"{kind}_windows"] = start, table
+    _run_all([start for start, _ in jobs_.values()], 2)
+    return {name: table for name, (_, table) in jobs_.items()}
+
+
+def stream_upsert_serving_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The number of rows in each serving table after its stream has run."""
     sizes = [KeyedTable(spark, table).read().agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows")
-             for name, _, table in jobs_]
+             for name, table in serve_tables(spark, root).items()]
     out = sizes[0]
     for s in sizes[1:]:
         out = out.unionByName(s)

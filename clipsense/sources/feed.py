@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipsense.sources.landing import RECORDS, TYPED, is_json
+from clipsense.streaming.tables import BatchLog
 
 # Timestamps in messages: ISO-8601 with microseconds and the zone offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -82,27 +83,31 @@ def decode_records(values: DataFrame, schema, column: str = "value") -> DataFram
     return values.select(F.from_json(column, schema, JSON_OPTIONS).alias("r")).select("r.*")
 
 
-def start_archive(feed: DataFrame, root: str, checkpoint_root: str,
-                  topics: tuple[str, ...] = ("comments", "transcripts", "videos"),
-                  available_now: bool = True) -> list[StreamingQuery]:
+TOPICS = ("comments", "transcripts", "videos")
+
+
+def start_archive(feed: DataFrame, root: str, checkpoint: str, topics: tuple[str, ...] = TOPICS,
+                  available_now: bool = True) -> StreamingQuery:
     """Append each topic's decoded messages to ``root/<topic>`` and rejects to ``root/_rejects/<topic>``.
 
-    Every output is a Parquet file sink with its own checkpoint: a rerun or a
-    restart after failure continues from the committed offsets and writes each
-    message exactly once.
+    Every micro-batch is read once for all topics. Each output skips a batch that
+    it already holds, so a rerun or a restart after failure writes each message
+    exactly once.
     """
-    queries = []
-    for topic in topics:
-        rows, rejects = decode_messages(feed, topic)
-        for name, df, path in ((topic, rows, f"{root}/{topic}"),
-                               (f"{topic}_rejects", rejects, f"{root}/_rejects/{topic}")):
-            w = (df.writeStream.format("parquet").option("path", path)
-                 .option("checkpointLocation", f"{checkpoint_root}/{name}").outputMode("append"))
-            w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-            queries.append(w.start())
-    return queries
+    spark = feed.sparkSession
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("topic").isin(*topics)).persist()
+        for topic in topics:
+            rows, rejects = decode_messages(batch, topic)
+            BatchLog(spark, f"{root}/{topic}").append(rows, batch_id)
+            BatchLog(spark, f"{root}/_rejects/{topic}").append(rejects, batch_id)
+        batch.unpersist()
+
+    w = feed.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(archive)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
 def read_archive(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """Batch scan of one archived topic."""
-    return spark.read.parquet(f"{root}/{topic}")
+    return BatchLog(spark, f"{root}/{topic}").read()

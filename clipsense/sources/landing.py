@@ -97,7 +97,7 @@ def files_in(files: DataFrame, folder: str, prefix: str = "", suffix: str = ".js
 
 
 def parse_record_files(files: DataFrame, record: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(one row per record with ``path`` and struct ``r``, rejected files).
+    """(one row per record with ``path``, ``modified_at`` and struct ``r``, rejected files).
 
     An array gives a row per object in it, an object one row, ``[]`` no row.
     Fields that do not fit their type (a quoted number for an integer) are
@@ -107,7 +107,7 @@ def parse_record_files(files: DataFrame, record: T.StructType) -> tuple[DataFram
                                       lambda e: F.json_object_keys(e).isNotNull()), lambda e: F.from_json(e, record))
     parsed = files.withColumn("_recs", F.when(is_json(F.col("content")), F.coalesce(
         F.from_json("content", T.ArrayType(record)), one_by_one)))
-    rows = parsed.where(F.col("_recs").isNotNull()).select("path", F.explode("_recs").alias("r"))
+    rows = parsed.where(F.col("_recs").isNotNull()).select("path", "modified_at", F.explode("_recs").alias("r"))
     rejects = parsed.where(F.col("_recs").isNull()).select(
         "path", "modified_at", "content", F.lit("unreadable JSON").alias("reason"))
     return rows, rejects
@@ -241,35 +241,25 @@ def read_landing_stream(spark: SparkSession, folder: str, pattern: str = "*.json
                     F.col("value").alias("content")))
 
 
+#: Targets that this process has written, which it may therefore overwrite.
+CONVERTED: set[str] = set()
+
+
 def convert_to_parquet(spark: SparkSession, src: str, dst: str, fmt: str = "json",
                        pattern: str = "*.json") -> DataFrame:
     """Convert the files directly in ``src`` to Parquet at ``dst``, inferring the schema.
 
     Multi-line JSON documents (an array or an object per file) are read;
-    unreadable files are skipped. The conversion replaces what ``dst`` holds:
-    each run writes a new version folder under ``dst`` and readers see only the
-    newest committed one, so a rerun gives the same rows once. Nothing already
-    under ``dst`` is deleted. Returns the new version read back.
+    unreadable files are skipped. A target that this process wrote before is
+    overwritten, so running twice gives the same rows once. Any other existing folder
+    is left alone, and the conversion fails. Returns the target read back.
     """
-    from clipsense.streaming.tables import BatchLog
-
     reader = spark.read.format(fmt)
     if fmt == "json":
         reader = reader.option("multiLine", True).option("mode", "DROPMALFORMED")
     df = reader.load(f"{src.rstrip('/')}/{pattern}")
     if "_corrupt_record" in df.columns:
         df = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-    versions = BatchLog(spark, dst)
-    committed = versions.committed()
-    versions.append(df, committed[-1][0] + 1 if committed else 0)
-    return read_converted(spark, dst)
-
-
-def read_converted(spark: SparkSession, dst: str) -> DataFrame:
-    """The newest committed version written by ``convert_to_parquet``."""
-    from clipsense.streaming.tables import BatchLog
-
-    committed = BatchLog(spark, dst).committed()
-    if not committed:
-        raise FileNotFoundError(f"no converted data under {dst}")
-    return spark.read.parquet(committed[-1][1])
+    df.write.mode("overwrite" if dst in CONVERTED else "errorifexists").parquet(dst)
+    CONVERTED.add(dst)
+    return spark.read.parquet(dst)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -201,8 +201,8 @@ def stream_merge(changes: DataFrame, table: str, checkpoint: str, merge, quarant
                  key: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep a keyed table current from a change stream: one merge per micro-batch.
 
-    ``merge(changes, current)`` returns the new rows of the touched key
-    buckets; the table is created by the first batch. Rows with a null key part
+    ``merge(changes, current)`` returns the new rows of the touched
+    partitions; the table is created by the first batch. Rows with a null key part
     go to ``quarantine``.
     """
     served = KeyedTable(changes.sparkSession, table, key)
@@ -251,10 +251,11 @@ def stream_landed_files(files: DataFrame, kind: str, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Publish the records of landed files that arrive as rows (path, modified_at, content).
 
-    Every micro-batch writes, under ``out``: typed ``records`` with their path,
-    the same records as feed ``messages``, unreadable files with their content to
-    ``rejects``, and the paths read to ``seen``. A path seen before is ignored,
-    in later batches and after a restart too.
+    Every micro-batch writes, under ``out``: typed ``records`` with their path and
+    its ``modified_at``, the same records as feed ``messages``, unreadable files with their
+    content to ``rejects``, and the paths read to ``seen``. A path seen before is
+    ignored, in later batches and after a restart too, unless an earlier
+    version of it arrives late. ``landed_records`` then leaves out the later one.
     """
     records, messages, rejects, seen = (BatchLog(files.sparkSession, f"{out}/{name}")
                                         for name in ("records", "messages", "rejects", "seen"))
@@ -262,15 +263,33 @@ def stream_landed_files(files: DataFrame, kind: str, out: str, checkpoint: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if seen.has(batch_id):
             return
-        fresh = (files_in(batch, f"landing/{kind}")
-                 .join(seen.read("path string"), "path", "left_anti").persist())
+        known = first_versions(seen.read(SEEN)).withColumnRenamed("modified_at", "known_at")
+        fresh = (files_in(batch, f"landing/{kind}").join(known, "path", "left")
+                 .where("known_at IS NULL OR modified_at < known_at").drop("known_at").persist())
         rows, bad = parse_record_files(fresh, RECORDS[kind])
-        rows = rows.select("path", *TYPED[kind]())
+        rows = rows.select("path", "modified_at", *TYPED[kind]())
         records.append(rows, batch_id)
-        messages.append(fd.publish_to_feed(rows.drop("path"), kind), batch_id)
+        messages.append(fd.publish_to_feed(rows.drop("path", "modified_at"), kind), batch_id)
         rejects.append(bad, batch_id)
-        seen.append(fresh.select("path"), batch_id)
+        seen.append(fresh.select("path", "modified_at"), batch_id)
         fresh.unpersist()
 
     w = files.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(w, available_now).start()
+
+
+SEEN = "path string, modified_at timestamp"
+
+
+def first_versions(seen: DataFrame) -> DataFrame:
+    """The earliest version of every path read."""
+    return seen.groupBy("path").agg(F.min("modified_at").alias("modified_at"))
+
+
+def landed_records(spark: SparkSession, out: str) -> DataFrame:
+    """The records that ``stream_landed_files`` wrote under ``out``, from the earliest version of each file.
+
+    Versions are compared over all micro-batches, in whatever order they arrived.
+    """
+    first = first_versions(BatchLog(spark, f"{out}/seen").read(SEEN))
+    return BatchLog(spark, f"{out}/records").read().join(first, ["path", "modified_at"], "left_semi").drop("modified_at")

@@ -2,17 +2,15 @@
 
 Spark's Parquet file sink is exactly-once but append-only. Keyed serving
 tables (upserts) and revision feeds of update-mode aggregates are written from
-``foreachBatch`` instead, where a micro-batch may run again after a failure.
-Both outputs here write each batch into its own new folder named by batch id
-(plus a random suffix, so a crashed attempt is never overwritten). A log batch
-is committed once Spark's ``_SUCCESS`` marker exists; a table version once its
-manifest exists. A batch id that is already committed is skipped, so a replay
-changes nothing. Nothing is deleted.
+``foreachBatch`` instead, where a micro-batch may run again after a failure. A
+log writes each batch into its own new folder; a table lets Spark overwrite the
+partitions that a batch changes. Both tell which batches they already hold, so a
+replay changes nothing.
 """
 
 from __future__ import annotations
 
-import json
+import time
 import uuid
 from collections.abc import Callable
 
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipsense.session import saved
 from clipsense.sources import fs
 
 
@@ -66,102 +65,79 @@ class BatchLog(BatchFolders):
 
 
 class KeyedTable:
-    """A keyed table stored as hash buckets, rewritten bucket by bucket.
-
-    Rows are spread over ``buckets`` buckets by a hash of the key. A merge
-    reads only the buckets its changes touch, writes their new contents into a
-    new folder (partitioned by bucket) and then commits a manifest that maps
-    every bucket to the folder holding its current rows. Untouched buckets are
-    not rewritten, so a micro-batch costs its own size, not the table's. The
-    manifest of batch ``n`` is created once; a replayed batch finds it and is
-    skipped. Versions being read are never overwritten.
-
-    Size ``buckets`` so that one bucket is a comfortable task (a few hundred
-    MB): each written bucket is one task and one file per micro-batch. The
-    manifest keeps the number the table was created with; by default that is the
-    session's number of shuffle partitions, which is chosen for the data's size.
+    """A keyed table as Parquet partitioned by a hash of the key, kept current by partition overwrites.
+
+    A merge reads the partitions that its changes touch, saves their new rows and
+    lets Spark overwrite just those partitions. A finished micro-batch leaves a mark
+    and is skipped when replayed. After a failure in the middle of an overwrite,
+    the replay leaves out the partitions whose rows already tell its batch.
+
+    Only folders made by this object are overwritten. A table left by an earlier
+    run is copied into a new folder by the first merge and stays as it was.
+    ``buckets`` is the number of partitions, by default the session's number of
+    shuffle partitions; size it so that one partition is a comfortable task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None,
-                 buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
-        self._folders = BatchFolders(spark, self.path)
-
-    def _bucket_count(self, latest: dict | None) -> int:
-        if latest is not None:
-            return latest["bucket_count"]
-        return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _bucket(self, count: int) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(count)).cast("int")
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.own: str | None = None
 
-    def _touched(self, changes: DataFrame, count: int) -> list[int]:
-        return sorted(r[0] for r in changes.select(self._bucket(count).alias("b")).distinct().collect())
+    def _folder(self) -> str | None:
+        """The newest complete folder of the table. Names start with the time they were made at."""
+        names = fs.names_holding(self.spark, self.path, "run-*", "_SUCCESS")
+        return f"{self.path}/{names[-1]}" if names else None
 
-    def _manifest_dir(self) -> str:
-        return f"{self.path}/_manifests"
+    def _with_bucket(self, rows: DataFrame, folder: str | None) -> DataFrame:
+        count = int(folder.rpartition("-")[2]) if folder else self.buckets
+        return rows.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(count)).cast("int"))
 
-    def versions(self) -> list[int]:
-        names = fs.list_names(self.spark, self._manifest_dir())
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
-
-    def has(self, batch_id: int) -> bool:
-        return fs.exists(self.spark, f"{self._manifest_dir()}/{batch_id:012d}.json")
-
-    def _load(self, batch_id: int) -> dict:
-        return json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/{batch_id:012d}.json"))
-
-    def _latest(self) -> dict | None:
-        versions = self.versions()
-        return self._load(versions[-1]) if versions else None
-
-    def _scan(self, manifest: dict, buckets: list[int] | None = None) -> DataFrame:
-        schema = T.StructType.fromJson(manifest["schema"])
-        by_folder: dict[str, list[int]] = {}
-        for b, folder in manifest["buckets"].items():
-            if buckets is None or int(b) in buckets:
-                by_folder.setdefault(folder, []).append(int(b))
-        out = self.spark.createDataFrame([], schema)
-        for folder, bs in sorted(by_folder.items()):
-            part = (self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
-                    .where(F.col("_bucket").isin(bs)))
-            out = out.unionByName(part)
-        return out
+    def _touched(self, changes: DataFrame, folder: str | None) -> list[int]:
+        return [r[0] for r in self._with_bucket(changes, folder).select("_bucket").distinct().collect()]
 
     def current(self) -> DataFrame | None:
-        latest = self._latest()
-        return None if latest is None else self._scan(latest).drop("_bucket")
+        folder = self._folder()
+        return self.spark.read.parquet(folder).drop("_bucket", "_batch") if folder else None
 
     def rows_for(self, changes: DataFrame) -> DataFrame | None:
-        """Current rows of the buckets that ``changes`` touch (None before first use)."""
-        latest = self._latest()
-        if latest is None:
+        """Current rows of the partitions that ``changes`` touch (None before first use)."""
+        folder = self._folder()
+        if folder is None:
             return None
-        return self._scan(latest, self._touched(changes, self._bucket_count(latest))).drop("_bucket")
+        return self.spark.read.parquet(folder).where(F.col("_bucket").isin(self._touched(changes, folder))).drop("_bucket", "_batch")
 
     def merge(self, batch_id: int, changes: DataFrame,
               fn: Callable[[DataFrame, DataFrame | None], DataFrame]) -> bool:
-        """Apply ``fn(changes, current rows of the touched buckets)`` as version ``batch_id``."""
-        if self.has(batch_id):
+        """Apply ``fn(changes, current rows of the touched partitions)`` as micro-batch ``batch_id``."""
+        mark = f"{self.path}/_merged/{batch_id:012d}"
+        if fs.exists(self.spark, mark):
+            return False
+        folder = self._folder()
+        stored = self.spark.read.parquet(folder) if folder else None
+        have = [] if stored is None else [
+            r[0] for r in stored.where(F.col("_batch") >= batch_id).select("_bucket").distinct().collect()]
+        touched = [b for b in self._touched(changes, folder) if b not in have]
+        if stored is not None and not touched:
+            fs.write_text(self.spark, mark, "")
             return False
-        latest = self._latest()
-        count = self._bucket_count(latest)
-        touched = self._touched(changes, count)
-        current = None
-        if latest is not None:
-            current = self._scan(latest, touched).drop("_bucket")
-        new = fn(changes, current).withColumn("_bucket", self._bucket(count))
-        folder = self._folders.new_folder(batch_id)
-        # One task per bucket writes one file per bucket and batch.
-        new.repartition(count, "_bucket").write.partitionBy("_bucket").parquet(folder)
-        buckets = dict(latest["buckets"]) if latest else {}
-        for b in touched:
-            buckets[str(b)] = folder
-        manifest = {"batch": batch_id, "schema": new.schema.jsonValue(), "bucket_count": count, "buckets": buckets}
-        fs.write_text(self.spark, f"{self._manifest_dir()}/{batch_id:012d}.json", json.dumps(manifest))
+        new = self._with_bucket(changes, folder).where(F.col("_bucket").isin(touched)).drop("_bucket")
+        before = None if stored is None else stored.where(F.col("_bucket").isin(touched)).drop("_bucket", "_batch")
+        rows = self._with_bucket(saved(fn(new, before)), folder).withColumn("_batch", F.lit(batch_id).cast("long"))
+        if folder is None or folder != self.own:
+            count = folder.rpartition("-")[2] if folder else self.buckets
+            self.own = f"{self.path}/run-{time.time_ns():020d}-{count}"
+            # A partition without rows keeps the columns of an empty table.
+            rows.limit(0).drop("_bucket").write.parquet(f"{self.own}/_bucket=-1")
+            if stored is not None:
+                rows = rows.unionByName(stored.where(~F.col("_bucket").isin([-1, *touched])))
+            writer = rows.repartition(int(count), "_bucket").write.mode("append")
+        else:
+            writer = (rows.repartition(len(touched), "_bucket").write.mode("overwrite")
+                      .option("partitionOverwriteMode", "dynamic"))
+        writer.partitionBy("_bucket").parquet(self.own)
+        fs.write_text(self.spark, mark, "")
         return True
 
     def read(self) -> DataFrame:

@@ -79,10 +79,12 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(df, con, sql: str):
-    cols = df.columns
-    got = rows_of(df.collect())
-    want = rows_of(con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall())
+def assert_equal_rows(got: list, want: list):
+    """Compare the results of ``rows_of``, floats within rounding."""
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     if len(got) != len(want) or bad:
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; first differences {bad[:3]}")
+
+
+def assert_same_rows(df, con, sql: str):
+    assert_equal_rows(rows_of(df.collect()), rows_of(con.execute(f"SELECT {', '.join(df.columns)} FROM ({sql})").fetchall()))

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clipsense.operators import merge as mg
@@ -74,8 +76,9 @@ def test_watermark_drops_late_rows(spark):
     assert totals["1 hour"] == {10: 2, 20: 1}
 
 
-def test_keyed_table_rewrites_only_touched_buckets(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), ["k"], buckets=4)
+def test_keyed_table_rewrites_only_touched_partitions(spark):
+    path = tempfile.mkdtemp(prefix="kt-")
+    table = KeyedTable(spark, path, ["k"], buckets=4)
     first = spark.createDataFrame([(f"k{i}", 1, i) for i in range(20)], "k string, v long, seq long")
 
     def upsert(ch, cur):
@@ -87,8 +90,40 @@ def test_keyed_table_rewrites_only_touched_buckets(spark):
     assert not table.merge(1, change.withColumn("v", F.lit(99).cast("long")), upsert)
     want = {f"k{i}": 1 for i in range(20)} | {"k3": 2, "new": 7}
     assert {r.k: r.v for r in table.read().collect()} == want
-    manifest = table._load(1)["buckets"]
-    assert len(set(manifest.values())) == 2
+    stored = spark.read.parquet(table.own).groupBy("_bucket").agg(F.min("_batch"), F.max("_batch")).collect()
+    assert sorted((a, b) for _, a, b in stored) in ([(0, 0)] * 3 + [(1, 1)], [(0, 0)] * 2 + [(1, 1)] * 2)
+
+    # A later run copies the table before it changes it.
+    later = KeyedTable(spark, path, ["k"], buckets=9)
+    assert not later.merge(1, change, upsert)
+    assert later.merge(2, change.withColumn("v", F.lit(5).cast("long")), upsert)
+    assert {r.k: r.v for r in later.read().collect()} == want | {"k3": 5, "new": 5}
+    assert {r.k: r.v for r in spark.read.parquet(table.own).collect()} == want
+
+
+def test_partitions_missing_after_a_failure_are_merged_by_the_replay(spark, monkeypatch):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), ["k"], buckets=4)
+    rows = spark.createDataFrame([(f"k{i}", 1) for i in range(20)], "k string, v long")
+
+    def add(ch, cur):
+        return (ch if cur is None else ch.unionByName(cur)).groupBy("k").agg(F.sum("v").alias("v"))
+
+    table.merge(0, rows, add)
+    half = table._with_bucket(rows, table.own).where("_bucket < 2").drop("_bucket")
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        # Stands in for a batch that failed after some of its partitions.
+        broken.setattr("clipsense.sources.fs.write_text", lambda *a: 1 / 0)
+        table.merge(1, half, add)
+    assert table.merge(1, rows, add)
+    assert {r.v for r in table.read().collect()} == {2}
+    assert not table.merge(1, rows, add)
+
+
+def test_empty_first_batch_makes_an_empty_table(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), ["k"], buckets=2)
+    rows = spark.createDataFrame([("a", 1)], "k string, v long")
+    assert table.merge(0, rows.where("false"), lambda ch, cur: ch) and table.read().collect() == []
+    assert table.merge(1, rows, lambda ch, cur: ch.unionByName(cur)) and [tuple(r) for r in table.read().collect()] == [("a", 1)]
 
 
 def test_landing_stream_reads_new_files_once(spark):
@@ -170,6 +205,13 @@ def test_convert_to_parquet_replaces_target(spark):
     got = sorted((r.text, r.start, r.duration, r.video_id) for r in out.collect())
     assert got == [("one", 0.0, 1.5, "v"), ("three", 3.5, None, "w"), ("two", 1.5, 2.0, "v")]
     assert dict(out.dtypes)["start"] == "double"
+    assert spark.read.parquet(target).count() == 3
+    os.remove(os.path.join(src, "b.json"))
+    assert convert_to_parquet(spark, src, target).count() == spark.read.parquet(target).count() == 2
+    other = os.path.join(base, "not ours")
+    spark.range(3).write.parquet(other)
+    with pytest.raises(AnalysisException):
+        convert_to_parquet(spark, src, other)
 
 
 def test_complete_mode_gives_the_same_table(spark):
@@ -186,6 +228,18 @@ def test_complete_mode_gives_the_same_table(spark):
     assert rows_of(got.collect()) == rows_of(expected.collect())
 
 
+def test_the_earliest_version_of_a_file_wins_even_if_it_arrives_last(spark):
+    base, t = tempfile.mkdtemp(prefix="late-test-"), dt.datetime(2026, 3, 1, 10)
+    # Made-up landed files for the test.
+    versions = [(2, '[{"textDisplay": "second"}, {"textDisplay": "more"}]'), (5, '{"textDisplay": "third"}'), (0, '{"textDisplay": "first"}')]
+    for i, (hour, content) in enumerate(versions):
+        rows = [("landing/comments/a.json", t + dt.timedelta(hours=hour), 9, content), (f"landing/comments/b{i}.json", t, 9, '{"textDisplay": "b"}')]
+        spark.createDataFrame(rows, SCHEMAS["landing_files"]).coalesce(1).write.parquet(f"{base}/src/b{i}")
+        stream = spark.readStream.schema(SCHEMAS["landing_files"]).parquet(f"{base}/src/*")
+        jobs.stream_landed_files(stream, "comments", f"{base}/out", f"{base}/ckpt").awaitTermination()
+    assert sorted(r.text for r in jobs.landed_records(spark, f"{base}/out").collect()) == ["b", "b", "b", "first"]
+
+
 def test_merge_times_and_landed_rows_survive_a_restart(spark):
     base = tempfile.mkdtemp(prefix="restart-test-")
     t = dt.datetime(2026, 3, 1, 10)

@@ -7,7 +7,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from clipsense.functions.text import word_tokens
 from clipsense.plans import comments, transcripts
 from tests.conftest import data_dir
 
@@ -110,3 +112,8 @@ def test_transcript_tokens_match_python(spark, folder):
             for s in segs}
     got = {(r.video_id, r.seg_index): list(r.tokens) for r in transcripts.transcript_tokens(spark, root).collect()}
     assert got == want
+
+
+def test_words_with_a_dotted_capital_i_stay_whole(spark):
+    row = spark.range(1).select(word_tokens(F.lit("İstanbul, DİL_1 x ŞI"), ["dil"]).alias("words")).first()
+    assert row.words == ["istanbul", "dil_1", "şi"]
