@@ -64,7 +64,9 @@ def word_encoder(tokenizer_path: str):
         cut = []
         for w in words:
             found = LETTERS_THEN_MARKS.fullmatch(w.decode("utf-8", "replace"))
-            letters, marks = found.groups() if found else (None, "")
+            letters, marks = found.groups() if found else ("", "")
+            if not letters.lower().isalpha():  # a dotted capital I leaves a mark of its own, which joins the others
+                found = None
             cut.append((letters.lower().encode() if letters.isascii() else letters.encode(), marks.encode())
                        if found else (w, b""))
         heads, tails = parts([a for a, _ in cut]), parts([b for _, b in cut])

@@ -35,6 +35,16 @@ def test_packed_ids_equal_whole_text_tokens(spark):
         assert sum(n for _, n in parts) <= 64
 
 
+def test_ids_of_letters_that_change_with_their_case(spark):
+    rng = np.random.default_rng(9)
+    signs = ["İ", "i\u0307", "ı", "ß", "ẞ", "Σ", "A", "z", "é", "e\u0301", ",", "!", "..", "$", "1", "'s"]
+    words = ["SEVGİ,", "VE", "BİLGİ.", *("".join(rng.choice(signs, rng.integers(1, 6))) for _ in range(3000))]
+    tokenizer = Tokenizer.from_file(WORDS)
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    sums = {i: zlib.crc32(np.array([*tokenizer.encode(w, add_special_tokens=False).ids, 1], "<u4").tobytes()) for i, w in enumerate(words)}
+    assert {r.doc_id: r.ids_crc32 for r in pack_documents(docs, WORDS).collect()} == sums
+
+
 @pytest.mark.parametrize("kind", ["even", "short", "long", "one length", "few"])
 def test_histogram_is_packed_tightly(kind):
     rng, capacity = np.random.default_rng(2), 512
