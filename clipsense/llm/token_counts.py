@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import islice
 from math import log
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from clipsense.llm.texts import WordTable, each_text
 
 #: Marks the start of a word in SentencePiece vocabularies.
 WORD_START = "▁"
+#: Stands for letters that no piece ends with.
+NO_PIECE = object()
 
 
 def log_probabilities(scores: dict[str, float]) -> dict[str, float]:
@@ -39,7 +43,19 @@ def unigram_scores(vocabulary: str) -> dict[str, float]:
                               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))})
 
 
-def terminal_counts(words: list[str], scores: dict[str, float]) -> list[int]:
+class Endings(NamedTuple):
+    """Every ending of a piece with its score if it is a piece itself, and the score of a single byte."""
+
+    scores: dict[str, float | None]
+    byte: float
+
+
+def piece_endings(scores: dict[str, float]) -> Endings:
+    endings = dict.fromkeys(piece[at:] for piece in scores for at in range(len(piece)))
+    return Endings(endings | scores, min(scores.values(), default=0.0) - 1)
+
+
+def terminal_counts(words: list[str], pieces: Endings) -> list[int]:
     """Tokens of each word's most probable segmentation into pieces.
 
     ``words`` are distinct and sorted, which is the order in which a walk through
@@ -49,25 +65,22 @@ def terminal_counts(words: list[str], scores: dict[str, float]) -> list[int]:
     probable than any piece. Of equally probable segmentations the one with
     fewer tokens counts.
     """
-    longest = max(map(len, scores), default=1)
-    byte = min(scores.values(), default=0.0) - 1
+    scores, byte = pieces
     path, best, count, found = "", [0.0], [0], []
     for word in words:
-        shared = 0
-        for a, b in zip(path, word):
-            if a != b:
-                break
-            shared += 1
+        shared = len(commonprefix((path, word)))
         del best[shared + 1:], count[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
             size = len(word[end - 1].encode("utf-8", "replace"))
-            top = (best[end - 1] + size * byte, -count[end - 1] - size)
-            for start in range(max(0, end - longest), end):
-                score = scores.get(word[start:end])
-                if score is not None:
-                    top = max(top, (best[start] + score, -count[start] - 1))
-            best.append(top[0])
-            count.append(-top[1])
+            top, tokens = best[end - 1] + size * byte, count[end - 1] + size
+            for start in range(end - 1, -1, -1):
+                score = scores.get(word[start:end], NO_PIECE)
+                if score is NO_PIECE:  # no piece ends like this, so no longer one does
+                    break
+                if score is not None and (better := best[start] + score) >= top and (better > top or count[start] + 1 < tokens):
+                    top, tokens = better, count[start] + 1
+            best.append(top)
+            count.append(tokens)
         path = word
         found.append(count[-1])
     return found
@@ -95,12 +108,12 @@ def token_count(text: Column, vocabulary: str) -> Column:
     """Words and tokens of whole texts; null counts as empty."""
     @F.arrow_udf("n_words long, n_tokens long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scores = unigram_scores(vocabulary)
+        pieces = piece_endings(unigram_scores(vocabulary))
 
         def tokens(words: list[bytes]) -> list[int]:
             marked = [WORD_START + w.decode("utf-8", "replace") for w in words]
             distinct = sorted(set(marked))
-            known = dict(zip(distinct, terminal_counts(distinct, scores)))
+            known = dict(zip(distinct, terminal_counts(distinct, pieces)))
             return [known[w] for w in marked]
 
         table = WordTable(tokens)
