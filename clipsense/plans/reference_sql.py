@@ -692,3 +692,47 @@ r AS (SELECT *, round(share - prev_share, 9) AS rise FROM s),
 k AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY rise DESC, word) AS rank FROM r WHERE rise > 0)
 SELECT week, CAST(rank AS INTEGER) AS rank, word, comments, share, prev_share, rise FROM k WHERE rank <= 20
 """
+
+PHRASE_RECEPTION_SQL = "WITH" + SCORED_CURRENT_CTE + "," + TOKENS_CTE + """,
+moods AS (SELECT video_id, count(*) AS comments, avg(score) AS mood FROM scored GROUP BY video_id)
+SELECT ngram, count(*) AS videos, CAST(sum(comments) AS BIGINT) AS comments, avg(mood) AS avg_mood
+FROM counts JOIN moods USING (video_id) GROUP BY ngram HAVING count(*) >= 2
+"""
+
+DISCUSSED_PASSAGES_SQL = "WITH" + SCORED_CURRENT_CTE + "," + TOKENS_CTE + r""",
+words AS (
+  SELECT c.video_id, c.seq, c.score,
+         list_filter(regexp_extract_all(lower(c.text), '[\p{L}\p{N}_]{2,}'), lambda t: NOT list_contains(w.words, t)) AS tokens
+  FROM scored c, stops w
+),
+said AS (
+  SELECT video_id, seq, score, array_to_string(tokens[pos: pos + 1], ' ') AS ngram
+  FROM words CROSS JOIN LATERAL (SELECT unnest(range(1, greatest(len(tokens), 1))) AS pos)
+),
+taken_up AS (SELECT DISTINCT video_id, g.seg_index, seq, score FROM said JOIN grams g USING (video_id, ngram)),
+passages AS (SELECT video_id, seg_index, count(*) AS comments, avg(score) AS avg_score FROM taken_up GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY video_id ORDER BY comments DESC, seg_index) AS INTEGER) AS rank FROM passages
+)
+SELECT video_id, rank, seg_index, start, text, comments, avg_score
+FROM ranked JOIN segments USING (video_id, seg_index) WHERE rank <= 10
+"""
+
+COORDINATED_COMMENTERS_SQL = "WITH RECURSIVE" + CURRENT_COMMENTS_CTE + """,
+written AS (SELECT DISTINCT author, video_id, published_at FROM current_comments WHERE author IS NOT NULL AND published_at IS NOT NULL),
+sizes AS (SELECT author, count(DISTINCT video_id) AS size FROM written GROUP BY author),
+met AS (
+  SELECT DISTINCT x.author AS a, y.author AS b, x.video_id FROM written x JOIN written y
+  ON x.video_id = y.video_id AND x.author <> y.author
+     AND y.published_at BETWEEN x.published_at - INTERVAL 10 MINUTE AND x.published_at + INTERVAL 10 MINUTE
+),
+partners AS (
+  SELECT a, b FROM met JOIN sizes s ON s.author = a JOIN sizes t ON t.author = b
+  GROUP BY a, b, s.size, t.size HAVING count(*) >= 3 AND 5 * count(*) >= greatest(s.size, t.size)
+),
+reached AS (SELECT a, a AS other FROM partners UNION SELECT r.a, p.b FROM reached r JOIN partners p ON p.a = r.other)
+SELECT author, ring, ring_size, partners, videos
+FROM (SELECT a AS author, min(other) AS ring, count(*) AS ring_size FROM reached GROUP BY a)
+JOIN (SELECT a AS author, count(DISTINCT b) AS partners, count(DISTINCT video_id) AS videos
+      FROM met JOIN partners USING (a, b) GROUP BY a) USING (author)
+"""
