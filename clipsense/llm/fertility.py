@@ -111,7 +111,13 @@ def text_measures(text: Column, vocabulary: str) -> Column:
 #: How far a document may lie below and above its group's median: in half distances of the quartiles, and
 #: at least this much, so that small or uniform groups don't reject ordinary texts. Ordinary short texts are
 #: more varied than long ones, while spoiled texts are less varied, so entropy has a narrower lower side.
-BANDS = {"chars_per_token": (20.0, 20.0, 0.6), "byte_share": (20.0, 20.0, 0.3), "token_entropy": (6.0, 25.0, 0.04)}
+#: Characters per token are compared by their logarithm: however varied a group is, its lower limit stays above zero.
+BANDS = {"chars_per_token": (8.0, 8.0, 0.45), "byte_share": (8.0, 8.0, 0.15), "token_entropy": (6.0, 25.0, 0.04)}
+
+
+def comparable(measure: str) -> Column:
+    """A measure on the scale that its band is given in."""
+    return F.ln(measure) if measure == "chars_per_token" else F.col(measure)
 
 
 def outside_bands(measured: DataFrame, by: str, bands: dict[str, tuple[float, float, float]] = BANDS) -> DataFrame:
@@ -121,13 +127,13 @@ def outside_bands(measured: DataFrame, by: str, bands: dict[str, tuple[float, fl
     50 words. Null measures are inside.
     """
     quartiles = measured.where("n_words >= 50").groupBy(F.col(by).alias("band_of")).agg(
-        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_quartiles") for m in bands])
+        *[F.percentile_approx(comparable(m), [0.25, 0.5, 0.75], 1000).alias(f"{m}_quartiles") for m in bands])
     outside = F.lit(False)
     for m, (below, above, least) in bands.items():
         first, middle, third = (F.col(f"{m}_quartiles")[i] for i in range(3))
         spread = (third - first) / 2
-        far = (F.col(m) < middle - F.greatest(below * spread, F.lit(least))) | (
-            F.col(m) > middle + F.greatest(above * spread, F.lit(least)))
+        far = (comparable(m) < middle - F.greatest(below * spread, F.lit(least))) | (
+            comparable(m) > middle + F.greatest(above * spread, F.lit(least)))
         outside = outside | F.coalesce(far, F.lit(False))
     return (measured.join(F.broadcast(quartiles), F.col(by).eqNullSafe(F.col("band_of")), "left")
             .withColumn("outside", outside).select(*measured.columns, "outside"))
