@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,3 +95,13 @@ def archive_feed_topics(spark: SparkSession, root: str) -> DataFrame:
         rows = rows.unionByName(p)
     return rows.groupBy("topic").agg(F.sum("a").cast("long").alias("archived_rows"),
                                      F.sum("r").cast("long").alias("rejected_rows"))
+
+
+def compact_feed_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the feed by topic and day without re-sent copies; count records and copies of each day."""
+    archive = scratch_path(spark, "compact-archive")
+    fd.compact_archive(Inputs(spark, root).table("feed_messages"), archive)
+    days = [spark.read.schema("copies long, day date").parquet(f"{archive}/{topic}").select(F.lit(topic).alias("topic"), "day", "copies")
+            for topic in fd.TOPICS]
+    return (reduce(DataFrame.unionByName, days).groupBy("topic", "day")
+            .agg(F.count("*").alias("records"), F.sum(F.col("copies") - 1).alias("copies_removed")))

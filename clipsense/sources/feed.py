@@ -53,17 +53,17 @@ def is_json_object(value: Column) -> Column:
     return F.json_object_keys(value).isNotNull() & is_json(value)
 
 
-def decode_messages(feed: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, rejects) of one topic.
+def decode_messages(feed: DataFrame, topic: str, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, rejects) of one topic; typed rows have the columns ``keep`` of their message as well.
 
     A value that is null, not JSON or not a JSON object is rejected and kept
     with its topic, partition, offset and raw value.
     """
     msgs = feed.where(F.col("topic") == topic).withColumn("_ok", F.coalesce(is_json_object(F.col("value")),
                                                                             F.lit(False)))
-    good = msgs.where("_ok").select("kafka_partition", "msg_offset",
+    good = msgs.where("_ok").select("kafka_partition", "msg_offset", *keep,
                                     F.from_json("value", RECORDS[topic]).alias("r"))
-    rows = good.select("kafka_partition", "msg_offset", *TYPED[topic]())
+    rows = good.select("kafka_partition", "msg_offset", *keep, *TYPED[topic]())
     rejects = msgs.where(~F.col("_ok")).select("topic", "kafka_partition", "msg_offset", "value")
     return rows, rejects
 
@@ -111,3 +111,29 @@ def start_archive(feed: DataFrame, root: str, checkpoint: str, topics: tuple[str
 def read_archive(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """Batch scan of one archived topic."""
     return BatchLog(spark, f"{root}/{topic}").read()
+
+
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Each different message of a topic once, where it first arrived, with its ``day`` and number of ``copies``.
+
+    Copies have equal values, whatever their partition and offset. They are counted before the
+    shuffle, so a message sent very often leaves each task as one row.
+    """
+    first = F.min(F.struct("msg_time", "kafka_partition", "msg_offset")).alias("first")
+    return (feed.groupBy("topic", "value").agg(first, F.count("*").alias("copies"))
+            .select("topic", "value", "first.*", F.to_date("first.msg_time").alias("day"), "copies"))
+
+
+def compact_archive(feed: DataFrame, root: str, topics: tuple[str, ...] = TOPICS) -> None:
+    """Write each different message once to ``root/<topic>/day=<UTC date of its first arrival>``.
+
+    Holds the decoded columns of the archive and ``copies``, the number of messages that had this value.
+    Messages that can't be decoded are left out. The same feed always gives the same archive. ``root`` must be a
+    new folder: readers move on to it when it is complete.
+    """
+    messages = distinct_messages(feed.where(F.col("topic").isin(*topics) & F.col("value").isNotNull()))
+    for topic in topics:
+        own = messages.where(F.col("topic") == topic)
+        rows, _ = decode_messages(own, topic, "day", "copies")
+        # Rebalancing gives each day few files, and splits a day that is too large for one task.
+        rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{root}/{topic}")
