@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clipsense.functions.text import word_tokens
+from clipsense.functions.text import ngrams, word_tokens
 from clipsense.plans import comments, transcripts
 from tests.conftest import data_dir
 
@@ -117,3 +117,10 @@ def test_transcript_tokens_match_python(spark, folder):
 def test_words_with_a_dotted_capital_i_stay_whole(spark):
     row = spark.range(1).select(word_tokens(F.lit("İstanbul, DİL_1 x ŞI"), ["dil"]).alias("words")).first()
     assert row.words == ["istanbul", "dil_1", "şi"]
+
+
+def test_tokens_are_computed_once_for_all_runs(spark):
+    rows = spark.range(1).select(F.concat(F.lit("one two three "), F.col("id").cast("string"), F.lit("0")).alias("text"))
+    found = rows.select(ngrams(word_tokens(F.col("text")), 2).alias("pairs"))
+    assert found.first().pairs == ["one two", "two three", "three 00"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
