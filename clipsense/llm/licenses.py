@@ -65,12 +65,20 @@ def anchor_words(overlap: float) -> list[str]:
     return sorted(chosen)
 
 
+def plain_words(text: Column) -> Column:
+    """Lower-cased words of a text, without punctuation."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def pairs_of(words: Column) -> Column:
+    """Each word with the next one; null where either is missing."""
+    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
 def grams(text: Column) -> Column:
     """Distinct words and word pairs of a paragraph, lower-cased, without punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.concat(words, pairs))
+    words = plain_words(text)
+    return F.array_distinct(F.array_compact(F.concat(words, pairs_of(words))))
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
@@ -111,51 +119,65 @@ def paragraphs(docs: DataFrame, possible: str) -> DataFrame:
 
 @dataclass
 class LicenseModel:
-    """A classifier of paragraphs and the least probability at which it is believed."""
+    """A classifier of paragraphs, the words that it knows and the least probability at which it is believed."""
 
+    known: list[str]
     hashing: HashingTF
     classifier: LogisticRegressionModel
     least: float
 
 
-def fit_licenses(docs: DataFrame, features: int = 1 << 14, sample_rows: int = 4_000, accepted: float = 0.001,
-                 alike: float = 0.4) -> LicenseModel:
+def marked(rows: DataFrame, known: list[str]) -> DataFrame:
+    """Add ``grams``: the words and pairs of ``known`` that a text holds, and a mark for each doubling of its other words."""
+    def marks(words: Column) -> Column:
+        other = F.size(F.filter(words, lambda w: w.isNull()))
+        doublings = F.transform(F.sequence(F.lit(0), F.floor(F.log2(other + 1)).cast("int")), lambda n: F.concat(F.lit("+"), n.cast("string")))
+        return F.array_distinct(F.concat(F.array_compact(words), F.filter(pairs_of(words), lambda pair: pair.isin(known)), doublings))
+
+    # Bound to a variable, as each mention of the words would compute them again.
+    familiar = F.transform(plain_words(F.col("text")), lambda w: F.when(w.isin(known), w))
+    return rows.withColumn("grams", F.transform(F.array(familiar), marks)[0])
+
+
+def fit_licenses(docs: DataFrame, features: int = 1 << 14, accepted: float = 0.001, alike: float = 0.4) -> LicenseModel:
     """Learn licence families from templates, and the unknown class from ordinary paragraphs.
 
-    At most ``sample_rows`` documents supply the unknown class: one paragraph
-    each, chosen by a hash, that has no word typical of licences and less than
-    the share ``alike`` of any template. A second such set calibrates the least probability: at most the share ``accepted`` of
-    its paragraphs would pass for a licence.
+    Every line of every document counts as an ordinary paragraph, unless it has a word
+    typical of licences or at least the share ``alike`` of any template. Lines that look the same to
+    the classifier are counted together and weigh by their number; all of them weigh as much as all notices,
+    whatever the size of the corpus. The least probability is such that at most the share ``accepted`` of
+    the ordinary paragraphs would pass for a licence.
     """
     spark = docs.sparkSession
     notices = [(float(FAMILIES.index(family)), before + text + after)
                for family, texts in TEMPLATES.items() for text in texts for before, after in AROUND]
-    known = spark.createDataFrame(notices, "label double, text string")
-    typical = F.array(*[F.lit(w) for w in ("license", "licensed", "licence", "copyright", "rights", "permission")])
-    plain = (docs.where("text IS NOT NULL").select("doc_id", "text")
-             .join(docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "doc_id")
-             .select(F.explode(F.slice(F.shuffle(F.split("text", "\n"), 3), 1, 2)).alias("text"))
-             .where(~F.arrays_overlap(grams(F.col("text")), typical))
-             .crossJoin(F.broadcast(template_grams(spark).agg(F.flatten(F.collect_list("templates")).alias("templates"))))
-             .where(nearest_share(grams(F.col("text"))) < alike))
+    notice_rows = spark.createDataFrame(notices, "label double, text string")
+    typical = ["license", "licensed", "licence", "copyright", "rights", "permission"]
+    known = sorted({row.gram for row in notice_rows.select(F.explode(grams(F.col("text"))).alias("gram")).collect()} | set(typical))
+    lines = docs.where("text IS NOT NULL").select(F.explode(F.split("text", "\n")).alias("text"))
+    # Saved before the filters, which would otherwise run on every line instead of once for equal ones.
+    looks = saved(marked(lines, known).groupBy(F.sort_array("grams").alias("grams")).agg(F.count("*").alias("lines")))
+    plain = saved(looks.where(~F.arrays_overlap("grams", F.array(*[F.lit(w) for w in typical])))
+                  .crossJoin(F.broadcast(template_grams(spark).agg(F.flatten(F.collect_list("templates")).alias("templates"))))
+                  .where(nearest_share(F.col("grams")) < alike).select("grams", "lines"))
+    every = plain.agg(F.sum("lines")).first()[0] or 1
+    train = (plain.select(F.lit(0.0).alias("label"), "grams", (F.col("lines") * F.lit(len(notices) / every)).alias("weight"))
+             .unionByName(marked(notice_rows, known).select("label", "grams", F.lit(1.0).alias("weight"))))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
-    plain = saved(plain.select(F.lit(0.0).alias("label"), "text", (F.xxhash64("text") % 2 == 0).alias("fit")))
-    train = plain.where("fit").select("label", "text").unionByName(known)
-    fitted = LogisticRegression(regParam=1e-3, maxIter=30, family="multinomial").fit(
-        saved(hashing.transform(train.withColumn("grams", grams(F.col("text")))).select("label", "features")))
-    model = LicenseModel(hashing, fitted, 0.0)
-    level = (classified(plain.where("NOT fit").select("text"), model)
-             .agg(F.percentile_approx("probability", 1 - accepted, 10_000)).first()[0])
-    return LicenseModel(hashing, fitted, max(0.5, level or 0.0))
+    fitted = LogisticRegression(regParam=1e-3, maxIter=30, family="multinomial", weightCol="weight").fit(
+        hashing.transform(train).select("label", "features", "weight"))
+    model = LicenseModel(known, hashing, fitted, 0.0)
+    # Rounded up, so that few different values are kept however many lines there are.
+    level = classified(plain, model).agg(F.percentile(F.ceil(F.col("probability") * 10_000), 1 - accepted, F.col("lines"))).first()[0]
+    return LicenseModel(known, hashing, fitted, max(0.5, (level or 0.0) / 10_000))
 
 
 def classified(rows: DataFrame, model: LicenseModel) -> DataFrame:
-    """Add each paragraph's most probable licence family and its probability."""
-    scored = model.classifier.transform(model.hashing.transform(rows.withColumn("grams", grams(F.col("text")))))
+    """Add the most probable licence family of each paragraph's ``grams`` and its probability."""
+    scored = model.classifier.transform(model.hashing.transform(rows))
     chances = F.slice(vector_to_array("probability"), 2, len(TEMPLATES))
-    best = F.array_max(chances)
     names = F.array(*[F.lit(f) for f in TEMPLATES])
-    return (scored.select(*rows.columns, "grams", chances.alias("chances"))
+    return (scored.select(*rows.columns, chances.alias("chances"))
             .withColumn("probability", F.array_max("chances"))
             .withColumn("family", names[(F.array_position("chances", F.col("probability")) - 1).cast("int")]).drop("chances"))
 
@@ -176,7 +198,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel, overlap: float = 0.6) ->
     """
     possible = r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(anchor_words(overlap)) + ")"
     parts = paragraphs(docs.where(F.col("text").rlike(possible)), possible)
-    likely = classified(parts, model).where(F.col("probability") >= model.least)
+    likely = classified(marked(parts, model.known), model).where(F.col("probability") >= model.least)
     alone = ~F.min("wrapped").over(Window.partitionBy("doc_id", "row", "run", "family"))
     return (likely.join(F.broadcast(template_grams(docs.sparkSession)), "family")
             .withColumn("overlap", nearest_share(F.col("grams")))
