@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,29 +34,38 @@ def capture_engagement(captures: DataFrame, videos: DataFrame) -> DataFrame:
                     (1000 * F.col("comments") / F.nullif("view_count", F.lit(0))).alias("comments_per_1000_views")))
 
 
-def channel_audience_overlap(comments: DataFrame, videos: DataFrame, k: int = 10, block: int = 256) -> DataFrame:
+def channel_audience_overlap(comments: DataFrame, videos: DataFrame, k: int = 10, block: int = 1024) -> DataFrame:
     """The ``k`` channels whose commenters overlap most with a channel's own.
 
     Overlap is the number of authors in both audiences over the number in either.
-    An author's channels are dealt into blocks of about ``block``, and each pair of
-    blocks is compared on its own. An author who comments everywhere therefore
-    gives many small groups in many tasks, whose pairs are counted before they
-    are shuffled.
+    Channels are dealt into blocks of at most about ``block``, and the audiences of each two blocks are compared in one
+    place. Pairs of channels are therefore counted and ranked where they are formed. Only the channels of each author and
+    the best pairs are shuffled, never all pairs, and an author who comments everywhere is spread over many tasks.
     """
     members = saved(comments.where("author IS NOT NULL").select("video_id", "author").distinct()
                     .join(apart(videos.select("video_id", "channel_id")), "video_id").select("channel_id", "author").distinct())
-    sizes = members.groupBy("channel_id").agg(F.count("*").alias("size"))
-    spread = members.groupBy("author").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    dealt = members.join(apart(spread), "author").withColumn("own", F.pmod(F.xxhash64("channel_id"), F.col("blocks")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    left = dealt.select("author", F.col("own").alias("low"), F.explode(every).alias("high"), F.col("channel_id").alias("a"))
-    right = dealt.select("author", F.explode(every).alias("low"), F.col("own").alias("high"), F.col("channel_id").alias("b"))
-    shared = left.join(right, ["author", "low", "high"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
-    pairs = (shared.join(sizes.select(F.col("channel_id").alias("a"), F.col("size").alias("size_a")), "a")
-             .join(sizes.select(F.col("channel_id").alias("b"), F.col("size").alias("size_b")), "b")
-             .withColumn("overlap", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))))
-    both = F.explode(F.array(F.struct(F.col("a").alias("channel_id"), F.col("b").alias("other_channel_id")),
-                             F.struct(F.col("b").alias("channel_id"), F.col("a").alias("other_channel_id"))))
+    # Numbered in the order of their names, so that equal overlaps can be ranked by number.
+    channels = saved(members.groupBy("channel_id").agg(F.count("*").alias("size")).orderBy("channel_id")
+                     .withColumn("channel", F.monotonically_increasing_id()))
+    partitions = int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(-(-channels.count() // block), math.ceil((8 * partitions) ** 0.5))
+    own = (members.join(apart(channels), "channel_id").withColumn("block", F.pmod(F.xxhash64("channel"), F.lit(blocks)))
+           .repartition("author").groupBy("author", "block").agg(F.collect_list(F.struct("channel", "size")).alias("channels"))
+           .groupBy("author").agg(F.sort_array(F.collect_list(F.struct("block", "channels"))).alias("own")))
+    compared = (own.select("own", F.posexplode("own").alias("at", "low"))
+                .select("low", F.explode(F.slice("own", F.col("at") + 1, F.size("own"))).alias("high"))
+                .select(F.col("low.block").alias("low"), F.col("high.block").alias("high"),
+                        F.col("low.channels").alias("left"), F.col("high.channels").alias("right"))
+                .where("low < high OR size(left) > 1").repartition(partitions, "low", "high"))
+    shared = (compared.select("low", "high", F.explode("left").alias("a"), "right").select("low", "high", "a", F.explode("right").alias("b"))
+              .where("low < high OR a.channel < b.channel")
+              .groupBy("low", "high", F.col("a.channel").alias("a"), F.col("a.size").alias("size_a"),
+                       F.col("b.channel").alias("b"), F.col("b.size").alias("size_b")).agg(F.count("*").alias("shared")))
+    pairs = shared.withColumn("overlap", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
+    both = F.explode(F.array(F.struct(F.col("a").alias("channel"), F.col("b").alias("other")),
+                             F.struct(F.col("b").alias("channel"), F.col("a").alias("other"))))
     ranked = top_k(pairs.select(both.alias("of"), "shared", "overlap").select("of.*", "shared", "overlap"),
-                   ["channel_id"], [F.desc("overlap"), F.asc("other_channel_id")], k)
-    return ranked.select("channel_id", F.col("rank").cast("int"), "other_channel_id", "shared", "overlap")
+                   ["channel"], [F.desc("overlap"), F.asc("other")], k)
+    names = channels.select("channel_id", "channel")
+    return (ranked.join(names, "channel").join(names.select(F.col("channel_id").alias("other_channel_id"), F.col("channel").alias("other")), "other")
+            .select("channel_id", F.col("rank").cast("int"), "other_channel_id", "shared", "overlap"))
