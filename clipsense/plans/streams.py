@@ -17,7 +17,7 @@ from clipsense.operators.enrich import enrich_comments
 from clipsense.operators.phrases import ngram_counts, segment_ngrams, tokenize_segments, top_ngrams
 from clipsense.plans.inputs import Inputs, use_utc
 from clipsense.session import scratch_path
-from clipsense.sources.tables import read_table_stream
+from clipsense.sources.tables import read_feed_stream, read_table_stream
 from clipsense.streaming import jobs
 from clipsense.streaming.tables import KeyedTable
 
@@ -142,14 +142,15 @@ SERVED_COMMENT_COLUMNS = ["author", "video_id", "published_at", "text", "like_co
                           "is_negative", "tag_key", "created_seq", "updated_seq"]
 
 
-def _comments_job(spark: SparkSession, root: str):
+def _comments_job(spark: SparkSession, root: str, enriched=None):
+    """Serve comments from the stream that ``enriched`` opens, by default the captures enriched here."""
     inp = Inputs(spark, root)
     table, quarantine = scratch_path(spark, "served-comments"), scratch_path(spark, "served-comments-rejects")
     ckpt = scratch_path(spark, "served-comments-ckpt")
 
     def start():
-        changes = jobs.served_comment_changes(enrich_comments(_comments(spark, root), inp.lexicon, inp.watch_terms))
-        return jobs.stream_merge(changes, table, ckpt, mg.merge_comments, quarantine, key=mg.COMMENT_KEY)
+        rows = enriched() if enriched else enrich_comments(_comments(spark, root), inp.lexicon, inp.watch_terms)
+        return jobs.stream_merge(jobs.served_comment_changes(rows), table, ckpt, mg.merge_comments, quarantine, key=mg.COMMENT_KEY)
     return start, table
 
 
@@ -216,17 +217,35 @@ def upsert_top_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Keep the five serving tables current from their streams, all running together; the path of each.
+    """Keep the five serving tables current from their streams; the path of each.
 
-    The five queries run concurrently in one session and are restarted once from
-    their checkpoints.
+    Comments are scored and tagged once, into a feed that the comment table follows. A second
+    feed passes each comment on once, and the three window tables follow that. Queries that don't wait for a
+    feed run together. All are restarted once from their checkpoints.
     """
-    jobs_ = {"comments": _comments_job(spark, root), "videos": _videos_job(spark, root)}
+    inp = Inputs(spark, root)
+    arrivals, firsts = scratch_path(spark, "enriched"), scratch_path(spark, "first-arrivals")
+    arrivals_ckpt, firsts_ckpt = scratch_path(spark, "enriched-ckpt"), scratch_path(spark, "first-arrivals-ckpt")
+    layout = enrich_comments(_comments(spark, root), inp.lexicon, inp.watch_terms).drop("tags")
+
+    def enriched() -> DataFrame:
+        return read_feed_stream(spark, arrivals, layout.schema)
+
+    comments, served_comments = _comments_job(spark, root, enriched)
+    videos, served_videos = _videos_job(spark, root)
+    tables, windows = {"comments": served_comments, "videos": served_videos}, []
     for kind in ("video", "author", "watchlist"):
-        start, _, table = _windows_job(spark, root, kind)
-        jobs_[f"{kind}_windows"] = start, table
-    _run_all([start for start, _ in jobs_.values()], 2)
-    return {name: table for name, (_, table) in jobs_.items()}
+        feed, table = scratch_path(spark, f"{kind}-windows-feed"), scratch_path(spark, f"{kind}-windows")
+        ckpt = scratch_path(spark, f"{kind}-windows-ckpt")
+        windows.append(lambda kind=kind, feed=feed, table=table, ckpt=ckpt: jobs.stream_enriched_windows(
+            read_feed_stream(spark, firsts, layout.select(*jobs.WINDOW_INPUT).schema), kind, feed, table, ckpt))
+        tables[f"{kind}_windows"] = table
+    for _ in range(2):
+        _run_all([lambda: jobs.stream_enrichment(_comments(spark, root), inp.lexicon, inp.watch_terms, arrivals, arrivals_ckpt),
+                  videos])
+        _run_all([lambda: jobs.stream_first_arrivals(enriched(), firsts, firsts_ckpt), comments])
+        _run_all(windows)
+    return tables
 
 
 def stream_upsert_serving_tables(spark: SparkSession, root: str) -> DataFrame:

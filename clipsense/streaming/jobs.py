@@ -64,6 +64,17 @@ def stream_enrichment(comments: DataFrame, lexicon: DataFrame, watch_terms: Data
     return _trigger(w, available_now).start()
 
 
+# What window aggregates read of an enriched comment.
+WINDOW_INPUT = ["video_id", "author", "event_time", "score", "is_positive", "is_negative", "tag_key"]
+
+
+def stream_first_arrivals(enriched: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Each enriched comment once, at its first arrival, appended to a Parquet feed for window aggregates."""
+    w = (once_per_comment(enriched).select(*WINDOW_INPUT).writeStream.format("parquet").option("path", sink)
+         .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _trigger(w, available_now).start()
+
+
 # Window aggregates that can be maintained from the comment stream.
 WINDOW_JOBS = {
     "video": (lambda e: win.video_windows(e), ["video_id", "window_start"],
@@ -90,13 +101,19 @@ def stream_windows(comments: DataFrame, lexicon: DataFrame, watch_terms: DataFra
     ``complete`` re-emits every window each micro-batch (and ignores the
     watermark); the served table ends the same.
     """
-    aggregate, key, values = WINDOW_JOBS[kind]
     rows = comments
     if watermark:
         rows = rows.withWatermark("published_at", watermark)
     enriched = enrich_comments(once_per_comment(rows), lexicon, watch_terms)
+    return stream_enriched_windows(enriched, kind, feed, table, checkpoint, available_now, output_mode)
+
+
+def stream_enriched_windows(enriched: DataFrame, kind: str, feed: str, table: str, checkpoint: str,
+                            available_now: bool = True, output_mode: str = "update") -> StreamingQuery:
+    """The same from a stream that holds each comment once, already enriched."""
+    aggregate, key, values = WINDOW_JOBS[kind]
     windows = aggregate(enriched)
-    log, served = BatchLog(comments.sparkSession, feed), KeyedTable(comments.sparkSession, table, key)
+    log, served = BatchLog(enriched.sparkSession, feed), KeyedTable(enriched.sparkSession, table, key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         revised = batch.withColumn("revision", F.lit(batch_id).cast("long")).persist()

@@ -7,7 +7,8 @@ from clipsense.operators.captures import conform_videos
 from clipsense.operators.enrich import enrich_comments
 from clipsense.plans import streams, windows
 from clipsense.plans.inputs import Inputs
-from clipsense.streaming.jobs import served_comment_changes
+from clipsense.sources.tables import read_feed_stream
+from clipsense.streaming.jobs import WINDOW_INPUT, served_comment_changes, stream_first_arrivals
 from clipsense.streaming.tables import KeyedTable
 from tests.conftest import assert_equal_rows, data_dir, rows_of
 
@@ -25,3 +26,14 @@ def test_serving_tables_equal_batch_results(spark):
     for name, path in tables.items():
         found = KeyedTable(spark, path).read().select(*wanted[name].columns)
         assert_equal_rows(rows_of(found.collect()), rows_of(wanted[name].collect()))
+
+
+def test_window_feed_holds_each_comment_once(spark, tmp_path):
+    """Comments are scored once for all tables; re-sent copies don't reach the windows, nor do restarts repeat any."""
+    inp = Inputs(spark, data_dir("sf0.001"))
+    scored = enrich_comments(inp.comments, inp.lexicon, inp.watch_terms).drop("tags")
+    scored.unionByName(scored).write.parquet(f"{tmp_path}/scored")
+    for _ in range(2):
+        stream_first_arrivals(read_feed_stream(spark, f"{tmp_path}/scored", scored.schema), f"{tmp_path}/once", f"{tmp_path}/ckpt").awaitTermination()
+    wanted = scored.dropDuplicates(["video_id", "author", "published_at", "text"]).select(*WINDOW_INPUT)
+    assert_equal_rows(rows_of(spark.read.parquet(f"{tmp_path}/once").select(*WINDOW_INPUT).collect()), rows_of(wanted.collect()))
