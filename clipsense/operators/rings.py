@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipsense.operators.ranking import top_k
 from clipsense.operators.reports import apart
 from clipsense.session import saved
 
@@ -35,13 +34,14 @@ def linked_groups(links: DataFrame) -> DataFrame:
             .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("first")).distinct()))
 
 
-def meetings(left: DataFrame, right: DataFrame, within: int, *same: str) -> DataFrame:
+def meetings(left: DataFrame, right: DataFrame, within: int, *same: str, moves: tuple[int, ...] = (-1, 0, 1)) -> DataFrame:
     """Rows of two sides on the same video at most ``within`` microseconds apart.
 
     Both sides hold the first and last comment of an author in each stretch of ``within``. Comments of one stretch are near
-    enough; of two neighbouring ones, the last of the earlier and the first of the later decide.
+    enough; of two neighbouring ones, the last of the earlier and the first of the later decide. Without -1 in ``moves``,
+    rows whose right side lies one stretch later are left out.
     """
-    around = F.explode(F.array(*[F.struct((F.col("stretch") + n).alias("stretch"), F.lit(n).alias("side")) for n in (-1, 0, 1)]))
+    around = F.explode(F.array(*[F.struct((F.col("stretch") + n).alias("stretch"), F.lit(n).alias("side")) for n in moves]))
     spread = right.select("*", around.alias("at")).drop("stretch").select("*", "at.*").drop("at")
     spread = spread.withColumnsRenamed({"first": "other_first", "last": "other_last"})
     # The right side lies one stretch later where it was moved back, and the other way round.
@@ -56,9 +56,10 @@ def coordinated_commenters(comments: DataFrame, minutes: int = 10, videos: int =
     Two authors meet on a video when they comment at most ``minutes`` apart. Partners meet on at least ``videos``
     videos, and on one in ``share`` of those that each of them commented on. A ring is all authors connected through partners.
 
-    Partners who need ``videos`` meetings have one outside the ``videos - 1`` most commented videos of each of them. Pairs
-    are therefore looked for outside those, where few people comment within minutes of each other, and only
-    the pairs found are followed over all videos.
+    Partners who need n meetings have one outside the n - 1 most commented videos of each of them. Pairs are therefore
+    looked for outside the busiest videos of each author, where few people comment within minutes of each other, and only
+    the pairs found are followed over all videos, from the author with fewer of them. Prolific authors need more meetings, so
+    half as many of their busiest videos are left out, and the other half of the meetings must still be found.
     """
     within = minutes * 60_000_000
     time = F.unix_micros("published_at")
@@ -69,13 +70,24 @@ def coordinated_commenters(comments: DataFrame, minutes: int = 10, videos: int =
     sizes = on.groupBy("author").agg(F.count("*").alias("size")).where(F.col("size") >= videos)
     crowd = on.groupBy("video_id").agg(F.count("*").alias("crowd"))
     ranked = on.join(apart(sizes), "author").join(apart(crowd), "video_id")
-    busiest = top_k(ranked, ["author"], [F.desc("crowd"), F.desc("video_id")], videos - 1).select("author", "video_id")
-    quiet = saved(active.join(apart(sizes), "author").join(busiest, ["author", "video_id"], "left_anti"))
+
+    def left_out(needed: Column) -> Column:
+        return F.greatest(F.lit(videos - 1), F.floor(needed / 2))
+
+    order = Window.partitionBy("author").orderBy(F.desc("crowd"), F.desc("video_id"))
+    busiest = (ranked.withColumn("rank", F.row_number().over(order))
+               .where(F.col("rank") <= left_out(F.greatest(F.lit(videos), F.ceil(F.col("size") / share)))).select("author", "video_id"))
+    quiet = saved(active.join(apart(sizes), "author").join(apart(busiest), ["author", "video_id"], "left_anti"))
     a, b = quiet.withColumnsRenamed({"author": "a", "size": "size_a"}), quiet.withColumnsRenamed({"author": "b", "size": "size_b"})
     needed = F.greatest(F.lit(videos), F.ceil(F.col("size_a") / share), F.ceil(F.col("size_b") / share))
-    pairs = (meetings(a, b, within).where((F.col("a") < F.col("b")) & (F.least("size_a", "size_b") >= needed))
-             .select("a", "b", "video_id", needed.alias("needed")).distinct()
-             .groupBy("a", "b", "needed").agg(F.count("*").alias("met")).where(F.col("met") > F.col("needed") - videos))
+    # Each pair once: in one stretch by name, in neighbouring ones with the later comment on the left.
+    once = (F.col("a") < F.col("b")) | ((F.col("side") == 1) & (F.col("a") > F.col("b")))
+    fewer, more = (f(F.struct(F.col("size_a").alias("size"), F.col("a").alias("author")),
+                     F.struct(F.col("size_b").alias("size"), F.col("b").alias("author")))["author"] for f in (F.least, F.greatest))
+    # Dealt by pair, so that both groupings below find their rows in place.
+    pairs = (meetings(a, b, within, moves=(0, 1)).where(once & (F.least("size_a", "size_b") >= needed))
+             .select(fewer.alias("a"), more.alias("b"), "video_id", needed.alias("needed")).repartition("a", "b").distinct()
+             .groupBy("a", "b", "needed").agg(F.count("*").alias("met")).where(F.col("met") >= F.col("needed") - left_out(F.col("needed"))))
     followed = active.withColumnRenamed("author", "a").join(apart(pairs.select("a", "b", "needed")), "a")
     met = saved(meetings(followed, active.withColumnRenamed("author", "b"), within, "b").select("a", "b", "needed", "video_id").distinct())
     partners = saved(met.groupBy("a", "b", "needed").agg(F.count("*").alias("met")).where("met >= needed").select("a", "b"))

@@ -66,3 +66,15 @@ def test_rings_equal_plain_search(spark, seed):
                                      "seq long, captured_at timestamp, video_id string, author string, text string, published_at timestamp, like_count int")
     found, wanted = {tuple(r) for r in coordinated_commenters(captures).collect()}, plain_rings(rows)
     assert found == wanted and ("bot5", "bot0", 6, 1, 3) in found and len(found) > 10
+
+
+def test_prolific_partners_who_meet_on_busy_videos(spark):
+    """Authors of 60 videos need 12 meetings. The first pair has them all on the busiest videos, the second one too few."""
+    rows = [(f"busy{v:02}", f"guest{v}-{g}", START + dt.timedelta(hours=g + 5)) for v in range(12) for g in range(4)]
+    for pair, meets in (("ab", 12), ("cd", 11)):
+        for member, author in enumerate(pair):
+            rows += [(f"busy{v:02}", author, START + dt.timedelta(minutes=7 * member + 30 * ord(pair[0]))) for v in range(meets)]
+            rows += [(f"{author}{v}", author, START) for v in range(60 - meets)]
+    captures = spark.createDataFrame([(i, START + dt.timedelta(days=9), v, a, "x", at, 1) for i, (v, a, at) in enumerate(rows)],
+                                     "seq long, captured_at timestamp, video_id string, author string, text string, published_at timestamp, like_count int")
+    assert {tuple(r) for r in coordinated_commenters(captures).collect()} == plain_rings(rows) == {("a", "a", 2, 1, 12), ("b", "a", 2, 1, 12)}
