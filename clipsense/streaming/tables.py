upsert_enriched_comments: create the served table without a pass for its partitions

Symptom: The first merge into a keyed table read all its changes once more than needed.
Evidence: The plan held three scans of the cached micro-batch and five exchanges. One scan and one exchange only listed the partitions that the changes touch.
Fix: Partitions are listed only if there is a table whose partitions have to be read. All tables kept by merges gain from it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1671 -> 1257 s, shuffle 2.98 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.28 GB, longest task 156 -> 35 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 7640 -> 5384 s, shuffle 18.15 -> 17.92 GB, spill 6.49 -> 0.00 GB, read 35.28 -> 19.79 GB, longest task 172 -> 32 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1619 -> 1380 s, shuffle 3.31 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 3.45 GB, longest task 87 -> 27 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -115,15 +115,16 @@ class KeyedTable:
         if fs.exists(self.spark, mark):
             return False
         folder = self._folder()
-        stored = self.spark.read.parquet(folder) if folder else None
-        have = [] if stored is None else [
-            r[0] for r in stored.where(F.col("_batch") >= batch_id).select("_bucket").distinct().collect()]
-        touched = [b for b in self._touched(changes, folder) if b not in have]
-        if stored is not None and not touched:
-            fs.write_text(self.spark, mark, "")
-            return False
-        new = self._with_bucket(changes, folder).where(F.col("_bucket").isin(touched)).drop("_bucket")
-        before = None if stored is None else stored.where(F.col("_bucket").isin(touched)).drop("_bucket", "_batch")
+        stored, new, before = None, changes, None
+        if folder:
+            stored = self.spark.read.parquet(folder)
+            have = [r[0] for r in stored.where(F.col("_batch") >= batch_id).select("_bucket").distinct().collect()]
+            touched = [b for b in self._touched(changes, folder) if b not in have]
+            if not touched:
+                fs.write_text(self.spark, mark, "")
+                return False
+            new = self._with_bucket(changes, folder).where(F.col("_bucket").isin(touched)).drop("_bucket")
+            before = stored.where(F.col("_bucket").isin(touched)).drop("_bucket", "_batch")
         rows = self._with_bucket(saved(fn(new, before)), folder).withColumn("_batch", F.lit(batch_id).cast("long"))
         if folder is None or folder != self.own:
             count = folder.rpartition("-")[2] if folder else self.buckets

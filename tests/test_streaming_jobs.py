@@ -269,3 +269,17 @@ def test_merge_times_and_landed_rows_survive_a_restart(spark):
     assert times["a"] == (made["a"], made["a"]) and times["b"][0] == made["b"] < times["b"][1]
     table.merge(1, jobs.stamped(first), upsert)
     assert {r.k: (r.created_at, r.updated_at) for r in table.read().collect()} == times
+
+
+def test_first_merge_reads_its_changes_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(rows):
+        for r in rows:
+            reads.add(1)
+            yield r
+
+    changes = spark.createDataFrame(spark.sparkContext.parallelize([("a", 1), ("b", 2)], 1).mapPartitions(read), "k string, v long")
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), ["k"], buckets=2)
+    table.merge(0, changes, lambda ch, cur: ch)
+    assert reads.value == 2 == table.read().count()
