upsert_enriched_comments: score only the last capture of each comment

Symptom: Every capture of a comment was scored, tagged and cleaned, though the served table keeps the result of the last one alone.
Evidence: On 2.1 million captures of 1.2 million comments, the stage that scored them took 63 of about 90 seconds of CPU time.
Fix: A micro-batch is reduced to one row per key, with its first text and its last text and likes, before it is scored. Rows without a whole key are still quarantined with their score.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1671 -> 1257 s, shuffle 2.98 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.28 GB, longest task 156 -> 35 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 7640 -> 5384 s, shuffle 18.15 -> 17.92 GB, spill 6.49 -> 0.00 GB, read 35.28 -> 19.79 GB, longest task 172 -> 32 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1619 -> 1380 s, shuffle 3.31 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 3.45 GB, longest task 87 -> 27 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -18,31 +18,35 @@ from pyspark.sql import functions as F
 
 
 def keyed_merge(changes: DataFrame, key: list[str], first: list[str], last: list[str],
-                seq: str = "seq", current: DataFrame | None = None) -> DataFrame:
+                seq: str | None = "seq", current: DataFrame | None = None) -> DataFrame:
     """Merge ``changes`` (one row per arrival, ordered by ``seq``) into ``current``.
 
     ``current`` has the output layout: key, first, last, created_seq, updated_seq.
     If ``changes`` tell when they are merged (``merged_at``), rows also record
     when they were created and last updated (``created_at``, ``updated_at``).
+    Without ``seq``, ``changes`` are in the output layout too, one row per key.
     """
-    timed = "merged_at" in changes.columns
+    timed = ("merged_at" if seq else "created_at") in changes.columns
+    layout = [*key, *first, *last, "created_seq", "updated_seq", *(["created_at", "updated_at"] if timed else [])]
+    if seq is None and current is None:
+        return changes.select(*layout)
 
     def state(df: DataFrame, created: str, updated: str, made: str, changed: str) -> DataFrame:
         times = [F.col(made).alias("created_at"), F.col(changed).alias("updated_at")] if timed else []
         return df.select(*key, F.struct(*first).alias("_first"), F.struct(*last).alias("_last"),
                          F.col(created).alias("created_seq"), F.col(updated).alias("updated_seq"), *times)
 
-    rows = state(changes, seq, seq, "merged_at", "merged_at")
+    merged_before = ("created_seq", "updated_seq", "created_at", "updated_at")
+    rows = state(changes, seq, seq, "merged_at", "merged_at") if seq else state(changes, *merged_before)
     if current is not None:
-        rows = state(current, "created_seq", "updated_seq", "created_at", "updated_at").unionByName(rows)
+        rows = state(current, *merged_before).unionByName(rows)
     times = [F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at")] if timed else []
     merged = rows.groupBy(*key).agg(
         F.min_by("_first", "created_seq").alias("_first"),
         F.max_by("_last", "updated_seq").alias("_last"),
         F.min("created_seq").alias("created_seq"),
         F.max("updated_seq").alias("updated_seq"), *times)
-    return merged.select(*key, *[f"_first.{c}" for c in first], *[f"_last.{c}" for c in last],
-                         "created_seq", "updated_seq", *(["created_at", "updated_at"] if timed else []))
+    return merged.select("*", "_first.*", "_last.*").select(*layout)
 
 
 def replace_groups(current: DataFrame, changes: DataFrame, group: list[str]) -> DataFrame:
@@ -66,14 +70,26 @@ def merge_videos(conformed: DataFrame, current: DataFrame | None = None) -> Data
 COMMENT_KEY = ["author", "video_id", "published_at"]
 
 
-def merge_comments(enriched: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def merge_comments(enriched: DataFrame, current: DataFrame | None = None, seq: str | None = "seq") -> DataFrame:
     """Served comments keyed by (author, video, full publish time).
 
     ``enriched`` carries the cleaned text in ``text``; the first arrival's text
     is kept, likes, score, flags and tags follow the last arrival.
     """
     return keyed_merge(enriched, COMMENT_KEY, ["text"],
-                       ["like_count", "score", "is_positive", "is_negative", "tag_key"], "seq", current)
+                       ["like_count", "score", "is_positive", "is_negative", "tag_key"], seq, current)
+
+
+def first_and_last_arrivals(captures: DataFrame) -> DataFrame:
+    """What served comments need of the captures of one micro-batch, in one row per key.
+
+    ``first_text`` is the text of the first arrival; ``text`` and ``like_count`` are those of the last one.
+    """
+    return (captures.groupBy(*COMMENT_KEY)
+            .agg(F.min_by(F.struct("text"), "seq").alias("_first"), F.max_by(F.struct("text", "like_count"), "seq").alias("_last"),
+                 F.min("seq").alias("created_seq"), F.max("seq").alias("updated_seq"), F.min("merged_at").alias("created_at"))
+            .select(*COMMENT_KEY, F.col("_first.text").alias("first_text"), "_last.text", "_last.like_count",
+                    "created_seq", "updated_seq", "created_at", F.col("created_at").alias("updated_at")))
 
 
 def merge_segments(arrivals: DataFrame, current: DataFrame | None = None) -> DataFrame:

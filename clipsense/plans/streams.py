@@ -143,14 +143,15 @@ SERVED_COMMENT_COLUMNS = ["author", "video_id", "published_at", "text", "like_co
 
 
 def _comments_job(spark: SparkSession, root: str, enriched=None):
-    """Serve comments from the stream that ``enriched`` opens, by default the captures enriched here."""
+    """Serve comments from the enriched stream that ``enriched`` opens, by default from the captures."""
     inp = Inputs(spark, root)
     table, quarantine = scratch_path(spark, "served-comments"), scratch_path(spark, "served-comments-rejects")
     ckpt = scratch_path(spark, "served-comments-ckpt")
 
     def start():
-        rows = enriched() if enriched else enrich_comments(_comments(spark, root), inp.lexicon, inp.watch_terms)
-        return jobs.stream_merge(jobs.served_comment_changes(rows), table, ckpt, mg.merge_comments, quarantine, key=mg.COMMENT_KEY)
+        if enriched is None:
+            return jobs.stream_served_comments(_comments(spark, root), inp.lexicon, inp.watch_terms, table, ckpt, quarantine)
+        return jobs.stream_merge(jobs.served_comment_changes(enriched()), table, ckpt, mg.merge_comments, quarantine, key=mg.COMMENT_KEY)
     return start, table
 
 

@@ -8,6 +8,7 @@ the same checkpoint resumes where the last committed micro-batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from clipsense.operators import windows as win
 from clipsense.operators.captures import COMMENT_KEY
 from clipsense.operators.enrich import enrich_comments
 from clipsense.operators.ranking import top_k
+from clipsense.session import saved
 from clipsense.sources import feed as fd
 from clipsense.sources.landing import RECORDS, TYPED, files_in, parse_record_files, read_landing_stream
 from clipsense.streaming.tables import BatchLog, KeyedTable
@@ -215,12 +217,13 @@ def stream_negative_alerts(comments: DataFrame, lexicon: DataFrame, alerts: str,
 
 
 def stream_merge(changes: DataFrame, table: str, checkpoint: str, merge, quarantine: str | None = None,
-                 key: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
+                 key: list[str] | None = None, available_now: bool = True,
+                 rejected: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
     """Keep a keyed table current from a change stream: one merge per micro-batch.
 
     ``merge(changes, current)`` returns the new rows of the touched
     partitions; the table is created by the first batch. Rows with a null key part
-    go to ``quarantine``.
+    go to ``quarantine``, in the layout that ``rejected`` gives them.
     """
     served = KeyedTable(changes.sparkSession, table, key)
     rejects = BatchLog(changes.sparkSession, quarantine) if quarantine else None
@@ -231,7 +234,7 @@ def stream_merge(changes: DataFrame, table: str, checkpoint: str, merge, quarant
         for k in key:
             null_key = null_key | F.col(k).isNull()
         if rejects is not None:
-            rejects.append(batch.where(null_key), batch_id)
+            rejects.append(rejected(batch.where(null_key)), batch_id)
         served.merge(batch_id, stamped(batch.where(~null_key)), merge)
         batch.unpersist()
 
@@ -244,6 +247,23 @@ def served_comment_changes(enriched: DataFrame, max_tokens: int = 1000) -> DataF
     return enriched.withColumn("text", clean_text(F.col("text"), max_tokens))
 
 
+def stream_served_comments(captures: DataFrame, lexicon: DataFrame, watch_terms: DataFrame, table: str, checkpoint: str,
+                           quarantine: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the served comment table current from comment captures.
+
+    A comment is captured again and again, but the table takes its score and tags from the last arrival alone. Each
+    micro-batch is therefore reduced to one row per key before it is enriched. Word lists stay as they are at the start.
+    """
+    lexicon, watch_terms = saved(lexicon), saved(watch_terms)
+
+    def merge(changes: DataFrame, current: DataFrame | None) -> DataFrame:
+        enriched = enrich_comments(mg.first_and_last_arrivals(changes), lexicon, watch_terms)
+        return mg.merge_comments(served_comment_changes(enriched.withColumn("text", F.col("first_text"))), current, seq=None)
+
+    return stream_merge(captures, table, checkpoint, merge, quarantine, mg.COMMENT_KEY, available_now,
+                        lambda rows: served_comment_changes(enrich_comments(rows, lexicon, watch_terms)))
+
+
 def start_landing(spark, folder: str, kind: str, records: str, rejects: str, checkpoint: str,
                   available_now: bool = True) -> list[StreamingQuery]:
     """Pick up new JSON files directly in ``folder`` and publish their records.

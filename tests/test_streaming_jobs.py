@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clipsense.operators import merge as mg
 from clipsense.operators import windows as win
 from clipsense.operators.captures import current_comments
-from clipsense.operators.enrich import comment_sentiment
+from clipsense.operators.enrich import comment_sentiment, enrich_comments
 from clipsense.sources.sinks import write_table
 from clipsense.sources.tables import SCHEMAS
 from clipsense.streaming import jobs
@@ -271,6 +271,33 @@ def test_merge_times_and_landed_rows_survive_a_restart(spark):
     assert {r.k: (r.created_at, r.updated_at) for r in table.read().collect()} == times
 
 
+def test_served_comments_score_the_last_arrival_of_each_key(spark, monkeypatch):
+    """Made-up captures: a comment edited between captures and batches, a null text, a copy and rows without a whole key."""
+    base, t = tempfile.mkdtemp(prefix="served-test-"), dt.datetime(2026, 3, 1, 10)
+    batches = [[(1, t, "v", "a", "Great, great!", t, 1), (2, t, "v", "a", "bad", t, 2), (3, t, "v", "a", "so-so", t, None),
+                (4, t, "v", "b", None, t, 4), (4, t, "v", "b", None, t, 4), (5, t, "v", None, "great!", t, 5)],
+               [(6, t, "v", "a", "good", t, 6), (7, t, "v", "c", "bad.", t, 7), (8, t, "v", "c", "bad.", None, 7), (0, t, "v", "b", "Late!", t, 0)]]
+    scored = []
+
+    def counted(rows, *words):
+        scored.append(rows.count())
+        return enrich_comments(rows, *words)
+
+    monkeypatch.setattr(jobs, "enrich_comments", counted)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, COMMENTS).coalesce(1).write.parquet(f"{base}/src/b{i}")
+        for _ in range(2):
+            stream = spark.readStream.schema(COMMENTS).parquet(f"{base}/src/*")
+            jobs.stream_served_comments(stream, _lexicon(spark), _watch(spark), f"{base}/table", f"{base}/ckpt", f"{base}/rejects").awaitTermination()
+    assert scored == [1, 2, 1, 3]  # rejects, then keys, of each batch
+    captures = spark.createDataFrame([r for rows in batches for r in rows], COMMENTS)
+    enriched = jobs.served_comment_changes(enrich_comments(captures, _lexicon(spark), _watch(spark)))
+    expected = mg.merge_comments(enriched.where("author IS NOT NULL AND published_at IS NOT NULL"))
+    assert rows_of(KeyedTable(spark, f"{base}/table").read().select(*expected.columns).collect()) == rows_of(expected.collect())
+    rejects = BatchLog(spark, f"{base}/rejects").read()
+    assert rejects.columns == enriched.columns and sorted((r.seq, r.text) for r in rejects.collect()) == [(5, "great"), (8, "bad")]
+
+
 def test_first_merge_reads_its_changes_once(spark):
     reads = spark.sparkContext.accumulator(0)
 
