@@ -38,9 +38,12 @@ def key_digest(key: list[str]) -> Column:
 
 
 def once_per_comment(comments: DataFrame) -> DataFrame:
-    """Each comment of a stream once. State holds a digest and the publish time, not the text."""
+    """Each comment of a stream once. State holds a digest and the publish time, not the text.
+
+    The digest goes through the shuffle with every capture, so it is kept as bytes, half as long as in hexadecimal digits.
+    """
     rest = [k for k in COMMENT_KEY if k != "published_at"]
-    return (comments.withColumn("key_digest", key_digest(rest)).dropDuplicates(["published_at", "key_digest"])
+    return (comments.withColumn("key_digest", F.unhex(key_digest(rest))).dropDuplicates(["published_at", "key_digest"])
             .drop("key_digest"))
 
 

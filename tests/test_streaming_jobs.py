@@ -310,3 +310,18 @@ def test_first_merge_reads_its_changes_once(spark):
     table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), ["k"], buckets=2)
     table.merge(0, changes, lambda ch, cur: ch)
     assert reads.value == 2 == table.read().count()
+
+
+def test_comments_pass_once_with_a_short_digest_as_state(spark):
+    """Made-up captures: copies with and without nulls, and texts that differ in one part of the key only."""
+    base, t = tempfile.mkdtemp(prefix="once-test-"), dt.datetime(2026, 3, 1, 10)
+    comments = [("v", "a", "x", t), ("v", "a", "y", t), ("v", "a", None, t), ("v", None, "x", t), ("va", "", "x", t), ("v", "a", "x", None)]
+    rows = [(i, t, v, a, x, at, i) for i, (v, a, x, at) in enumerate(comments * 3)]
+    spark.createDataFrame(rows, COMMENTS).write.parquet(f"{base}/src/all")
+    once = jobs.once_per_comment(spark.readStream.schema(COMMENTS).parquet(f"{base}/src/*"))
+    (once.writeStream.format("parquet").option("path", f"{base}/once").option("checkpointLocation", f"{base}/ckpt")
+     .trigger(availableNow=True).start().awaitTermination())
+    found = spark.read.parquet(f"{base}/once").select("video_id", "author", "text", "published_at").collect()
+    assert rows_of(found) == rows_of(spark.createDataFrame(comments, found[0].__fields__).collect())
+    kept = spark.read.format("statestore").load(f"{base}/ckpt").select("key.key_digest").collect()
+    assert [len(r.key_digest) for r in kept] == [32] * len(comments)
