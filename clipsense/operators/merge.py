@@ -105,6 +105,12 @@ def merge_segments(arrivals: DataFrame, current: DataFrame | None = None) -> Dat
 
 def merge_windows(changes: DataFrame, key: list[str], values: list[str], order: str,
                   current: DataFrame | None = None) -> DataFrame:
-    """Window tables: a later revision of a key replaces its values."""
+    """Window tables: a later revision of a key replaces its values.
+
+    ``changes`` are one revision, which has each key once. A new table takes them as they are.
+    """
     rest = [c for c in changes.columns if c not in [*key, *values, order, "merged_at"]]
-    return keyed_merge(changes, key, rest, values, order, current)
+    revised = changes.withColumns({"created_seq": F.col(order), "updated_seq": F.col(order)})
+    if "merged_at" in changes.columns:
+        revised = revised.withColumns({"created_at": F.col("merged_at"), "updated_at": F.col("merged_at")})
+    return keyed_merge(revised, key, rest, values, None, current)

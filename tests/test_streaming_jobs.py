@@ -325,3 +325,13 @@ def test_comments_pass_once_with_a_short_digest_as_state(spark):
     assert rows_of(found) == rows_of(spark.createDataFrame(comments, found[0].__fields__).collect())
     kept = spark.read.format("statestore").load(f"{base}/ckpt").select("key.key_digest").collect()
     assert [len(r.key_digest) for r in kept] == [32] * len(comments)
+
+
+def test_first_windows_are_served_without_a_shuffle(spark):
+    changes = spark.range(4).selectExpr("IF(id = 0, NULL, id) AS k", "id AS until", "id * 2 AS n", "7L AS revision")
+    table = mg.merge_windows(jobs.stamped(changes), ["k"], ["n"], "revision")
+    assert "Exchange" not in table._jdf.queryExecution().toString()
+    assert table.columns == ["k", "until", "n", "created_seq", "updated_seq", "created_at", "updated_at"]
+    later = mg.merge_windows(jobs.stamped(changes.where("n < 4").selectExpr("k", "until", "n + 1 AS n", "8L AS revision")), ["k"], ["n"], "revision", table)
+    assert rows_of(later.select("k", "n", "created_seq", "updated_seq").collect()) == rows_of(
+        spark.createDataFrame([(None, 1, 7, 8), (1, 3, 7, 8), (2, 4, 7, 7), (3, 6, 7, 7)], "k long, n long, created_seq long, updated_seq long").collect())
