@@ -34,20 +34,20 @@ def linked_groups(links: DataFrame) -> DataFrame:
             .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("first")).distinct()))
 
 
-def meetings(left: DataFrame, right: DataFrame, within: int, *same: str, moves: tuple[int, ...] = (-1, 0, 1)) -> DataFrame:
+def meetings(left: DataFrame, right: DataFrame, within: int, *same: str, moves: tuple[int, ...] = (-1, 0, 1), width: int = 1) -> DataFrame:
     """Rows of two sides on the same video at most ``within`` microseconds apart.
 
     Both sides hold the first and last comment of an author in each stretch of ``within``. Comments of one stretch are near
     enough; of two neighbouring ones, the last of the earlier and the first of the later decide. Without -1 in ``moves``,
-    rows whose right side lies one stretch later are left out.
+    rows whose right side lies one stretch later may be left out.
+
+    Rows find each other in cells of ``width`` stretches. The right side is copied into each cell that holds a stretch beside its
+    own: wide cells need few copies, but compare more rows, so they suit sides that share more than the video.
     """
-    around = F.explode(F.array(*[F.struct((F.col("stretch") + n).alias("stretch"), F.lit(n).alias("side")) for n in moves]))
-    spread = right.select("*", around.alias("at")).drop("stretch").select("*", "at.*").drop("at")
-    spread = spread.withColumnsRenamed({"first": "other_first", "last": "other_last"})
-    # The right side lies one stretch later where it was moved back, and the other way round.
-    near = ((F.col("side") == 0) | ((F.col("side") == -1) & (F.col("other_first") - F.col("last") <= within))
-            | ((F.col("side") == 1) & (F.col("first") - F.col("other_last") <= within)))
-    return left.join(spread, [*same, "video_id", "stretch"]).where(near)
+    cells = F.array_distinct(F.array(*[F.floor((F.col("stretch") + n) / width) for n in moves]))
+    spread = right.select("*", F.explode(cells).alias("cell")).drop("stretch").withColumnsRenamed({"first": "other_first", "last": "other_last"})
+    near = (F.col("other_first") - F.col("last") <= within) & (F.col("first") - F.col("other_last") <= within)
+    return left.withColumn("cell", F.floor(F.col("stretch") / width)).drop("stretch").join(spread, [*same, "video_id", "cell"]).where(near)
 
 
 def coordinated_commenters(comments: DataFrame, minutes: int = 10, videos: int = 3, share: int = 5) -> DataFrame:
@@ -81,7 +81,7 @@ def coordinated_commenters(comments: DataFrame, minutes: int = 10, videos: int =
     a, b = quiet.withColumnsRenamed({"author": "a", "size": "size_a"}), quiet.withColumnsRenamed({"author": "b", "size": "size_b"})
     needed = F.greatest(F.lit(videos), F.ceil(F.col("size_a") / share), F.ceil(F.col("size_b") / share))
     # Each pair once: in one stretch by name, in neighbouring ones with the later comment on the left.
-    once = (F.col("a") < F.col("b")) | ((F.col("side") == 1) & (F.col("a") > F.col("b")))
+    once = (F.col("a") < F.col("b")) | ((F.col("other_first") < F.col("cell") * within) & (F.col("a") > F.col("b")))
     fewer, more = (f(F.struct(F.col("size_a").alias("size"), F.col("a").alias("author")),
                      F.struct(F.col("size_b").alias("size"), F.col("b").alias("author")))["author"] for f in (F.least, F.greatest))
     # Dealt by pair, so that both groupings below find their rows in place.
@@ -89,7 +89,8 @@ def coordinated_commenters(comments: DataFrame, minutes: int = 10, videos: int =
              .select(fewer.alias("a"), more.alias("b"), "video_id", needed.alias("needed")).repartition("a", "b").distinct()
              .groupBy("a", "b", "needed").agg(F.count("*").alias("met")).where(F.col("met") >= F.col("needed") - left_out(F.col("needed"))))
     followed = active.withColumnRenamed("author", "a").join(apart(pairs.select("a", "b", "needed")), "a")
-    met = saved(meetings(followed, active.withColumnRenamed("author", "b"), within, "b").select("a", "b", "needed", "video_id").distinct())
+    met = saved(meetings(followed, active.withColumnRenamed("author", "b"), within, "b", width=6)
+                .select("a", "b", "needed", "video_id").distinct())
     partners = saved(met.groupBy("a", "b", "needed").agg(F.count("*").alias("met")).where("met >= needed").select("a", "b"))
     both = F.explode(F.array(F.struct(F.col("a").alias("author"), F.col("b").alias("partner")),
                              F.struct(F.col("b").alias("author"), F.col("a").alias("partner"))))

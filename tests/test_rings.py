@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from clipsense.operators.rings import coordinated_commenters, linked_groups
+from clipsense.operators.rings import coordinated_commenters, linked_groups, meetings
 
 START = dt.datetime(2026, 3, 2)
 
@@ -78,3 +78,21 @@ def test_prolific_partners_who_meet_on_busy_videos(spark):
     captures = spark.createDataFrame([(i, START + dt.timedelta(days=9), v, a, "x", at, 1) for i, (v, a, at) in enumerate(rows)],
                                      "seq long, captured_at timestamp, video_id string, author string, text string, published_at timestamp, like_count int")
     assert {tuple(r) for r in coordinated_commenters(captures).collect()} == plain_rings(rows) == {("a", "a", 2, 1, 12), ("b", "a", 2, 1, 12)}
+
+
+def test_wide_cells_find_the_same_meetings(spark):
+    rng, within, schema = random.Random(4), 10, "who string, video_id string, stretch long, first long, last long"
+
+    def side() -> list[tuple]:  # some times lie before 1970, many at the edge of a stretch
+        times = defaultdict(list)
+        for _ in range(150):
+            at = 10 * rng.randrange(-15, 15) + rng.choice([0, 0, 4, 9])
+            times[rng.choice("pq"), rng.choice(["v", "w", None]), at // within].append(at)
+        return [(*key, min(at), max(at)) for key, at in times.items()]
+
+    left, right = side(), side()
+    wanted = sorted((a, v, f, g) for a, v, s, f, l in left for b, w, t, g, m in right
+                    if a == b and v == w and v is not None and (s == t or abs(s - t) == 1 and max(f, g) - min(l, m) <= within))
+    for width in (1, 6):
+        met = meetings(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), within, "who", width=width)
+        assert sorted(map(tuple, met.select("who", "video_id", "first", "other_first").collect())) == wanted
