@@ -89,13 +89,15 @@ def coordinated_commenters(comments: DataFrame, minutes: int = 10, videos: int =
              .select(fewer.alias("a"), more.alias("b"), "video_id", needed.alias("needed")).repartition("a", "b").distinct()
              .groupBy("a", "b", "needed").agg(F.count("*").alias("met")).where(F.col("met") >= F.col("needed") - left_out(F.col("needed"))))
     followed = active.withColumnRenamed("author", "a").join(apart(pairs.select("a", "b", "needed")), "a")
-    met = saved(meetings(followed, active.withColumnRenamed("author", "b"), within, "b", width=6)
-                .select("a", "b", "needed", "video_id").distinct())
-    partners = saved(met.groupBy("a", "b", "needed").agg(F.count("*").alias("met")).where("met >= needed").select("a", "b"))
+    met = (meetings(followed, active.withColumnRenamed("author", "b"), within, "b", width=6)
+           .select("a", "b", "needed", "video_id").distinct())
+    # Most pairs found met by chance: only what partners share is kept.
+    met = saved(met.withColumn("met", F.count("*").over(Window.partitionBy("a", "b"))).where("met >= needed").select("a", "b", "video_id"))
+    partners = saved(met.select("a", "b").distinct())
     both = F.explode(F.array(F.struct(F.col("a").alias("author"), F.col("b").alias("partner")),
                              F.struct(F.col("b").alias("author"), F.col("a").alias("partner"))))
     own = partners.select(both.alias("of")).groupBy("of.author").agg(F.count("*").alias("partners"))
-    shared = (met.join(apart(partners), ["a", "b"]).select(both.alias("of"), "video_id").select("of.author", "video_id").distinct()
+    shared = (met.select(both.alias("of"), "video_id").select("of.author", "video_id").distinct()
               .groupBy("author").agg(F.count("*").alias("videos")))
     rings = saved(linked_groups(partners).select(F.col("node").alias("author"), F.col("first").alias("ring")))
     members = rings.groupBy("ring").agg(F.count("*").alias("ring_size"))

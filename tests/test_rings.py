@@ -96,3 +96,15 @@ def test_wide_cells_find_the_same_meetings(spark):
     for width in (1, 6):
         met = meetings(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), within, "who", width=width)
         assert sorted(map(tuple, met.select("who", "video_id", "first", "other_first").collect())) == wanted
+
+
+def test_pairs_that_met_by_chance_are_dropped_before_groups_are_formed(spark, monkeypatch):
+    """A comment without a video counts among its author's videos: p then needs four meetings with q, and has three."""
+    rows = [(f"v{v}", a, START + dt.timedelta(minutes=m)) for a, m in (("a", 0), ("b", 3), ("p", 900), ("q", 903)) for v in range(3)]
+    rows += [(f"p{v}", "p", START) for v in range(12)] + [(None, "p", START), ("v0", "c", START), ("v1", "c", START)]
+    captures = spark.createDataFrame([(i, START, v, a, "x", at, 1) for i, (v, a, at) in enumerate(rows)],
+                                     "seq long, captured_at timestamp, video_id string, author string, text string, published_at timestamp, like_count int")
+    kept = []
+    monkeypatch.setattr("clipsense.operators.rings.saved", lambda rows: kept.append(rows.localCheckpoint()) or kept[-1])
+    assert {tuple(r) for r in coordinated_commenters(captures).collect()} == {("a", "a", 2, 1, 3), ("b", "a", 2, 1, 3)}
+    assert [sorted(r.video_id for r in k.collect()) for k in kept if k.columns == ["a", "b", "video_id"]] == [["v0", "v1", "v2"]]
